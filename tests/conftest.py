@@ -47,7 +47,6 @@ def as_if_large(spark, monkeypatch):
     monkeypatch.setattr(joins, "SAMPLE_FRACTION", 1.0)
     monkeypatch.setattr(joins, "HOT_KEY_ROWS", 20)
     monkeypatch.setattr(numbering, "BLOCK_BITS", 3)
-    monkeypatch.setattr(numbering, "SINGLE_TASK_ROWS", 4)
     settings = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",

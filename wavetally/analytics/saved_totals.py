@@ -13,6 +13,7 @@ from wavetally.analytics.figures import (
     roll_up,
 )
 from wavetally.ingest.cleaning import clean_records
+from wavetally.operators.sizing import spread_if_small
 from wavetally.schema import Table
 from wavetally.storage.scratch import materialize
 from wavetally.storage.store import Change, Snapshot
@@ -29,7 +30,8 @@ def save_totals(change: Change, catalog: Catalog) -> None:
 
 def fold_in_files(change: Change, records: DataFrame) -> None:
     """Add raw records to the totals, but no file with a fault and none that was added before."""
-    figures = record_figures(clean_records(records), "file_id", "country", "faults")
+    cleaned = clean_records(spread_if_small(records, "record_id"))
+    figures = record_figures(cleaned, "file_id", "country", "faults")
     per_file = figures.groupBy("file_id", "country").agg(
         *combiners(figures), F.count("faults").alias("faulty")
     )

@@ -4,12 +4,14 @@ A bare cast won't do: Spark also accepts ``1d``, ``2f`` and ``0x1p3``, and pays
 every value that it refuses. So text is cast only once it is known to be a decimal number.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from wavetally.functions.text import strip
 
-_PLAIN = r"\A-?+\d{1,9}+(?:\.\d*+)?+\z"
+_PLAIN = r"-?+\d{1,9}+(?:\.\d*+)?+"
 _DECIMAL = r"\A[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+\z"
 _NOT_FINITE = r"(?i)\A[+-]?(?:nan|inf|infinity)\z"
 _DIGIT_SEPARATOR = r"(?<=\d)_(?=\d)"
@@ -17,7 +19,13 @@ _DIGIT_SEPARATOR = r"(?<=\d)_(?=\d)"
 
 def is_plain_number(text: Column) -> Column:
     """Whether text is a short, unpadded decimal: the usual case, and one that fits any column."""
-    return text.rlike(_PLAIN)
+    return text.rlike(rf"\A{_PLAIN}\z")
+
+
+def all_plain_or_empty(columns: Sequence[str]) -> Column:
+    """Whether each of these text columns is null, empty or a plain number, in a single match."""
+    pattern = ",".join([f"(?:{_PLAIN})?+"] * len(columns))
+    return F.array_join(F.array(*columns), ",", "").rlike(rf"\A{pattern}\z")
 
 
 def strict_number(text: Column) -> Column:
@@ -33,8 +41,10 @@ def lenient_number(text: Column) -> Column:
     return number.when(token.rlike(_NOT_FINITE), float("nan"))
 
 
-def narrow(number: Column, data_type: str) -> Column:
-    """A double as a finite ``double`` or a truncated ``int``; null if the type can't hold it."""
-    if data_type == "int":
-        return number.try_cast("int")
-    return F.when(F.abs(number) < float("inf"), number)
+def fits_int(number: Column) -> Column:
+    """Whether a double, truncated toward zero, lies within signed 32 bits."""
+    return (number > -(2.0**31) - 1) & (number < 2.0**31)
+
+
+def is_finite(number: Column) -> Column:
+    return F.abs(number) < float("inf")

@@ -1,27 +1,20 @@
-"""What the raw text of each field means, and when it makes a record unfit to load.
-
-============  ==========================================  =================================
-Kind          Cleaned value                               Fault
-============  ==========================================  =================================
-label         stripped and lower-cased                    ``too_long``
-when, where   the number; 0 if there is none              ``out_of_range``
-measure       the number; null if empty or ``null``       ``not_a_number``, ``out_of_range``
-description   verbatim
-============  ==========================================  =================================
-
-A field with a fault comes out null. Values and faults are independent expressions, so a job pays
-for parsing only the columns that it uses.
+"""Cleaning and checking tables of raw records by the field rules.
+
+Most records are *usual*: their numbers are plain and their labels short. One match on the whole
+record recognises them, and their numbers are simply cast. Only the others go through the full
+rules, in a loop over their fields. Spelling the rules out for every field instead would generate a
+larger method than the JVM compiles, and run several times slower.
 """
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Sequence
 from functools import cache
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wavetally.functions.numbers import is_plain_number, lenient_number, narrow, strict_number
+from wavetally.functions.numbers import all_plain_or_empty
 from wavetally.functions.text import empty_if_null, label, null_if_empty
+from wavetally.ingest import field_rules as rules
 from wavetally.schema import (
     CLEAN_COLUMNS,
     DAMAGE_COLUMNS,
@@ -34,144 +27,115 @@ from wavetally.schema import (
     TSUNAMI_COLUMNS,
 )
 
-WHEN_AND_WHERE = ("year", "month", "day", "minute", "second", "latitude", "longitude")
-MEASURES = tuple(name for name in TSUNAMI_COLUMNS | DAMAGE_COLUMNS if name not in DESCRIPTIONS)
-CHECKED_FIELDS = tuple(name for name in RAW_FIELDS if name in LABELS + WHEN_AND_WHERE + MEASURES)
-
-
-class Reading(NamedTuple):
-    """A field's cleaned value, and the name of its fault or null."""
-
-    value: Column
-    fault: Column
-
-
-def read_text(field: str, text: Column) -> Reading:
-    """Apply the rule of ``field`` to any text."""
-    if field in LABELS:
-        return _read_label(text)
-    if field in DESCRIPTIONS:
-        return Reading(empty_if_null(text), F.lit(None).cast("string"))
-    if field in MEASURES:
-        return _read_measure(text, CLEAN_COLUMNS[field])
-    return _read_number_or_zero(text, CLEAN_COLUMNS[field])
-
-
-@cache
-def read_field(field: str) -> Reading:
-    """Apply the rule of ``field`` to the raw column of that name."""
-    return read_text(field, F.col(field))
+_READ_FIELDS = tuple(name for name in RAW_FIELDS if name not in rules.UNREAD)
 
 
 def clean_records(records: DataFrame, keep_hour: bool = False) -> DataFrame:
-    """Replace the 26 raw fields by typed columns, and add ``faults``; other columns pass through.
+    """Replace the raw fields that ``records`` has by typed columns; other columns pass through.
 
-    ``faults`` is null for a sound record, and otherwise lists ``field:reason`` in file order. The
-    hour is neither checked nor kept, unless ``keep_hour`` is set.
+    The added ``faults`` is null for a sound record, and otherwise lists ``field:reason`` in file
+    order. A field with a fault comes out null, as does the hour unless ``keep_hour`` is set.
     """
-    others = [name for name in records.columns if name not in RAW_FIELDS]
-    values = _values(CLEAN_COLUMNS, keep_hour)
-    return records.select(*others, *values, null_if_empty(_fault_list(keep_hour)).alias("faults"))
+    present = records.columns
+    others = [name for name in present if name not in RAW_FIELDS]
+    wanted = (*_READ_FIELDS, "hour") if keep_hour else _READ_FIELDS
+    fields = tuple(name for name in RAW_FIELDS if name in present and name in wanted)
+
+    read = records.select("*", _numbers(fields).alias("_numbers"), _faults(fields).alias("_faults"))
+    values = (_value(name, fields) for name in CLEAN_COLUMNS if name in present)
+    cleaned = F.struct(*values, null_if_empty(F.col("_faults")).alias("faults"))
+    # Catalyst pushes no filter through a generator, so later steps can't have a record read twice.
+    return read.select(*others, F.inline(F.array(cleaned)))
 
 
 def sound_records(records: DataFrame) -> DataFrame:
     """The records without any fault, cleaned."""
-    return clean_records(records.where(is_sound())).drop("faults")
+    return clean_records(records).where(F.col("faults").isNull()).drop("faults")
 
 
-def is_sound() -> Column:
-    """Whether a raw record has no fault."""
-    return _fault_list(False) == ""
+def may_have_faults() -> Column:
+    """A cheap test that holds for every faulty raw record, and for few of the sound ones."""
+    return ~_is_usual(_READ_FIELDS)
 
 
-def field_faults(records: DataFrame, keep: Iterable[str]) -> DataFrame:
+def field_faults(records: DataFrame, keep: Sequence[str]) -> DataFrame:
     """One row per faulty value: the ``keep`` columns, ``field``, ``reason`` and ``raw_value``."""
-    findings = (
-        F.struct(
-            F.lit(field).alias("field"),
-            read_field(field).fault.alias("reason"),
-            F.col(field).alias("raw_value"),
-        )
-        for field in CHECKED_FIELDS
-    )
-    listed = records.where(~is_sound()).select(*keep, F.inline(F.array(*findings)))
-    return listed.where(F.col("reason").isNotNull())
+
+    def finding(field: Column, text: Column) -> Column:
+        reason = rules.fault_of(field, text)
+        return F.struct(field.alias("field"), reason.alias("reason"), text.alias("raw_value"))
+
+    unusual = records.where(may_have_faults())
+    findings = unusual.select(*keep, F.inline(_for_each(_READ_FIELDS, finding)))
+    return findings.where(F.col("reason").isNotNull())
 
 
-def event_fields(records: DataFrame, keep: Iterable[str]) -> DataFrame:
+def event_fields(records: DataFrame, keep: Sequence[str]) -> DataFrame:
     """The cleaned time, place and cause of every record."""
-    return records.select(*keep, *_values(EVENT_COLUMNS))
+    return clean_records(records.select(*keep, *EVENT_COLUMNS)).drop("faults")
 
 
-def measure_fields(records: DataFrame, keep: Iterable[str]) -> DataFrame:
+def measure_fields(records: DataFrame, keep: Sequence[str]) -> DataFrame:
     """The cleaned physical and impact fields of every record, and how many have ``faults``."""
-    faults = sum(read_field(field).fault.isNotNull().cast("int") for field in MEASURES)
-    return records.select(*keep, *_values(TSUNAMI_COLUMNS | DAMAGE_COLUMNS), faults.alias("faults"))
+    cleaned = clean_records(records.select(*keep, *TSUNAMI_COLUMNS, *DAMAGE_COLUMNS))
+    return cleaned.withColumn("faults", F.coalesce(F.array_size(F.split("faults", ",")), F.lit(0)))
 
 
-def place_fields(records: DataFrame, keep: Iterable[str] = ()) -> DataFrame:
+def place_fields(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The normalised country and location of every record, whatever their length."""
     return records.select(*keep, *(label(F.col(name)).alias(name) for name in PLACE))
 
 
-def numeric_tokens(records: DataFrame, keep: Iterable[str]) -> DataFrame:
+def numeric_tokens(records: DataFrame, keep: Sequence[str]) -> DataFrame:
     """The floating-point measures as normalised text, for inspection; nothing is parsed."""
 
     def token(field: str) -> Column:
         text = F.col(field)
         return F.when(text != "", F.nullif(label(text), F.lit("null"))).alias(field)
 
-    doubles = (field for field in MEASURES if CLEAN_COLUMNS[field] == "double")
+    doubles = (field for field in rules.MEASURES if CLEAN_COLUMNS[field] == "double")
     return records.select(*keep, *map(token, doubles))
 
 
-def _values(fields: Iterable[str], keep_hour: bool = False) -> list[Column]:
-    values = {field: read_field(field).value for field in fields}
-    if "hour" in values and not keep_hour:
-        values["hour"] = F.lit(None).cast("int")
-    return [value.alias(field) for field, value in values.items()]
+@cache
+def _is_usual(fields: tuple[str, ...]) -> Column:
+    labels = F.concat_ws("", *(name for name in fields if name in LABELS))
+    return all_plain_or_empty(_numeric(fields)) & (F.octet_length(labels) <= MAX_LABEL_LENGTH)
 
 
 @cache
-def _fault_list(keep_hour: bool) -> Column:
-    checked = (*CHECKED_FIELDS, "hour") if keep_hour else CHECKED_FIELDS
-    faults = (
-        F.concat(F.lit(f"{field}:"), read_field(field).fault)
-        for field in RAW_FIELDS
-        if field in checked
+def _numbers(fields: tuple[str, ...]) -> Column:
+    """The values of the numeric ones among ``fields``, as an array of doubles."""
+    casts = (
+        f"if(`{name}` <> '', double(`{name}`), {0 if name in rules.WHEN_AND_WHERE else 'null'})"
+        for name in _numeric(fields)
     )
-    return F.concat_ws(",", *faults)
+    by_rule = _for_each(_numeric(fields), rules.number_of)
+    return F.when(_is_usual(fields), F.expr(f"array({', '.join(casts)})")).otherwise(by_rule)
 
 
-def _read_label(text: Column) -> Reading:
-    cleaned = label(text)
-    # Cleaning never yields more characters than the text had bytes, and bytes are free to count.
-    too_long = (F.octet_length(text) > MAX_LABEL_LENGTH) & (F.length(cleaned) > MAX_LABEL_LENGTH)
-    return Reading(F.when(too_long, None).otherwise(cleaned), F.when(too_long, "too_long"))
+@cache
+def _faults(fields: tuple[str, ...]) -> Column:
+    def entry(field: Column, text: Column) -> Column:
+        return F.concat(field, F.lit(":"), rules.fault_of(field, text))
 
+    return F.when(_is_usual(fields), "").otherwise(F.array_join(_for_each(fields, entry), ","))
 
-def _read_number_or_zero(text: Column, data_type: str) -> Reading:
-    value = narrow(F.coalesce(lenient_number(text), F.lit(0.0)), data_type)
-    return _with_shortcuts(text, data_type, 0, value, F.when(value.isNull(), "out_of_range"))
 
+@cache
+def _value(name: str, fields: tuple[str, ...]) -> Column:
+    if name in LABELS:
+        return rules.label_of(F.col(name)).alias(name)
+    if name in DESCRIPTIONS:
+        return empty_if_null(F.col(name)).alias(name)
+    number = f"get(_numbers, {_numeric(fields).index(name)})" if name in fields else "null"
+    return F.expr(f"cast({number} as {CLEAN_COLUMNS[name]}) as `{name}`")
 
-def _read_measure(text: Column, data_type: str) -> Reading:
-    number = strict_number(text)
-    value = narrow(number, data_type)
-    fault = (
-        F.when(label(text) == "null", None)
-        .when(number.isNull(), "not_a_number")
-        .when(value.isNull(), "out_of_range")
-    )
-    return _with_shortcuts(text, data_type, None, value, fault)
 
+def _for_each(fields: Sequence[str], rule: Callable[[Column, Column], Column]) -> Column:
+    """An array with the result of ``rule(field's name, field's text)`` for each of the fields."""
+    return F.zip_with(F.lit(list(fields)), F.array(*fields), rule)
 
-def _with_shortcuts(
-    text: Column, data_type: str, if_empty: int | None, value: Column, fault: Column
-) -> Reading:
-    """Let empty fields and plain numbers, which are nearly all, bypass the full rule."""
-    empty, plain = empty_if_null(text) == "", is_plain_number(text)
-    return Reading(
-        F.when(empty, if_empty).when(plain, text.cast("double").cast(data_type)).otherwise(value),
-        F.when(~(empty | plain), fault),
-    )
+
+def _numeric(fields: Iterable[str]) -> list[str]:
+    return [name for name in fields if name in rules.NUMBERS]

@@ -7,8 +7,9 @@ from wavetally.functions.text import null_if_empty
 from wavetally.ingest.cleaning import clean_records, sound_records
 from wavetally.ingest.loading import append_linked
 from wavetally.operators.joins import join_many_to_one
-from wavetally.operators.numbering import running_total
+from wavetally.operators.numbering import number_rows
 from wavetally.operators.ranking import top_per_group
+from wavetally.operators.sizing import spread_if_small
 from wavetally.schema import DAMAGE, DAMAGE_COLUMNS, DESCRIPTIONS, EVENT, EVENT_KEY, TSUNAMI
 from wavetally.storage.scratch import materialize
 from wavetally.storage.store import Change, Snapshot
@@ -20,33 +21,25 @@ def load_unseen_events(change: Change, records: DataFrame) -> DataFrame:
     Returns each ``record_id`` with the ``event_id`` that stands for it, and a ``status``: 'faulty',
     'known' to the store, a 'repeat' of an earlier record, or 'loaded'.
     """
-    cleaned = materialize(clean_records(records))
+    cleaned = materialize(clean_records(spread_if_small(records, "record_id")))
     is_sound, is_new = F.col("faults").isNull(), F.col("stored_id").isNull()
+    sound = cleaned.where(is_sound)
 
-    # One aggregate over both sides matches them, and shrinks groups of copies before the shuffle.
-    reported = cleaned.where(is_sound).select(*EVENT_KEY, "record_id")
-    stored = change.base.read(EVENT).select(*EVENT_KEY, "id")
-    events = (
-        reported.unionByName(stored, allowMissingColumns=True)
-        .groupBy(*EVENT_KEY)
-        .agg(F.min("record_id").alias("position"), F.min("id").alias("stored_id"))
-        .where(F.col("position").isNotNull())
-    )
-    events = running_total(events, ["position"], is_new.cast("int"), "number")
-
-    firsts = events.where(is_new).select("position", "number")
-    append_linked(change, cleaned.join(firsts, F.col("record_id") == F.col("position")))
+    events = materialize(_reported_events(sound, change.base.read(EVENT)))
+    unseen = number_rows(events.where(is_new).select("position"), ["position"], "number")
+    unseen = materialize(unseen)
+    append_linked(change, sound.join(unseen, F.col("record_id") == F.col("position")))
 
-    status = (
-        F.when(~is_sound, "faulty")
-        .when(~is_new, "known")
-        .when(F.col("record_id") > F.col("position"), "repeat")
-        .otherwise("loaded")
-    )
     event_id = F.coalesce("stored_id", F.col("number") + change.base.last_id(EVENT))
-    return join_many_to_one(cleaned, events, EVENT_KEY, "record_id", "left").select(
-        "record_id", status.alias("status"), F.when(is_sound, event_id).alias("event_id")
+    events = events.join(unseen, "position", "left").withColumn("event_id", event_id)
+    firsts = events.select("position", F.when(is_new, "loaded").otherwise("known"), "event_id")
+    later = (
+        join_many_to_one(sound, events.where("reports > 1"), EVENT_KEY, "record_id")
+        .where("record_id > position")
+        .select("record_id", F.when(is_new, "repeat").otherwise("known"), "event_id")
     )
+    faulty = cleaned.where(~is_sound).select("record_id", F.lit("faulty"), F.lit(None))
+    return firsts.union(later).union(faulty).toDF("record_id", "status", "event_id")
 
 
 def merge_revisions(change: Change, records: DataFrame) -> None:
@@ -66,12 +59,30 @@ def merge_revisions(change: Change, records: DataFrame) -> None:
     updated = updated.withColumns({name: revised(name) for name in [*DAMAGE_COLUMNS, "revised_by"]})
 
     lacking = revisions.join(damages.select("tsunami_id").distinct(), "tsunami_id", "left_anti")
-    inserted = running_total(lacking, ["tsunami_id"], F.lit(1), "number").select(
+    inserted = number_rows(materialize(lacking), ["tsunami_id"], "number").select(
         (F.col("number") + change.base.last_id(DAMAGE)).alias("id"), "tsunami_id", "revision.*"
     )
     change.replace(DAMAGE, updated.drop("revision").unionByName(inserted))
 
 
+def _reported_events(sound: DataFrame, stored: DataFrame) -> DataFrame:
+    """Each reported event, with its ``reports``, the first one's ``position``, and ``stored_id``.
+
+    One aggregate over both sides matches them, and shrinks groups of copies before the shuffle.
+    """
+    return (
+        sound.select(*EVENT_KEY, "record_id")
+        .unionByName(stored.select(*EVENT_KEY, "id"), allowMissingColumns=True)
+        .groupBy(*EVENT_KEY)
+        .agg(
+            F.count("record_id").alias("reports"),
+            F.min("record_id").alias("position"),
+            F.min("id").alias("stored_id"),
+        )
+        .where("reports > 0")
+    )
+
+
 def _latest_revisions(snapshot: Snapshot, records: DataFrame) -> DataFrame:
     """The ``tsunami_id`` of every tsunami that is reported again, and its latest ``revision``."""
     latest_first = [F.desc_nulls_last("reported_at"), F.desc("record_id")]
@@ -81,7 +92,8 @@ def _latest_revisions(snapshot: Snapshot, records: DataFrame) -> DataFrame:
         F.col("record_id").alias("position"),
         F.col("record_id").alias("revised_by"),
     )
-    latest = top_per_group(sound_records(records), EVENT_KEY, latest_first, 1)
+    sound = sound_records(spread_if_small(records, "record_id"))
+    latest = top_per_group(sound, EVENT_KEY, latest_first, 1)
     latest = latest.select(*EVENT_KEY, revision.alias("revision"))
 
     events = snapshot.read(EVENT).withColumnRenamed("id", "event_id")

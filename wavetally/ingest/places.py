@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from wavetally.ingest.cleaning import place_fields
 from wavetally.operators.joins import join_many_to_one
-from wavetally.operators.numbering import running_total
+from wavetally.operators.numbering import number_rows
 from wavetally.operators.pattern_search import first_matches
 from wavetally.schema import EVENT, LOCATION, MAX_LABEL_LENGTH, PLACE, Table
+from wavetally.storage.scratch import materialize
 from wavetally.storage.store import Change, Snapshot
 
 EVENT_LOCATION = Table("EventLocation", {"event_id": "bigint", "location_id": "bigint"})
@@ -26,13 +27,14 @@ def register_places(change: Change, sightings: DataFrame, order_by: str) -> Data
         .where(F.greatest(*map(F.length, PLACE)) <= MAX_LABEL_LENGTH)
     )
     known = change.base.read(LOCATION).groupBy(*PLACE).agg(F.min("id").alias("known_id"))
+    places = materialize(seen.join(known, PLACE, "left"))
+
     is_new = F.col("known_id").isNull()
-    places = running_total(
-        seen.join(known, PLACE, "left"), ["first_seen"], is_new.cast("int"), "number"
-    )
-    new_id = F.col("number") + change.base.last_id(LOCATION)
-    change.append(LOCATION, places.where(is_new).withColumn("id", new_id))
-    return places.withColumn("location_id", F.coalesce("known_id", new_id)).drop("number")
+    added = number_rows(places.where(is_new), ["first_seen"], "id")
+    added = added.withColumn("id", F.col("id") + change.base.last_id(LOCATION))
+    change.append(LOCATION, added)
+    found = places.where(~is_new).withColumn("id", F.col("known_id"))
+    return found.unionByName(added).withColumnRenamed("id", "location_id")
 
 
 def get_or_create_locations(change: Change, records: DataFrame) -> DataFrame:

@@ -4,10 +4,12 @@ On a logarithmic scale, the measures of a tsunami rise and fall together. Their
 correlations are learnt from the whole catalog. Each measure of a record is then predicted from the
 record's other measures, and the record's score is its worst miss, in standard deviations. So a
 30 m wave is unremarkable after a great earthquake, but stands out when all else says "small".
+
+The matrix arithmetic runs on Arrow batches. Its functions are nested so that they travel with the
+job, and executors needn't have this package.
 """
 
-from itertools import combinations
-from typing import NamedTuple
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +18,7 @@ from pyspark.sql import functions as F
 
 from wavetally.analytics.catalog import Catalog, tsunamis_with_events
 from wavetally.operators.numbering import running_total
+from wavetally.schema import ddl
 from wavetally.storage.scratch import materialize
 
 # Magnitudes are logarithms already. The other measures are taken as ln(value + offset), where the
@@ -37,14 +40,7 @@ FIELDS = [*MAGNITUDES, *LOG_OFFSETS]
 _PLAUSIBLE_LIMIT = 15
 _MIN_SPREAD = 0.1
 _MIN_EIGENVALUE = 0.05
-
-
-class _Usual(NamedTuple):
-    """The joint normal distribution of the scaled measures."""
-
-    means: np.ndarray
-    spreads: np.ndarray
-    correlations: np.ndarray
+_CONTEXT = ["tsunami_id", "event_id", "year", "country", "location"]
 
 
 def rank_suspects(catalog: Catalog) -> DataFrame:
@@ -56,16 +52,25 @@ def rank_suspects(catalog: Catalog) -> DataFrame:
     """
     impact = [name for name in FIELDS if name in catalog.damages.columns]
     worst = catalog.damages.groupBy("tsunami_id").agg(*(F.max(name).alias(name) for name in impact))
-    context = ["tsunami_id", "event_id", "year", "country", "location"]
-    records = materialize(
-        tsunamis_with_events(catalog)
-        .join(worst, "tsunami_id", "left")
-        .select(*context, *FIELDS, *(_scaled(name).alias(f"scaled_{name}") for name in FIELDS))
+    linked = tsunamis_with_events(catalog).join(worst, "tsunami_id", "left")
+    scaled = [_scaled(name) for name in FIELDS]
+    records = (
+        materialize(linked.select(*_CONTEXT, *FIELDS))
+        .where(F.coalesce(*scaled).isNotNull())
+        .withColumn("scaled", F.array(*scaled))
     )
-    scored = _worst_misses(records, _learn(records)).select(
-        *context, "score", "field", "value", "expected"
+
+    offset = F.get(F.lit([LOG_OFFSETS.get(name) for name in FIELDS]), "worst")
+    unscaled = F.greatest(F.exp("expected") - offset, F.lit(0.0))
+    scored = _worst_misses(records, *_learn(records)).select(
+        *_CONTEXT,
+        "score",
+        F.get(F.lit(FIELDS), "worst").alias("field"),
+        F.get(F.array(*FIELDS), "worst").alias("value"),
+        F.when(offset.isNull(), F.col("expected")).otherwise(unscaled).alias("expected"),
     )
-    ranked = running_total(scored, [F.desc("score"), F.asc("tsunami_id")], F.lit(1), "review_rank")
+    most_doubtful_first = [F.desc("score"), F.asc("tsunami_id")]
+    ranked = running_total(materialize(scored), most_doubtful_first, F.lit(1), "review_rank")
     return ranked.select("review_rank", *scored.columns)
 
 
@@ -75,70 +80,64 @@ def _scaled(name: str) -> Column:
     return F.when(F.col(name) >= 0, F.log(F.col(name) + LOG_OFFSETS[name]))
 
 
-def _learn(records: DataFrame) -> _Usual:
-    """One pass for all moments; each pair of measures is correlated where both are known."""
-    plausible = records.selectExpr(
-        *(f"if(abs(scaled_{name}) < {_PLAUSIBLE_LIMIT}, scaled_{name}, null) {name}" for name in FIELDS)
-    )
-    moments = (
-        [f"avg({name})" for name in FIELDS],
-        [f"stddev_pop({name})" for name in FIELDS],
-        [f"sign(covar_pop({a}, {b})) * sqrt(regr_r2({a}, {b}))" for a, b in combinations(FIELDS, 2)],
-    )
-    learnt = plausible.selectExpr(*(f"array({', '.join(group)})" for group in moments)).first()
-    means, spreads, pairs = (np.nan_to_num(np.array(group, dtype=float)) for group in learnt)
+def _learn(records: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The means and the covariance matrix of the scaled measures."""
+    counts, *sums = _pair_sums(records)
+    means, squares, products = (total / counts.clip(1) for total in sums)
+    spreads = np.sqrt((squares - means**2).clip(_MIN_SPREAD**2))
+    correlations = (products - means * means.T) / (spreads * spreads.T)
+    np.fill_diagonal(correlations, 1)
 
-    correlations = np.eye(len(FIELDS))
-    correlations[np.triu_indices(len(FIELDS), 1)] = pairs
     # Pairs measured on different rows can contradict each other; this restores a valid matrix.
-    eigenvalues, vectors = np.linalg.eigh(correlations, UPLO="U")
+    eigenvalues, vectors = np.linalg.eigh(correlations)
     correlations = vectors * eigenvalues.clip(_MIN_EIGENVALUE) @ vectors.T
-    return _Usual(means, spreads.clip(_MIN_SPREAD), correlations)
+    return means.diagonal(), correlations * np.outer(spreads.diagonal(), spreads.diagonal())
 
 
-def _miss_weights(usual: _Usual) -> pa.Table:
-    """For each set of known measures, as bits, the weights that turn deviations into misses.
+def _pair_sums(records: DataFrame) -> np.ndarray:
+    """For each pair of measures (x, y), the sums of 1, x, x² and xy where both are known."""
+    shape = (4, len(FIELDS), len(FIELDS))
 
-    Row i of the inverse covariance, divided by the root of its diagonal entry, gives measure i's
-    standardised residual when it is regressed on the others.
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(shape)
+        for batch in batches:
+            scaled = np.asarray(batch["scaled"].flatten()).reshape(-1, len(FIELDS))
+            known = (np.abs(scaled) < _PLAUSIBLE_LIMIT).astype(float)
+            x = np.where(known, scaled, 0)
+            sums += [known.T @ known, x.T @ known, (x * x).T @ known, x.T @ x]
+        yield pa.record_batch({"cell": np.arange(sums.size), "total": sums.ravel()})
+
+    partial = records.select("scaled").mapInArrow(add_up, "cell bigint, total double")
+    totals = np.zeros(shape)
+    for cell, total in partial.groupBy("cell").sum("total").collect():
+        totals.flat[cell] = total
+    return totals
+
+
+def _worst_misses(records: DataFrame, means: np.ndarray, covariance: np.ndarray) -> DataFrame:
+    """Add each record's ``score``, its ``worst`` measure's index, and what was ``expected`` there.
+
+    With P the inverse covariance of the known measures, measure i lies (P · deviations)ᵢ / Pᵢᵢ from
+    its prediction, whose variance is 1 / Pᵢᵢ.
     """
     count = len(FIELDS)
-    covariance = usual.correlations * np.outer(usual.spreads, usual.spreads)
-    known_sets = range(1, 2**count)
-    weights = np.zeros((len(known_sets), count, count))
-    for matrix, known in zip(weights, known_sets, strict=True):
-        present = [index for index in range(count) if known >> index & 1]
-        precision = np.linalg.inv(covariance[np.ix_(present, present)])
-        matrix[np.ix_(present, present)] = precision / np.sqrt(precision.diagonal())[:, None]
-    return pa.table({"known": known_sets, "weights": weights.tolist()})
-
-
-def _worst_misses(records: DataFrame, usual: _Usual) -> DataFrame:
-    """Add each record's ``score``, and the ``field``, ``value`` and ``expected`` value behind it."""
-    scaled = [f"scaled_{name}" for name in FIELDS]
-    known = " + ".join(f"nvl2({name}, {1 << bit}L, 0)" for bit, name in enumerate(scaled))
-    deviations = [f"nvl({name} - {mean!r}D, 0)" for name, mean in zip(scaled, usual.means.tolist())]
-    miss = " + ".join(f"w[{index}] * deviations[{index}]" for index in range(len(FIELDS)))
-    # 2,047 matrices of 11 x 11 numbers, whatever the size of the catalog.
-    weights = F.broadcast(records.sparkSession.createDataFrame(_miss_weights(usual)))
-    judged = (
-        records.selectExpr("*", f"{known} as known", f"array({', '.join(deviations)}) deviations")
-        .join(weights, "known")
-        .withColumn("misses", F.expr(f"transform(weights, w -> {miss})"))
-        .withColumn("worst", F.expr("array_max(transform(misses, (miss, i) -> (abs(miss), i))).i"))
-    )
-
-    def at_worst(values: Column | str) -> Column:
-        return F.get(values, "worst")
-
-    expected = at_worst(F.array(*scaled)) - at_worst("misses") / at_worst(at_worst("weights"))
-    offset = at_worst(F.lit([LOG_OFFSETS.get(name) for name in FIELDS]))
-    unscaled = F.greatest(F.exp(expected) - offset, F.lit(0.0))
-    return judged.withColumns(
-        {
-            "score": F.abs(at_worst("misses")),
-            "field": at_worst(F.lit(FIELDS)),
-            "value": at_worst(F.array(*FIELDS)),
-            "expected": F.when(offset.isNull(), expected).otherwise(unscaled),
-        }
-    )
+    bits = 1 << np.arange(count)
+
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        subsets = (np.arange(2**count)[:, None] & bits) > 0
+        both_known = subsets[:, :, None] & subsets[:, None, :]
+        precisions = np.linalg.inv(np.where(both_known, covariance, np.eye(count)))
+        for batch in batches:
+            scaled = np.asarray(batch["scaled"].flatten()).reshape(-1, count)
+            known = ~np.isnan(scaled)
+            precision = precisions[known @ bits]
+            certainty = np.einsum("rii->ri", precision)
+            gaps = np.einsum("rij,rj->ri", precision, np.nan_to_num(scaled - means)) / certainty
+            misses = np.where(known, np.abs(gaps) * np.sqrt(certainty), -1)
+            worst = (np.arange(len(scaled)), misses.argmax(axis=1))
+            added = {"score": misses[worst], "worst": worst[1], "expected": (scaled - gaps)[worst]}
+            yield pa.record_batch({name: batch[name] for name in (*_CONTEXT, *FIELDS)} | added)
+
+    kept = ddl(dict(records.select(*_CONTEXT, *FIELDS).dtypes))
+    judged = records.mapInArrow(judge, f"{kept}, score double, worst bigint, expected double")
+    return judged.withColumn("worst", F.col("worst").cast("int"))

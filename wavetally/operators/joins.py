@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wavetally.operators.sizing import fits_broadcast
+
 SAMPLE_FRACTION = 0.001
 HOT_KEY_ROWS = 100_000
 MAX_HOT_KEYS = 1_000
@@ -22,7 +24,7 @@ def join_many_to_one(
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
-    hot_keys = [] if _is_small(one) or _is_small(many) else _hot_key_hashes(many, on)
+    hot_keys = [] if fits_broadcast(one) or fits_broadcast(many) else _hot_key_hashes(many, on)
     if not hot_keys:
         return many.join(one, list(on), how)
 
@@ -33,12 +35,6 @@ def join_many_to_one(
     return spread.join(copied, [*on, "_salt"], how).drop("_salt")
 
 
-def _is_small(rows: DataFrame) -> bool:
-    """Whether the optimizer's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
-
-
 def _hot_key_hashes(rows: DataFrame, key: Sequence[str]) -> list[int]:
     """Hashes of the most frequent keys.
 

@@ -5,14 +5,14 @@ The numbers depend on the data alone, so a retried task gives every row the same
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from wavetally.operators.sizing import fits_broadcast
 from wavetally.storage.scratch import materialize
 
 # A block spans 2**16 consecutive positions, which bounds every window whatever the skew.
 BLOCK_BITS = 16
-SINGLE_TASK_ROWS = 100_000
 
 
 def running_total(
@@ -20,28 +20,21 @@ def running_total(
 ) -> DataFrame:
     """Add the sum of ``amount`` over all rows up to and including each one.
 
-    ``order_by`` must leave no ties. A table too large for one task is cut into sorted ranges; each
-    range sums its own rows and starts from the total of the ranges before it.
+    ``order_by`` must leave no ties. The table is cut into sorted ranges; each range sums its own
+    rows and starts from the total of the ranges before it. ``rows`` is read twice.
     """
-    rows = materialize(rows)
-    so_far = Window.orderBy(*order_by).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    if rows.count() <= SINGLE_TASK_ROWS:
-        return rows.coalesce(1).withColumn(name, F.sum(amount).over(so_far))
-
     # Range bounds come from a sample, so they are fixed on disk before anything relies on them.
     ranged = materialize(
         rows.repartitionByRange(*order_by).withColumn("_range", F.spark_partition_id())
     )
     # One row per shuffle partition.
-    starts = (
-        ranged.groupBy("_range")
-        .agg(F.sum(amount).alias("_size"))
-        .select("_range", _total_before("_size", Window.orderBy("_range")).alias("_start"))
-    )
+    sizes = ranged.groupBy("_range").agg(F.sum(amount).alias("_size"))
+    starts = sizes.withColumn("_start", _total_before("_size", Window.orderBy("_range")))
+    in_range = F.sum(amount).over(_so_far(Window.partitionBy("_range").orderBy(*order_by)))
     return (
         ranged.join(F.broadcast(starts), "_range")
-        .withColumn(name, F.col("_start") + F.sum(amount).over(so_far.partitionBy("_range")))
-        .drop("_range", "_start")
+        .withColumn(name, F.col("_start") + in_range)
+        .drop("_range", "_size", "_start")
     )
 
 
@@ -53,8 +46,13 @@ def number_rows(rows: DataFrame, order_by: Sequence[str], name: str) -> DataFram
     *groups, position = order_by
     block = [*groups, "_block"]
     blocked = rows.withColumn("_block", F.shiftright(position, BLOCK_BITS))
-    ends = running_total(blocked.groupBy(*block).count(), block, F.col("count"), "_end")
-    starts = ends.select(*block, (F.col("_end") - F.col("count")).alias("_start"))
+    sizes = materialize(blocked.groupBy(*block).count())
+    if fits_broadcast(sizes):
+        before = _total_before("count", Window.orderBy(*block))
+        starts = sizes.coalesce(1).select(*block, before.alias("_start"))
+    else:
+        ends = running_total(sizes, block, F.col("count"), "_end")
+        starts = ends.select(*block, (F.col("_end") - F.col("count")).alias("_start"))
     return _number_from(blocked, starts, block, position, name)
 
 
@@ -71,8 +69,12 @@ def block_starts(rows: DataFrame, group: str, block: str, name: str) -> DataFram
     return rows.groupBy(group, block).count().select(group, block, before.alias(name))
 
 
-def _total_before(size: str, window: Window) -> Column:
-    return F.sum(size).over(window) - F.col(size)
+def _so_far(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+
+def _total_before(size: str, window: WindowSpec) -> Column:
+    return F.sum(size).over(_so_far(window)) - F.col(size)
 
 
 def _number_from(

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from wavetally.analytics.catalog import Catalog, damage_chain
 from wavetally.operators.joins import join_many_to_one
+from wavetally.operators.sizing import spread_if_small
 from wavetally.plans.inputs import new_store, with_numeric_file_id
 from wavetally.schema import CLEAN_COLUMNS, EVENT, LINKED_TABLES, LOCATION, Table
 from wavetally.sources.catalog_files import restore_files
@@ -98,7 +99,11 @@ def _replay_tables(
     """Replay tables through a job that takes one stream for each."""
     spark, inboxes = store.spark, scratch_path(store.spark)
     feeds = [
-        Feed(read_table(spark, data_dir, table), table.key, f"{inboxes}/{table.name}")
+        Feed(
+            spread_if_small(read_table(spark, data_dir, table), table.key),
+            table.key,
+            f"{inboxes}/{table.name}",
+        )
         for table in tables
     ]
 

@@ -1,13 +1,10 @@
 """A profile of raw records, to see what a load would make of them before running it."""
 
-from collections import defaultdict
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wavetally.functions.numbers import lenient_number
-from wavetally.ingest.cleaning import CHECKED_FIELDS, WHEN_AND_WHERE, read_text
-from wavetally.schema import CLEAN_COLUMNS, RAW_FIELDS
+from wavetally.ingest.field_rules import UNREAD, fault_of, is_zeroed
+from wavetally.schema import RAW_FIELDS
 
 
 def profile_fields(records: DataFrame) -> DataFrame:
@@ -15,10 +12,9 @@ def profile_fields(records: DataFrame) -> DataFrame:
 
     Values are counted first, so each rule runs once per distinct value instead of once per record.
     """
-    text = F.col("text")
+    field, text = F.col("field"), F.col("text")
     values = records.unpivot([], list(RAW_FIELDS), "field", "text").groupBy("field", "text").count()
-    is_filled = F.coalesce(text != "", F.lit(False))
-    is_zeroed = is_filled & F.col("field").isin(*WHEN_AND_WHERE) & lenient_number(text).isNull()
+    is_filled, is_read = F.coalesce(text != "", F.lit(False)), ~field.isin(*UNREAD)
 
     def occurrences(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("count")))
@@ -28,8 +24,8 @@ def profile_fields(records: DataFrame) -> DataFrame:
         occurrences(is_filled).alias("filled_values"),
         F.count_if(is_filled).alias("distinct_values"),
         F.max(F.when(is_filled, F.length(text))).alias("max_length"),
-        occurrences(_fault(text).isNotNull()).alias("faults"),
-        occurrences(is_zeroed).alias("zeroed"),
+        occurrences(is_read & fault_of(field, text).isNotNull()).alias("faults"),
+        occurrences(is_read & is_zeroed(field, text)).alias("zeroed"),
     )
     # Listing the fields keeps all 26 in the profile of an empty table.
     fields = records.sparkSession.range(0, 1, 1, 1).select(
@@ -37,15 +33,3 @@ def profile_fields(records: DataFrame) -> DataFrame:
     )
     counts = [name for name in profile.columns if name not in ("field", "max_length")]
     return fields.join(profile, "field", "left").fillna(0, counts)
-
-
-def _fault(text: Column) -> Column:
-    """The fault of ``text`` under the rule of the row's ``field``."""
-    fields_by_rule = defaultdict(list)
-    for field in CHECKED_FIELDS:
-        fields_by_rule[field in WHEN_AND_WHERE, CLEAN_COLUMNS[field]].append(field)
-    faults = (
-        F.when(F.col("field").isin(fields), read_text(fields[0], text).fault)
-        for fields in fields_by_rule.values()
-    )
-    return F.coalesce(*faults)

@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wavetally.functions.csv_dialect import ends_inside_quotes, split_records
-from wavetally.storage.files import escape_glob
+from wavetally.session import session_settings
+from wavetally.storage.files import escape_glob, listing_settings
 
 SMALL_FILE_BYTES = 8 * 1024 * 1024
 
@@ -27,7 +28,8 @@ def read_csv_records(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     ``line_no`` counts a file's records from 1, blank ones included. ``line`` is the untouched text
     without its LF or CRLF, and without the byte order mark that may open a file.
     """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
+    with session_settings(spark, listing_settings(spark)):
+        files = spark.read.load(list(paths), "binaryFile", recursiveFileLookup=True)
     is_small = F.col("length") <= SMALL_FILE_BYTES
     records = _cut_small_files(files.where(is_small))
 

@@ -14,6 +14,12 @@ def escape_glob(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
+def listing_settings(spark: SparkSession) -> dict[str, str]:
+    """Settings under which many folders are listed by a task per core, not a task per folder."""
+    cores = spark.sparkContext.defaultParallelism
+    return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores)}
+
+
 class Files:
     """The Hadoop file system that holds ``location``."""
 

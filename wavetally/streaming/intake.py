@@ -7,9 +7,10 @@ from wavetally.functions.text import digest
 from wavetally.ingest.cleaning import place_fields, sound_records
 from wavetally.ingest.loading import check_lines, load_whole_files
 from wavetally.ingest.places import register_places
+from wavetally.operators.thinning import thin_out_copies
 from wavetally.schema import CLEAN_COLUMNS, PLACE, Table
 from wavetally.sources.catalog_files import data_lines, read_lines
-from wavetally.storage.files import escape_glob
+from wavetally.storage.files import escape_glob, listing_settings
 from wavetally.storage.store import Change, Snapshot
 from wavetally.streaming.job import StreamJob
 
@@ -52,7 +53,7 @@ def watch_catalog_folder(spark: SparkSession, folder: str) -> StreamJob:
 
     schema = "path string, modificationTime timestamp, length bigint, content binary"
     files = spark.readStream.load(folder, "binaryFile", schema, recursiveFileLookup=True)
-    return StreamJob("CatalogFiles", files.select("path"), load)
+    return StreamJob("CatalogFiles", files.select("path"), load, settings=listing_settings(spark))
 
 
 def distinct_records(records: DataFrame) -> StreamJob:
@@ -70,7 +71,8 @@ def distinct_records(records: DataFrame) -> StreamJob:
     def append(change: Change, firsts: DataFrame) -> None:
         change.append(DISTINCT_RECORDS, firsts)
 
-    firsts = keyed.dropDuplicates(["digest"]).select(*DISTINCT_RECORDS.columns)
+    thinned = thin_out_copies(keyed.select("digest", *DISTINCT_RECORDS.columns), "digest")
+    firsts = thinned.dropDuplicates(["digest"]).drop("digest")
     return StreamJob(DISTINCT_RECORDS.name, firsts, append, settings=_STATE_ON_DISK)
 
 

@@ -1,12 +1,14 @@
 """Replaying stored tables through a streaming job, to backfill its tables or rehearse a restart."""
 
 from collections.abc import Callable
+from itertools import product
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wavetally.session import run_together
+from wavetally.storage.files import Files
 from wavetally.storage.store import Store
 from wavetally.streaming.job import StreamJob
 
@@ -23,6 +25,17 @@ class Feed(NamedTuple):
     inbox: str
     write: Callable[[DataFrame, str], None] = _write_parquet
 
+    def prepare(self, number: int, deliveries: int) -> None:
+        """Write one delivery under a name whose underscore hides it from the stream."""
+        # Hashing the inbox's name too keeps equal keys of different feeds from arriving in step.
+        shuffled = F.xxhash64(F.lit(self.inbox.rpartition("/")[2]), self.key)
+        share = self.rows.where(F.pmod(shuffled, F.lit(deliveries)) == number)
+        self.write(share, f"{self.inbox}/_delivery-{number}")
+
+    def deliver(self, number: int) -> None:
+        files = Files(self.rows.sparkSession, self.inbox)
+        files.rename(f"{self.inbox}/_delivery-{number}", f"{self.inbox}/delivery-{number}")
+
 
 def replay(
     store: Store, feeds: list[Feed], make_job: Callable[[], StreamJob], deliveries: int = 2
@@ -32,12 +45,9 @@ def replay(
     The job is stopped after each delivery and started afresh for the next, so it has nothing to go
     on but its saved progress.
     """
+    shares = product(feeds, range(deliveries))
+    run_together(store.spark, lambda share: Feed.prepare(*share, deliveries), shares)
     for number in range(deliveries):
-        run_together(store.spark, lambda feed: _deliver(feed, number, deliveries), feeds)
+        for feed in feeds:
+            feed.deliver(number)
         make_job().catch_up(store)
-
-
-def _deliver(feed: Feed, number: int, deliveries: int) -> None:
-    # Hashing the inbox's name as well keeps equal keys of different feeds from arriving in step.
-    turn = F.pmod(F.xxhash64(F.lit(feed.inbox.rpartition("/")[2]), feed.key), F.lit(deliveries))
-    feed.write(feed.rows.where(turn == number), f"{feed.inbox}/delivery-{number}")
