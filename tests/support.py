@@ -44,6 +44,12 @@ def csv_line(**fields):
     return ",".join(str(fields.get(name, "")) for name in RAW_FIELDS)
 
 
+def write_catalog(path, *lines):
+    """Write a catalog file with a preamble and these lines."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_text("".join(f"{line}\n" for line in ("title", "header", *lines)), encoding="utf-8")
+
+
 def write_data_folder(folder, **rows_by_table):
     """Write a data folder; tables that aren't given are empty."""
     for table in FOLDER_TABLES:

@@ -2,24 +2,13 @@
 
 import pytest
 
-from tests.awkward_data import write_awkward_folder
-from tests.support import assert_matches_sql, write_data_folder
-from wavetally.cli import jobs
+from tests.support import assert_matches_sql
 from wavetally.plans import sql
+from wavetally.plans.registry import jobs
 
 pytestmark = pytest.mark.parametrize("name", sql.statements())
 
 
-@pytest.fixture(scope="module")
-def awkward_dir(tmp_path_factory):
-    return write_awkward_folder(tmp_path_factory.mktemp("awkward"))
-
-
-@pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory):
-    return write_data_folder(tmp_path_factory.mktemp("empty"))
-
-
 def check(spark, name, folder):
     assert_matches_sql(jobs()[name](spark, folder), folder, sql.statement(name))
 

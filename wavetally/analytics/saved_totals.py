@@ -23,9 +23,10 @@ FOLDED_FILES = Table("FoldedFiles", {"file_id": "bigint"})
 
 
 def save_totals(change: Change, catalog: Catalog) -> None:
-    """Start the saved totals from everything that a catalog holds."""
+    """Start the saved totals afresh from what a catalog holds, forgetting earlier additions."""
     totals = roll_up(event_figures(catalog), "country")
     change.replace(SAVED_TOTALS, totals.withColumn("new_events", F.lit(0)))
+    change.clear(FOLDED_FILES)
 
 
 def fold_in_files(change: Change, records: DataFrame) -> None:

@@ -1,87 +1,63 @@
-"""The command line: ``python -m wavetally <action> ...``."""
+"""The command line: ``python -m wavetally <command> ...``."""
 
-import argparse
 import inspect
 import logging
+from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from wavetally.analytics.reports import REPORTS
-from wavetally.application import Application
-from wavetally.ingest.loading import QUARANTINE
-from wavetally.plans import (
-    analysis,
-    cleaning,
-    exports,
-    loading,
-    models,
-    places,
-    quality,
-    reports,
-    streams,
-)
+from wavetally.application import ACTIONS, Application, LoadSummary
+from wavetally.plans.registry import jobs
 from wavetally.session import create_session
 from wavetally.sources.catalog_files import PREAMBLE_RECORDS
-from wavetally.sources.csv_export import write_csv_folder
+from wavetally.sources.database import Database
 from wavetally.storage.store import Store
 from wavetally.streaming.intake import watch_catalog_folder
 
-_JOB_MODULES = (cleaning, loading, places, reports, exports, analysis, quality, streams, models)
-
-
-def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every ready-made job by its name."""
-    return {
-        name: member
-        for module in _JOB_MODULES
-        for name, member in vars(module).items()
-        if inspect.isfunction(member) and member.__module__ == module.__name__ and name[0] != "_"
-    }
-
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Carry out one command. The exit status is 1 if a load met faulty records."""
     arguments = _parser().parse_args(argv)
-    if arguments.action == "jobs":
+    if arguments.command == "jobs":
         for name, job in jobs().items():
-            print(f"{name}: {inspect.getdoc(job).splitlines()[0]}")
+            print(f"{name}: {_summary(job)}")
         return 0
+
     logging.basicConfig(format="%(message)s")
     logging.getLogger("wavetally").setLevel(logging.INFO)
-    return arguments.command(create_session(arguments.master), arguments) or 0
-
-
-def _reset(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    Application(Store(spark, arguments.store)).reset()
+    spark = create_session(arguments.master, dict(arguments.conf))
+    outcome = _run_job(spark, arguments) if arguments.command == "run" else _act(spark, arguments)
+    return 1 if isinstance(outcome, LoadSummary) and outcome.faulty_records else 0
 
 
-def _load(spark: SparkSession, arguments: argparse.Namespace) -> int:
-    summary = Application(Store(spark, arguments.store)).load(
-        *arguments.paths,
-        whole_files=not arguments.sound_records,
-        preamble=arguments.preamble,
-        keep_hour=arguments.keep_hour,
-    )
-    return 1 if summary.faulty_records else 0
-
-
-def _report(spark: SparkSession, arguments: argparse.Namespace) -> None:
+def _act(spark: SparkSession, arguments: Namespace) -> object:
     application = Application(Store(spark, arguments.store))
-    print(*application.report(*arguments.numbers, folder=arguments.output), sep="\n")
-
-
-def _faults(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    faulty = Store(spark, arguments.store).read(QUARANTINE)
-    write_csv_folder(faulty, arguments.output, faulty.columns)
-
-
-def _watch(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    job = watch_catalog_folder(spark, arguments.folder)
-    job.start(Store(spark, arguments.store), arguments.every).awaitTermination()
-
-
-def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    match arguments.command:
+        case "load":
+            return application.load(
+                *arguments.paths,
+                whole_files=not arguments.sound_records,
+                preamble=arguments.preamble,
+                keep_hour=arguments.keep_hour,
+            )
+        case "watch":
+            job = watch_catalog_folder(spark, arguments.folder)
+            return job.start(application.store, arguments.every).awaitTermination()
+        case "report":
+            return application.report(*arguments.numbers, folder=arguments.output)
+        case "export":
+            return application.export(arguments.table, arguments.output)
+        case "publish":
+            return application.publish(Database.from_session(spark))
+        case "withdraw":
+            return application.withdraw(*arguments.file_ids)
+        case command:
+            return application.run(command.replace("-", "_"))
+
+
+def _run_job(spark: SparkSession, arguments: Namespace) -> None:
     job = jobs()[arguments.job]
     writes = "work_dir" in inspect.signature(job).parameters
     result = job(spark, arguments.data_dir, **({"work_dir": arguments.work_dir} if writes else {}))
@@ -91,41 +67,47 @@ def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
         result.show()
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser("wavetally", description="Load and analyse tsunami catalogs.")
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser("wavetally", description="Load and analyse tsunami catalogs.")
     parser.add_argument("--master", help="Spark master URL, if the configuration names none")
-    actions = parser.add_subparsers(dest="action", required=True)
+    parser.add_argument("--conf", action="append", default=[], type=_setting, metavar="KEY=VALUE")
+    commands = parser.add_subparsers(dest="command", required=True, metavar="command")
 
-    def on_store(name: str, command: Callable, summary: str) -> argparse.ArgumentParser:
-        action = actions.add_parser(name, help=summary, description=summary)
-        action.add_argument("store", help="folder of the store")
-        action.set_defaults(command=command)
-        return action
+    def on_store(name: str, described_by: Callable) -> ArgumentParser:
+        summary = _summary(described_by)
+        command = commands.add_parser(name.replace("_", "-"), help=summary, description=summary)
+        command.add_argument("store", help="folder of the store")
+        return command
 
-    on_store("reset", _reset, "drop and recreate the tables")
-
-    load = on_store("load", _load, "append CSV catalog files")
+    actions = {name: on_store(name, getattr(Application, name)) for name in ACTIONS}
+    load, report, export = actions["load"], actions["report"], actions["export"]
     load.add_argument("paths", nargs="+", help="files, folders or globs")
     load.add_argument("--sound-records", action="store_true", help="reject records, not files")
     load.add_argument("--preamble", type=int, default=PREAMBLE_RECORDS, help="records to skip")
     load.add_argument("--keep-hour", action="store_true", help="store the hour instead of null")
-
-    report = on_store("report", _report, "export reports as query_<n>.csv")
     report.add_argument("numbers", nargs="*", type=int, choices=REPORTS, help="default: all")
     report.add_argument("--output", required=True, help="folder for the files")
+    export.add_argument("table")
+    export.add_argument("--output", required=True, help="folder for the files")
+    actions["withdraw"].add_argument("file_ids", nargs="+")
 
-    faults = on_store("faults", _faults, "export the quarantined records as CSV")
-    faults.add_argument("--output", required=True, help="folder for the files")
-
-    watch = on_store("watch", _watch, "load the files that arrive in a folder, each once")
+    watch = on_store("watch", watch_catalog_folder)
     watch.add_argument("folder")
     watch.add_argument("--every", help="such as '1 minute'; default: catch up once and stop")
 
-    actions.add_parser("jobs", help="list the ready-made jobs")
-    run = actions.add_parser("run", help="run a ready-made job on a data folder")
+    commands.add_parser("jobs", help="List the ready-made jobs.")
+    run = commands.add_parser("run", help="Run a ready-made job.")
     run.add_argument("job", choices=jobs(), metavar="job")
-    run.add_argument("data_dir")
+    run.add_argument("data_dir", help="a data folder or, if the job changes no table, a store")
     run.add_argument("--work-dir", help="where the job keeps the tables and files that it writes")
     run.add_argument("--output", help="new folder for the result as Parquet; default: show it")
-    run.set_defaults(command=_run)
     return parser
+
+
+def _setting(text: str) -> tuple[str, str]:
+    key, value = text.split("=", 1)
+    return key, value
+
+
+def _summary(function: Callable) -> str:
+    return inspect.getdoc(function).splitlines()[0].replace("``", "")

@@ -50,14 +50,14 @@ def _centres_of_cells(points: DataFrame, zones: int, seed: int) -> np.ndarray:
 
 
 def _settle(points: DataFrame, centres: np.ndarray) -> np.ndarray:
-    """Move each centre to the mean of its members until none has far to go."""
+    """Move each centre to the mean of its members until none has far to go; drop the deserted."""
     while True:
-        sums = points.groupBy(_nearest(centres)).agg(*map(F.sum, geo.AXES)).collect()
-        means = centres.copy()
-        for index, *total in sums:
-            if any(total):
-                means[index] = total
-        means = _on_sphere(means)
+        members = points.groupBy(_nearest(centres)).agg(*map(F.sum, geo.AXES))
+        sums = np.array(sorted(members.collect())).reshape(-1, 1 + len(geo.AXES))
+        if not len(sums):
+            return centres
+        centres, totals = centres[sums[:, 0].astype(int)], sums[:, 1:]
+        means = _on_sphere(np.where(totals.any(axis=1, keepdims=True), totals, centres))
         if np.linalg.norm(means - centres, axis=1).max() <= geo.chord_length(SETTLED_KM):
             return centres
         centres = means

@@ -38,7 +38,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     labels = _solve_in_tasks(edges, total)
     for leaders in reversed(contractions):
         labels = relabel(leaders, "component", materialize(labels), "node")
-    return labels
+    return labels.select("node", "component")
 
 
 def relabel(rows: DataFrame, column: str, labels: DataFrame, spread_by: str) -> DataFrame:

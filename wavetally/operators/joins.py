@@ -1,5 +1,6 @@
 """An equi-join that stays balanced when one key holds a large share of the rows."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -10,6 +11,8 @@ from wavetally.operators.sizing import fits_broadcast
 SAMPLE_FRACTION = 0.001
 HOT_KEY_ROWS = 100_000
 MAX_HOT_KEYS = 1_000
+# Salts are hashed onto partitions, so it takes several for each partition to fill them evenly.
+SALTS_PER_PARTITION = 16
 
 
 def join_many_to_one(
@@ -18,28 +21,35 @@ def join_many_to_one(
     """Join rows to a table that has at most one row per key.
 
     If either side is within the session's broadcast limit, a plain join is safe. Otherwise a sample
-    of ``many`` reveals its hot keys. Their rows are spread over all shuffle partitions by the value
+    of ``many`` reveals its hot keys. Their rows are spread over the shuffle partitions by the value
     of ``spread_by``, and their single partner is copied to each. The sample decides only where rows
     meet, never which rows come out.
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
-    hot_keys = [] if fits_broadcast(one) or fits_broadcast(many) else _hot_key_hashes(many, on)
+    hot_keys = {} if fits_broadcast(one) or fits_broadcast(many) else _salts_by_hash(many, on)
     if not hot_keys:
         return many.join(one, list(on), how)
 
-    partitions = int(many.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salts = F.when(F.xxhash64(*on).isin(hot_keys), partitions).otherwise(1)
+    key_hash = F.xxhash64(*on)
+    entries = ", ".join(f"{hashed}L, {count}" for hashed, count in hot_keys.items())
+    # A map is searched from its start, so only the rows of hot keys are made to look into it.
+    salts = F.when(key_hash.isin(*hot_keys), F.expr(f"map({entries})")[key_hash]).otherwise(1)
     spread = many.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
     copied = one.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return spread.join(copied, [*on, "_salt"], how).drop("_salt")
 
 
-def _hot_key_hashes(rows: DataFrame, key: Sequence[str]) -> list[int]:
-    """Hashes of the most frequent keys.
+def _salts_by_hash(rows: DataFrame, key: Sequence[str]) -> dict[int, int]:
+    """The hashes of the most frequent keys, hottest first, each with the salts its size calls for.
 
     A key beyond ``MAX_HOT_KEYS`` holds under a thousandth of the rows and is joined unsalted.
     """
+    threshold = HOT_KEY_ROWS * SAMPLE_FRACTION
     sampled = rows.select(F.xxhash64(*key).alias("hash")).sample(SAMPLE_FRACTION, seed=0)
-    hot = sampled.groupBy("hash").count().where(F.col("count") >= HOT_KEY_ROWS * SAMPLE_FRACTION)
-    return [row.hash for row in hot.orderBy(F.desc("count")).take(MAX_HOT_KEYS)]
+    hot = sampled.groupBy("hash").count().where(F.col("count") >= threshold)
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return {
+        hashed: SALTS_PER_PARTITION * min(math.ceil(count / threshold), partitions)
+        for hashed, count in hot.orderBy(F.desc("count")).take(MAX_HOT_KEYS)
+    }

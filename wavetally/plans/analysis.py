@@ -5,10 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from wavetally.analytics import breakdowns, estimates, saved_totals
-from wavetally.analytics.catalog import damage_chain
-from wavetally.plans.inputs import catalog_records, new_store, stored_catalog
-from wavetally.schema import EVENT
-from wavetally.sources.tables import read_table
+from wavetally.analytics.catalog import damage_chain, tsunamis_with_events
+from wavetally.plans.inputs import catalog_records, new_store, stored_catalog, stored_table
+from wavetally.schema import EVENT, EVENT_COLUMNS, TSUNAMI_COLUMNS
+
+
+def join_tsunami_event(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Put each tsunami's physical measures beside its event, whether or not it did damage."""
+    joined = tsunamis_with_events(stored_catalog(spark, data_dir))
+    return joined.select("tsunami_id", "event_id", *EVENT_COLUMNS, *TSUNAMI_COLUMNS)
 
 
 def join_damage_chain(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,7 +40,7 @@ def refresh_country_totals(
 
 def rank_countries_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank all countries within each year by their events, with counts and shares."""
-    return breakdowns.yearly_country_ranks(read_table(spark, data_dir, EVENT))
+    return breakdowns.yearly_country_ranks(stored_table(spark, data_dir, EVENT))
 
 
 def top_countries_in_period(

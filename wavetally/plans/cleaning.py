@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wavetally.ingest import cleaning
-from wavetally.plans.inputs import catalog_records, restored_data_lines
+from wavetally.plans.inputs import catalog_lines, catalog_records, restored_data_lines
 from wavetally.sources.catalog_files import archived_data_lines, raw_records, wrong_widths
-from wavetally.sources.tables import CATALOG_LINES, read_table
 
 
 def scan_catalog_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -15,7 +14,7 @@ def scan_catalog_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_record_width(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every CSV record that would fail a load for not having 26 fields."""
-    return wrong_widths(archived_data_lines(read_table(spark, data_dir, CATALOG_LINES)))
+    return wrong_widths(archived_data_lines(catalog_lines(spark, data_dir)))
 
 
 def check_column_types(spark: SparkSession, data_dir: str) -> DataFrame:

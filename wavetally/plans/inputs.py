@@ -11,8 +11,24 @@ from wavetally.storage.scratch import output_folder, scratch_path
 from wavetally.storage.store import Store
 
 
+def stored_tables(spark: SparkSession, data_dir: str, *tables: Table) -> list[DataFrame]:
+    """Model tables from a data folder or, if the folder is a store, from its latest commit."""
+    snapshot = Store(spark, data_dir).snapshot()
+    if snapshot.version:
+        return [snapshot.read(table) for table in tables]
+    return [read_table(spark, data_dir, table) for table in tables]
+
+
+def stored_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
+    return stored_tables(spark, data_dir, table)[0]
+
+
 def stored_catalog(spark: SparkSession, data_dir: str) -> Catalog:
-    return Catalog(*(read_table(spark, data_dir, table) for table in LINKED_TABLES))
+    return Catalog(*stored_tables(spark, data_dir, *LINKED_TABLES))
+
+
+def catalog_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, CATALOG_LINES)
 
 
 def catalog_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,7 +49,7 @@ def new_store(spark: SparkSession, data_dir: str, work_dir: str | None, *tables:
 def restored_folder(spark: SparkSession, data_dir: str) -> str:
     """Lay the archived lines out as CSV files, and return their folder."""
     folder = scratch_path(spark)
-    restore_files(read_table(spark, data_dir, CATALOG_LINES), folder)
+    restore_files(catalog_lines(spark, data_dir), folder)
     return folder
 
 

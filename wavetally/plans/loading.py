@@ -5,14 +5,17 @@ from pyspark.sql import functions as F
 
 from wavetally.analytics.catalog import Catalog, damage_chain
 from wavetally.analytics.reports import row_counts
-from wavetally.ingest import loading, merging, resuming
+from wavetally.ingest import deleting, loading, merging, resuming
 from wavetally.plans.inputs import (
+    catalog_lines,
     catalog_records,
     new_store,
     restored_data_lines,
     with_numeric_file_id,
 )
+from wavetally.quality.repeats import resent_files
 from wavetally.schema import CLEAN_COLUMNS, DAMAGE, EVENT, LINKED_TABLES, MODEL_TABLES
+from wavetally.sources.catalog_files import archived_data_lines
 from wavetally.storage.store import Store
 
 
@@ -104,3 +107,18 @@ def merge_damage_revisions(
     with store.change() as change:
         merging.merge_revisions(change, catalog_records(spark, data_dir))
     return store.read(DAMAGE, bookkeeping=True).select(*DAMAGE.columns, "revised_by")
+
+
+def withdraw_resent_files(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
+    """Load the archived files, then undo the loads of those that merely copy an earlier one.
+
+    The result shows for each file what the tables hold in the end.
+    """
+    store, lines = new_store(spark, data_dir, work_dir), catalog_lines(spark, data_dir)
+    with store.change() as change:
+        loading.load_whole_files(change, loading.check_lines(archived_data_lines(lines)))
+    with store.change() as change:
+        deleting.withdraw_files(change, resent_files(lines).where(F.col("copy_of").isNotNull()))
+    return with_numeric_file_id(resuming.file_summary(store.snapshot()))

@@ -10,9 +10,8 @@ from wavetally.models.source_zones import assign_zones
 from wavetally.models.suspects import rank_suspects
 from wavetally.models.training import Predictions
 from wavetally.models.wave_height import predict_heights
-from wavetally.plans.inputs import stored_catalog, work_path
+from wavetally.plans.inputs import stored_catalog, stored_table, work_path
 from wavetally.schema import EVENT
-from wavetally.sources.tables import read_table
 from wavetally.storage.files import Files
 
 
@@ -34,12 +33,12 @@ def predict_missing_country(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
     """Propose a country for every event from its coordinates."""
-    return _save_quality(predict_countries(read_table(spark, data_dir, EVENT)), work_dir)
+    return _save_quality(predict_countries(stored_table(spark, data_dir, EVENT)), work_dir)
 
 
 def find_source_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn twenty geographic source zones, and assign each event to the nearest."""
-    return assign_zones(read_table(spark, data_dir, EVENT))
+    return assign_zones(stored_table(spark, data_dir, EVENT))
 
 
 def flag_suspect_records(spark: SparkSession, data_dir: str) -> DataFrame:

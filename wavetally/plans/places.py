@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wavetally.analytics.reports import row_count
 from wavetally.ingest import places
-from wavetally.plans.inputs import catalog_records, new_store
+from wavetally.plans.inputs import catalog_records, new_store, stored_table
 from wavetally.schema import EVENT, LOCATION, PLACE
 from wavetally.sources.tables import PLACE_LOOKUPS, read_table
 
@@ -31,10 +31,10 @@ def backfill_locations(
 
 def location_pattern_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the first stored place that matches each request's search patterns."""
-    lookups, locations = (read_table(spark, data_dir, table) for table in (PLACE_LOOKUPS, LOCATION))
-    return places.look_up_places(lookups, locations)
+    lookups = read_table(spark, data_dir, PLACE_LOOKUPS)
+    return places.look_up_places(lookups, stored_table(spark, data_dir, LOCATION))
 
 
 def location_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the stored places."""
-    return row_count(read_table(spark, data_dir, LOCATION))
+    return row_count(stored_table(spark, data_dir, LOCATION))

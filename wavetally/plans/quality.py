@@ -5,10 +5,15 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wavetally.plans.inputs import catalog_records, new_store, stored_catalog
+from wavetally.plans.inputs import (
+    catalog_lines,
+    catalog_records,
+    new_store,
+    stored_catalog,
+    stored_table,
+)
 from wavetally.quality import audits, near_repeats, profiling, repeats
 from wavetally.schema import EVENT, LINKED_TABLES
-from wavetally.sources.tables import CATALOG_LINES, read_table
 
 
 def audit_links(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,7 +23,12 @@ def audit_links(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_event_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the impossible dates, times and coordinates that loads have let through."""
-    return audits.impossible_values(read_table(spark, data_dir, EVENT))
+    return audits.impossible_values(stored_table(spark, data_dir, EVENT))
+
+
+def audit_preambles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the data records that loads lose because they stand in a file's preamble."""
+    return audits.data_in_preambles(catalog_lines(spark, data_dir))
 
 
 def profile_raw_fields(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,7 +38,7 @@ def profile_raw_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def find_resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find files that repeat earlier ones, wholly or in part, before they double the totals."""
-    return repeats.resent_files(read_table(spark, data_dir, CATALOG_LINES))
+    return repeats.resent_files(catalog_lines(spark, data_dir))
 
 
 def remove_repeated_events(
@@ -48,9 +58,9 @@ def remove_repeated_events(
 
 def cluster_event_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the events that report one tsunami from neighbouring spots on the same day."""
-    return near_repeats.cluster_reports(read_table(spark, data_dir, EVENT))
+    return near_repeats.cluster_reports(stored_table(spark, data_dir, EVENT))
 
 
 def merge_place_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map misspelt places to one preferred spelling, so that reports by place add up."""
-    return near_repeats.preferred_spellings(read_table(spark, data_dir, EVENT))
+    return near_repeats.preferred_spellings(stored_table(spark, data_dir, EVENT))

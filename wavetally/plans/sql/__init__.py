@@ -10,6 +10,7 @@ from importlib.resources import files
 # Named queries that several statements use. Each may use the ones before it.
 _SHARED = (
     "field_rules",
+    "split_lines",
     "data_lines",
     "raw_records",
     "field_readings",
@@ -32,8 +33,13 @@ def statement(job: str) -> str:
     return f"WITH {', '.join(definitions)}\n{query}" if definitions else query
 
 
+def fixed_part(job: str) -> str:
+    """For a job whose result is partly open, such as a model's, the SQL for what isn't."""
+    return statement(f"fixed_parts/{job}")
+
+
 def statements() -> dict[str, str]:
-    """The SQL of every job that has some, by the job's name."""
+    """The SQL of every job with a fixed result, by the job's name."""
     names = sorted(entry.name for entry in files(__name__).iterdir() if entry.name.endswith(".sql"))
     return {job: statement(job) for job in (name.removesuffix(".sql") for name in names)}
 

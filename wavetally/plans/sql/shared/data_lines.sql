@@ -1,9 +1,4 @@
-SELECT file_id, line_no, line,
-       row_number() OVER (PARTITION BY file_id ORDER BY line_no) AS record_no,
-       [CASE WHEN starts_with(field, '"') THEN replace(field[2:-2], '""', '"') ELSE field END
-        FOR field IN regexp_extract_all(',' || line, ',("(?:[^"]|"")*"|[^,]*)', 1)] AS fields
-FROM (
-    SELECT * FROM catalog_lines
-    QUALIFY row_number() OVER (PARTITION BY file_id ORDER BY line_no) > 2
-)
-WHERE line <> ''
+SELECT file_id, line_no, line, fields,
+       row_number() OVER (PARTITION BY file_id ORDER BY line_no) AS record_no
+FROM split_lines
+WHERE NOT in_preamble AND line <> ''

@@ -1,6 +1,10 @@
 SELECT 'lines' AS source, file_id, line_no AS record_id, NULL::TIMESTAMP AS reported_at, fields
 FROM data_lines
 UNION ALL
+SELECT 'preambles', file_id, line_no, NULL, fields
+FROM split_lines
+WHERE in_preamble
+UNION ALL
 SELECT 'records', file_id, record_id, reported_at,
        [year, month, day, hour, minute, second, validity_number, cause_code,
         earthquake_magnitude, deposits_num, country, location, latitude, longitude,

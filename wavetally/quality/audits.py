@@ -1,4 +1,4 @@
-"""Audits of stored rows: broken links and impossible values, neither of which a load prevents."""
+"""Audits for what a load lets pass: broken links, impossible values and skipped data."""
 
 from functools import reduce
 
@@ -6,8 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wavetally.analytics.catalog import Catalog
+from wavetally.ingest.loading import check_lines
 from wavetally.operators.joins import join_many_to_one
 from wavetally.schema import DAMAGE, EVENT, TSUNAMI, Table
+from wavetally.sources.catalog_files import preamble_lines
 
 # The smallest and largest possible value of each column; the day's depends on its month.
 POSSIBLE_VALUES = {
@@ -47,6 +49,13 @@ def impossible_values(events: DataFrame) -> DataFrame:
     return listed.where(F.col("value").isNotNull())
 
 
+def data_in_preambles(lines: DataFrame) -> DataFrame:
+    """The sound, dated records that a load skips unseen, as when a file has a single header."""
+    lost = check_lines(preamble_lines(lines)).where("faults is null and year <> 0")
+    line_no = F.col("position").alias("line_no")
+    return lost.select("file_id", line_no, "year", "country", "location", "total_deaths")
+
+
 def _parent_problems(table: Table, parents: DataFrame, children: DataFrame, link: str) -> DataFrame:
     counts = children.groupBy(F.col(link).alias("id")).agg(F.count("*").alias("children"))
     counted = parents.select("id").join(counts, "id", "left").fillna(0, ["children"])

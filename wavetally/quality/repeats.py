@@ -4,8 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wavetally.functions.text import digest
+from wavetally.ingest.deleting import delete_events
 from wavetally.operators.joins import join_many_to_one
-from wavetally.schema import DAMAGE, EVENT, EVENT_KEY, LINKED_TABLES, TSUNAMI
+from wavetally.schema import EVENT, EVENT_KEY
 from wavetally.sources.catalog_files import archived_data_lines
 from wavetally.storage.scratch import materialize
 from wavetally.storage.store import Change
@@ -46,25 +47,12 @@ def resent_files(lines: DataFrame) -> DataFrame:
 
 
 def delete_repeated_events(change: Change) -> None:
-    """Keep the first of each group of equal events; delete the others with all that hangs on them."""
+    """Keep the first of each group of equal events; delete the others and their children."""
     events = change.base.read(EVENT)
     firsts = events.groupBy(*EVENT_KEY).agg(F.min("id").alias("id"))
     delete_events(change, events.select("id").join(firsts.select("id"), "id", "left_anti"))
 
 
-def delete_events(change: Change, event_ids: DataFrame) -> None:
-    """Delete the events whose ``id`` is listed, their tsunamis, and the damage rows of those."""
-    events, tsunamis, damages = (change.base.read(t, bookkeeping=True) for t in LINKED_TABLES)
-    gone_events = materialize(event_ids.toDF("event_id"))
-    gone_tsunamis = join_many_to_one(tsunamis, gone_events, ["event_id"], "id", "left_semi")
-    gone_tsunamis = materialize(gone_tsunamis.select(F.col("id").alias("tsunami_id")))
-
-    change.replace(EVENT, events.join(gone_events.toDF("id"), "id", "left_anti"))
-    change.replace(TSUNAMI, tsunamis.join(gone_tsunamis.toDF("id"), "id", "left_anti"))
-    kept_damages = join_many_to_one(damages, gone_tsunamis, ["tsunami_id"], "id", "left_anti")
-    change.replace(DAMAGE, kept_damages)
-
-
 def _content_fingerprint() -> Column:
     """Sums over a file's digests, in four 56-bit slices: blind to order, but not to repetition."""
     slices = (

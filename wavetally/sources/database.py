@@ -5,7 +5,7 @@ Rows travel as bound parameters on several connections at once; data is never pa
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from contextlib import closing, contextmanager, suppress
 from dataclasses import dataclass, field
 
@@ -14,7 +14,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 from wavetally.schema import LABELS, MAX_LABEL_LENGTH, Table, ddl
-from wavetally.session import is_local
+from wavetally.session import is_local, run_together
 from wavetally.storage.scratch import output_folder
 
 SETTINGS_PREFIX = "spark.wavetally.jdbc."
@@ -41,11 +41,11 @@ class Database:
     connections: int = 8
 
     @classmethod
-    def from_session(cls, spark: SparkSession) -> Database:
+    def from_session(cls, spark: SparkSession, or_embedded: bool = False) -> Database:
         """The database named by ``spark.wavetally.jdbc.url``, ``.user``, ``.password`` and so on.
 
-        A local session that names none gets a new embedded Derby database. That runs inside this
-        process, where a cluster's executors couldn't reach it.
+        With ``or_embedded``, a local session that names none gets a new embedded Derby database.
+        That lives inside this process, where a cluster's executors couldn't reach it.
         """
         options = {
             key.removeprefix(SETTINGS_PREFIX): spark.conf.get(key)
@@ -55,12 +55,16 @@ class Database:
         if "url" in options:
             url, connections = options.pop("url"), int(options.pop("connections", cls.connections))
             return cls(spark, url, options, connections)
-        if not is_local(spark):
-            raise ValueError(f"Set {SETTINGS_PREFIX}url to a database that all executors can reach.")
+        if not (or_embedded and is_local(spark)):
+            raise ValueError(f"Set {SETTINGS_PREFIX}url to a database that all executors reach.")
         folder = output_folder(spark, "database").removeprefix("file:")
         spark._jvm.System.setProperty("derby.stream.error.file", f"{folder}.log")
         return cls(spark, f"jdbc:derby:{folder};create=true")
 
+    def replace_all(self, contents: Iterable[tuple[Table, DataFrame]]) -> None:
+        """Replace several tables side by side."""
+        run_together(self.spark, lambda content: self.replace(*content), contents)
+
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Drop and recreate a table, fill it with ``rows``, and index it by id.
 

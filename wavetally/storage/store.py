@@ -88,6 +88,16 @@ class Store:
         )
         self.publish(version, manifest)
 
+    def compact(self) -> None:
+        """Rewrite each table that lies in several folders as one, in sorted order.
+
+        Every append adds a folder, so a table that a stream feeds needs this now and then.
+        """
+        with self.change() as change:
+            for table in change.base.tables():
+                if len(change.base.manifest.folders.get(table.name, [])) > 1:
+                    change.replace(table, change.base.read(table).orderBy(*table.columns))
+
     def publish(self, version: int, manifest: Manifest) -> None:
         """Add a commit, unless another writer has taken its version."""
         try:
@@ -115,6 +125,10 @@ class Snapshot:
         columns = {name: kind for name, kind in stored.items() if name not in hidden}
         return self._scan(columns, self.manifest.folders.get(table.name, []))
 
+    def tables(self) -> list[Table]:
+        """Every table of the store, with its bookkeeping columns among the ordinary ones."""
+        return [Table(name, columns) for name, columns in self.manifest.columns.items()]
+
     def last_id(self, table: Table) -> int:
         """The largest id that the table has held, or 0.
 
@@ -161,13 +175,18 @@ class Change:
         self._unwritten: dict[str, tuple[Table, DataFrame]] = {}
 
     def append(self, table: Table, rows: DataFrame) -> None:
-        """Add rows to a table. Columns that the table doesn't have are ignored."""
+        """Add rows to a table. Its bookkeeping columns are optional; foreign ones are ignored."""
         self._stage(table, rows, self.base.manifest.folders.get(table.name, []))
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of a table."""
         self._stage(table, rows, [])
 
+    def clear(self, table: Table) -> None:
+        """Remove all rows of a table, if it has any."""
+        if self.base.manifest.folders.get(table.name):
+            self.replace(table, self.base.read(table).limit(0))
+
     def record_batch(self, stream: str, batch_id: int) -> None:
         """Note that this change holds a stream's micro-batch."""
         self._manifest.batches[stream] = batch_id
@@ -191,5 +210,9 @@ class Change:
             raise ValueError(f"{name} is already part of this change")
         folders[name] = [*kept, f"{self._store.root}/tables/{name}/{uuid.uuid4().hex}"]
         columns = self._manifest.columns[name] = table.stored_columns
-        typed = (f"cast(`{column}` as {kind}) as `{column}`" for column, kind in columns.items())
+        absent = table.bookkeeping.keys() - rows.columns
+        typed = (
+            f"cast({'null' if column in absent else f'`{column}`'} as {kind}) as `{column}`"
+            for column, kind in columns.items()
+        )
         self._unwritten[name] = (table, rows.selectExpr(*typed))
