@@ -18,9 +18,12 @@ from wavetally.schema import (
 )
 
 COUNTRIES = ["avel", "borun", "çétia", "ёлм", "a, b", 'o"d', "z", "ｚ", "🌊", "", None]
-LOCATIONS = ["bay", "day", "bays", "ba", "b🌊y", "cape\nend", "50%", "a_b", "[x]", "x" * 250, "", None]
-NOTES = ["", " ", " Few ", "null", 'say "no"', '"', "a,b", "c:\\", "one\ntwo", "x\r\ny", "it's", None]
-SOUND_NUMBERS = ["", "", None, "0", "-0", "7", " 7 ", "+7", "26.9", "-12.9", "1e3", ".5", "7.", "NULL"]
+LOCATIONS = ["bay", "day", "bays", "ba", "b🌊y", "cape\nend", "50%", "a_b", "[x]"]
+LOCATIONS += ["x" * 250, "", None]
+NOTES = ["", " ", " Few ", "null", 'say "no"', '"', "a,b", "c:\\"]
+NOTES += ["one\ntwo", "x\r\ny", "it's", None]
+SOUND_NUMBERS = ["", "", None, "0", "-0", "7", " 7 ", "+7"]
+SOUND_NUMBERS += ["26.9", "-12.9", "1e3", ".5", "7.", "NULL"]
 ODD_NUMBERS = [" ", "abc", "1d", "1_000", "1__0", "nan", "-Inf", "1e999", "3000000000", "٣", "1,5"]
 
 

@@ -46,6 +46,16 @@ def empty_dir(tmp_path_factory):
     return write_data_folder(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture
+def shared_folder(spark, tmp_path):
+    """A folder that the session names in ``spark.checkpoint.dir``, as on a cluster."""
+    with (
+        session_settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}),
+        session_settings(spark, {"spark.checkpoint.dir": tmp_path.as_uri()}),
+    ):
+        yield tmp_path
+
+
 @pytest.fixture
 def store(spark, tmp_path):
     store = Store(spark, str(tmp_path / "store"))

@@ -86,7 +86,8 @@ def assert_matches_sql(actual, data_dir, sql):
 
 def assert_same_rows(actual, expected):
     actual, expected = (Counter(map(tuple, rows)) for rows in (actual, expected))
-    extra, missing = in_order((actual - expected).elements()), in_order((expected - actual).elements())
+    extra = in_order((actual - expected).elements())
+    missing = in_order((expected - actual).elements())
     assert len(extra) == len(missing), f"unexpected {extra[:3]}, missing {missing[:3]}"
     for got, wanted in zip(extra, missing, strict=True):
         assert all(map(_close, got, wanted)), f"got {got}, wanted {wanted}"

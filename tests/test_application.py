@@ -18,7 +18,7 @@ from wavetally.storage.store import Store
 CATALOG = """\
 year,month,day,the header is never read
 second preamble record
-2001,3,11,5,46,24.9,4,1,9.1,3, JAPAN ,"NORTH, EAST",38,142,30,60,5.3,4,100,20, Few ,50,200,4,1000,3000
+2001,3,11,5,46,24.9,4,1,9,3, JAPAN ,"NORTH, EAST",38,142,30,60,5,4,100,20, Few ,50,200,4,1000,3000
 2001,7,10,0,57,10,4,1,7,0,Japan,"north, east",38,143.3,10,2,,,20,,,,,,200,
 2001,2,27,6,34,11.5,4,1,8.8,1,CHILE,"BAY ""A"" 1",-36.1,-72.9,12,30,,,60,,,,30,3,500,400
 2001,6,23,,,,4,1,8.4,0,PERU,SOUTH,-16.3,-73.6,7,9,,,26.9,,,,0,,40,90
@@ -98,7 +98,8 @@ def test_faulty_file_is_rejected_whole_and_all_its_faults_are_reported(store, tm
 
     cli.main(["export", store.root, "Quarantine", "--output", str(output)])
     parts = (csv.DictReader(path.read_text().splitlines()) for path in output.glob("export-*.csv"))
-    assert sorted((row["position"], row["faults"], row["line"]) for rows in parts for row in rows) == [
+    faulty = ((row["position"], row["faults"], row["line"]) for rows in parts for row in rows)
+    assert sorted(faulty) == [
         ("4", "wrong_width", "too,short"),
         ("5", "total_deaths:not_a_number", csv_line(total_deaths="many")),
     ]
@@ -152,6 +153,7 @@ def test_jobs_can_be_listed_and_run_by_name(spark, data_dir, tmp_path, capsys):
     cli.main(["jobs"])
     assert "location_count: Count the stored places.\n" in capsys.readouterr().out
     work_dir, output = tmp_path / "work", str(tmp_path / "result")
-    cli.main(["run", "top_years_by_events", data_dir, f"--work-dir={work_dir}", f"--output={output}"])
+    options = [f"--work-dir={work_dir}", f"--output={output}"]
+    cli.main(["run", "top_years_by_events", data_dir, *options])
     rows = (f"{year},{count}" for year, count in spark.read.parquet(output).collect())
     assert reports_in(work_dir / "reports") == {7: " ".join(["year,total_tsunamis", *rows])}

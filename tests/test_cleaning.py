@@ -73,7 +73,8 @@ def test_labels_are_stripped_and_lowered_as_python_does(spark):
     texts += ["ÅSØ", "КУЛГОЛ", "İ", "ΟΔΟΣ", "ẞ", "\u200bx", "\ufeffx", WHITE_SPACE]
     expected = [text.strip().lower() for text in texts]
     assert read_all(spark, "country", texts) == expected
-    places = place_fields(raw_records(spark, *({"location": text} for text in texts)), ["record_id"])
+    records = raw_records(spark, *({"location": text} for text in texts))
+    places = place_fields(records, ["record_id"])
     assert [row[2] for row in tuples(places)] == expected
 
 

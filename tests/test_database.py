@@ -8,7 +8,7 @@ from wavetally.session import session_settings
 from wavetally.sources.database import SETTINGS_PREFIX, Database
 
 
-def test_replacing_a_table_keeps_every_value_and_adds_no_rows(spark):
+def test_replacing_a_table_keeps_every_value_and_adds_no_rows(spark, shared_folder):
     # The statement in this text is made up, to show that data is never run.
     notes = [None, "", " ", "'); DROP TABLE Damage; --", "x\r\ny", "ё🌊" * 40_000]
     damages = [{"id": 2**40 * n, "total_damage_desc": note} for n, note in enumerate(notes, -2)]

@@ -19,9 +19,13 @@ def long_tail_dir(tmp_path_factory):
         {"record_id": n, "country": "Avel", "location": names[n * 7_919 % len(names)]}
         for n in range(len(names))
     )
-    waves = ({"id": n, "event_id": 1, "max_water_height": n * 7_919 % 90_001} for n in range(90_000))
+    heights = (n * 7_919 % 90_001 for n in range(90_000))
+    waves = ({"id": n, "event_id": 1, "max_water_height": h} for n, h in enumerate(heights))
     return write_data_folder(
-        tmp_path_factory.mktemp("long_tail"), catalog_records=records, Event=[{"id": 1}], Tsunami=waves
+        tmp_path_factory.mktemp("long_tail"),
+        catalog_records=records,
+        Event=[{"id": 1}],
+        Tsunami=waves,
     )
 
 
@@ -66,7 +70,8 @@ def test_height_quantiles(spark, folder):
         GROUP BY country
     """
     exact = dict(query(folder, lists).fetchall())
-    for country, count, *estimates in analysis.approx_wave_height_quantiles(spark, folder).collect():
+    quantiles = analysis.approx_wave_height_quantiles(spark, folder)
+    for country, count, *estimates in quantiles.collect():
         heights, slack = exact.pop(country), 1 + count / 1000
         assert count == len(heights)
         assert estimates == sorted(estimates)

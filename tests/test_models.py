@@ -38,7 +38,8 @@ def odd_dir(request):
 def predictions(spark, name, folder, work_dir):
     """A model's rows and saved quality, once all but its last column are known to be right."""
     rows = getattr(models, name)(spark, folder, str(work_dir))
-    assert_same_rows(tuples(rows, *rows.columns[:-1]), query(folder, sql.fixed_part(name)).fetchall())
+    expected = query(folder, sql.fixed_part(name)).fetchall()
+    assert_same_rows(tuples(rows, *rows.columns[:-1]), expected)
     return rows.toPandas(), json.loads((work_dir / "model" / "quality.json").read_text())
 
 
@@ -134,7 +135,7 @@ def test_country_is_found_across_the_date_line_and_needs_train_rows(spark):
     events = frame(
         spark,
         EVENT,
-        ({"id": key, "country": name, "latitude": 9.0, "longitude": at} for key, name, at in places),
+        ({"id": n, "country": name, "latitude": 9.0, "longitude": at} for n, name, at in places),
     )
     assert tuples(predict_countries(events).rows)[-1] == (4, "unlabelled", "", "east")
     assert tuples(predict_countries(events.where("id = 4")).rows) == [(4, "unlabelled", "", None)]

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.support import in_order, tuples
 from wavetally.operators import components, proximity
-from wavetally.operators.joins import join_many_to_one
+from wavetally.operators.joins import join_many_to_one, relevant_to
 from wavetally.operators.numbering import number_rows, number_within, running_total
 from wavetally.operators.thinning import thin_out_copies
 from wavetally.session import session_settings
@@ -55,7 +55,7 @@ def test_running_total_crosses_ranges(spark, positions):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salted_join_equals_a_plain_one(spark, how):
-    many = spark.range(300).selectExpr("id", "element_at(array(7, null, 99, id), int(id % 4) + 1) k")
+    many = spark.range(300).selectExpr("id", "array(7, null, 99, id)[int(id % 4)] as k")
     one = spark.range(50).selectExpr("id as k", "-id as value")
     expected = many.join(one, "k", how)
     assert tuples(join_many_to_one(many, one, ["k"], "id", how)) == tuples(expected)
@@ -69,6 +69,13 @@ def test_hot_key_is_joined_in_many_tasks(spark):
     assert max(tasks.values()) < 500
 
 
+def test_only_a_small_batch_narrows_a_large_table(spark):
+    table = spark.range(1000)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1k"}):
+        assert tuples(relevant_to(table, spark.range(998, 1003), ["id"])) == [(998,), (999,)]
+        assert relevant_to(table, spark.range(500), ["id"]) is table
+
+
 def test_thinning_keeps_every_key_and_a_hot_one_once_per_task(spark):
     rows = spark.range(0, 3000, 1, 4).selectExpr("if(id % 3 = 0, -1, id % 700) as k")
     with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "50"}):
@@ -100,7 +107,8 @@ def test_chain_clusters_equal_those_of_all_pairs(spark, monkeypatch, direct_comp
     rng = random.Random(6)
     spots = [[rng.uniform(-5, 5), rng.uniform(-5, 5), 0] for _ in range(22)]
     crowds = [[axis + rng.uniform(-0.2, 0.2) for axis in rng.choice(spots)] for _ in range(600)]
-    places = crowds + [[rng.uniform(-9, 9) for _ in range(3)] for _ in range(100)] + crowds[:1] * 300
+    scattered = [[rng.uniform(-9, 9) for _ in range(3)] for _ in range(100)]
+    places = crowds + scattered + crowds[:1] * 300
     points = [(key, rng.choice("aab"), *place) for key, place in enumerate(places)]
 
     close = (

@@ -61,7 +61,8 @@ def test_random_patterns_on_skewed_places(spark, as_if_large, monkeypatch):
     # Made-up names, rich in the characters that patterns and regular expressions treat specially.
     rng = random.Random(7)
     letters = "aaabbbcé🌊-^[]%_\\.&\n"
-    tokens = [*letters, *"%%%%__", "[a-b]", "[^a]", "[-a]", "[b-]", "[[%_]", "[]", "[c-a]", "[&&\\]"]
+    classes = ["[a-b]", "[^a]", "[-a]", "[b-]", "[[%_]", "[]", "[c-a]", "[&&\\]"]
+    tokens = [*letters, *"%%%%__", *classes]
 
     def text(pieces):
         return "".join(rng.choices(pieces, k=rng.randint(0, 4))) if rng.random() > 0.03 else None

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from wavetally.analytics.reports import report
+from wavetally.ingest.cleaning import clean_records
 from wavetally.ingest.loading import check_lines, check_records
 from wavetally.plans.inputs import catalog_lines, catalog_records, stored_catalog
 from wavetally.plans.registry import jobs
@@ -60,6 +61,12 @@ def test_cleaning_generates_methods_that_the_jvm_compiles(spark, data_dir, expla
     assert all(0 < int(size) < JIT_METHOD_BYTES for size in sizes)
 
 
+def test_filters_on_cleaned_records_do_not_repeat_the_cleaning(spark, data_dir, explain):
+    cleaned = clean_records(catalog_records(spark, data_dir))
+    steps = re.split(r"(?m)^\(\d+\) ", explain(cleaned.where("faults is null and year > 0")))
+    assert sum("RLIKE" in step for step in steps) == 1
+
+
 def test_death_report_reads_six_columns_and_sorts_no_totals(spark, data_dir, explain, as_if_large):
     plan = explain(report(5).build(stored_catalog(spark, data_dir)))
     assert columns_read(plan) == [

@@ -75,7 +75,8 @@ def test_stopped_load_resumes_to_the_same_store(spark, store, monkeypatch, table
 
     resuming.resume_load(Store(spark, store.root), records)
     finished = store.snapshot()
-    assert tuples(finished.read(EVENT), "id", "year") == list(enumerate([3, 7, 2, 6, 0, 4], start=1))
+    years = [3, 7, 2, 6, 0, 4]
+    assert tuples(finished.read(EVENT), "id", "year") == list(enumerate(years, start=1))
     assert broken_links(Catalog.of(finished)).isEmpty()
     assert tuples(finished.read(loading.QUARANTINE), "file_id", "line") == [
         ("3", "," * 17 + "high" + "," * 8)

@@ -1,11 +1,8 @@
-from pathlib import Path
-
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import frame, tuples
 from wavetally.schema import EVENT, LOCATION, MODEL_TABLES
-from wavetally.session import session_settings
 from wavetally.storage import scratch
 from wavetally.storage.store import ConcurrentChangeError, Store
 
@@ -73,14 +70,12 @@ def test_resetting_again_leaves_the_same_empty_tables(store):
     assert tuples(store.snapshot().describe(MODEL_TABLES)) == fresh
 
 
-def test_scratch_scope_uses_the_shared_folder_and_frees_only_its_own_files(spark, tmp_path):
-    (tmp_path / "theirs").write_text("stays")
-    with session_settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
-        with session_settings(spark, {"spark.checkpoint.dir": str(tmp_path)}):
-            with scratch.scratch_scope(spark):
-                [file] = scratch.materialize(spark.range(0, 3, 1, 1)).inputFiles()
-    assert Path(file.removeprefix("file://")).is_relative_to(tmp_path)
-    assert [path.name for path in tmp_path.iterdir()] == ["theirs"]
+def test_scratch_scope_uses_the_shared_folder_and_frees_only_its_own_files(spark, shared_folder):
+    (shared_folder / "theirs").write_text("stays")
+    with scratch.scratch_scope(spark):
+        [file] = scratch.materialize(spark.range(0, 3, 1, 1)).inputFiles()
+    assert file.startswith(shared_folder.as_uri())
+    assert [path.name for path in shared_folder.iterdir()] == ["theirs"]
 
 
 def test_cluster_without_a_shared_folder_is_refused(spark, monkeypatch):

@@ -44,7 +44,7 @@ def yearly_country_ranks(events: DataFrame) -> DataFrame:
 def hardest_hit_in_period(
     catalog: Catalog, first_year: int, last_year: int, top: int = TOP
 ) -> DataFrame:
-    """For every impact count at once, the countries with the largest total over a range of years."""
+    """For every impact count at once, the countries with the largest total in a range of years."""
     figures = event_figures(catalog).where(F.col("year").between(first_year, last_year))
     countries = roll_up(figures.where("damages > 0"), "country")
     totals = countries.unpivot("country", list(IMPACT_COUNTS), "measure", "total")
@@ -98,7 +98,8 @@ def degree_grid(catalog: Catalog) -> DataFrame:
     """Events, wave heights and deaths for every one-degree cell that has events."""
     placed = event_figures(catalog).where(has_position()).withColumns(degree_cell())
     cells = roll_up(placed, "cell_lat", "cell_lon")
-    return cells.select("cell_lat", "cell_lon", "events", avg_height(), "max_height", "total_deaths")
+    figures = ["events", avg_height(), "max_height", "total_deaths"]
+    return cells.select("cell_lat", "cell_lon", *figures)
 
 
 def height_exceedance(

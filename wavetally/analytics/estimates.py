@@ -65,7 +65,7 @@ def frequent_places(records: DataFrame, share: float = 0.005, error: float = 0.0
 
 
 def height_quantiles(catalog: Catalog) -> DataFrame:
-    """Each country's median and extreme wave heights, which outliers can't pull as they do a mean."""
+    """Each country's median and extreme wave heights, which outliers can't pull like a mean."""
     waves = tsunamis_with_events(catalog).where(F.col("max_water_height").isNotNull())
     estimates = F.percentile_approx("max_water_height", list(QUANTILES.values()), QUANTILE_ACCURACY)
     return waves.groupBy("country").agg(

@@ -51,4 +51,5 @@ def fold_in_files(change: Change, records: DataFrame) -> None:
 
 def current_totals(snapshot: Snapshot) -> DataFrame:
     """Each country's report figures; ``new_events`` are those folded in since the save."""
-    return snapshot.read(SAVED_TOTALS).select("country", "events", "new_events", *country_measures())
+    totals = snapshot.read(SAVED_TOTALS)
+    return totals.select("country", "events", "new_events", *country_measures())

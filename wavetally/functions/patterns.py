@@ -20,7 +20,35 @@ def literal_runs(pattern: Column) -> Column:
     return F.split(pattern, _WILDCARD)
 
 
-def to_regex(pattern: Column) -> Column:
+def prepare(pattern: Column) -> Column:
+    """What ``matches`` needs to know of a pattern, worked out once for all the texts it meets."""
+    runs = literal_runs(pattern)
+    is_open = pattern.contains("%")
+    is_simple = (F.size(runs) - is_open.cast("int") == 1) & ~pattern.contains("[")
+    return F.struct(
+        F.element_at(runs, 1).alias("start"),
+        F.element_at(runs, -1).alias("end"),
+        is_open.alias("is_open"),
+        F.when(~is_simple, _to_regex(pattern)).alias("regex"),
+    )
+
+
+def matches(text: Column, prepared: Column) -> Column:
+    """Whether a whole text matches a prepared pattern.
+
+    Spark compiles a regular expression anew for every row, so that is the last resort. The two
+    literal ends rule out most texts, and settle a pattern whose only wildcard is one ``%``.
+    """
+    start, end, regex = prepared["start"], prepared["end"], prepared["regex"]
+    return (
+        F.when(~(text.startswith(start) & text.endswith(end)), False)
+        .when(regex.isNotNull(), F.regexp_like(text, regex))
+        .when(prepared["is_open"], F.length(text) >= F.length(start) + F.length(end))
+        .otherwise(text == start)
+    )
+
+
+def _to_regex(pattern: Column) -> Column:
     """The regular expression that accepts what a pattern matches.
 
     What follows a ``%`` is fixed at its first occurrence, which loses no match and keeps a pattern

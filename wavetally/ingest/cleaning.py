@@ -41,11 +41,11 @@ def clean_records(records: DataFrame, keep_hour: bool = False) -> DataFrame:
     wanted = (*_READ_FIELDS, "hour") if keep_hour else _READ_FIELDS
     fields = tuple(name for name in RAW_FIELDS if name in present and name in wanted)
 
-    read = records.select("*", _numbers(fields).alias("_numbers"), _faults(fields).alias("_faults"))
-    values = (_value(name, fields) for name in CLEAN_COLUMNS if name in present)
-    cleaned = F.struct(*values, null_if_empty(F.col("_faults")).alias("faults"))
+    reading = F.struct(_numbers(fields).alias("_numbers"), _faults(fields).alias("_faults"))
     # Catalyst pushes no filter through a generator, so later steps can't have a record read twice.
-    return read.select(*others, F.inline(F.array(cleaned)))
+    read = records.withColumn("_reading", reading).select(*present, F.inline(F.array("_reading")))
+    values = (_value(name, fields) for name in CLEAN_COLUMNS if name in present)
+    return read.select(*others, *values, null_if_empty(F.col("_faults")).alias("faults"))
 
 
 def sound_records(records: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from wavetally.functions.text import null_if_empty
 from wavetally.ingest.cleaning import clean_records, sound_records
 from wavetally.ingest.loading import append_linked
-from wavetally.operators.joins import join_many_to_one
+from wavetally.operators.joins import join_many_to_one, relevant_to
 from wavetally.operators.numbering import number_rows
 from wavetally.operators.ranking import top_per_group
 from wavetally.operators.sizing import spread_if_small
@@ -25,7 +25,8 @@ def load_unseen_events(change: Change, records: DataFrame) -> DataFrame:
     is_sound, is_new = F.col("faults").isNull(), F.col("stored_id").isNull()
     sound = cleaned.where(is_sound)
 
-    events = materialize(_reported_events(sound, change.base.read(EVENT)))
+    stored = relevant_to(change.base.read(EVENT), sound, EVENT_KEY)
+    events = materialize(_reported_events(sound, stored))
     unseen = number_rows(events.where(is_new).select("position"), ["position"], "number")
     unseen = materialize(unseen)
     append_linked(change, sound.join(unseen, F.col("record_id") == F.col("position")))
@@ -58,7 +59,8 @@ def merge_revisions(change: Change, records: DataFrame) -> None:
     updated = join_many_to_one(damages, revisions, ["tsunami_id"], "id", "left")
     updated = updated.withColumns({name: revised(name) for name in [*DAMAGE_COLUMNS, "revised_by"]})
 
-    lacking = revisions.join(damages.select("tsunami_id").distinct(), "tsunami_id", "left_anti")
+    with_damage = relevant_to(damages.select("tsunami_id"), revisions, ["tsunami_id"]).distinct()
+    lacking = revisions.join(with_damage, "tsunami_id", "left_anti")
     inserted = number_rows(materialize(lacking), ["tsunami_id"], "number").select(
         (F.col("number") + change.base.last_id(DAMAGE)).alias("id"), "tsunami_id", "revision.*"
     )

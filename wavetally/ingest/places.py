@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wavetally.ingest.cleaning import place_fields
-from wavetally.operators.joins import join_many_to_one
+from wavetally.operators.joins import join_many_to_one, relevant_to
 from wavetally.operators.numbering import number_rows
 from wavetally.operators.pattern_search import first_matches
 from wavetally.schema import EVENT, LOCATION, MAX_LABEL_LENGTH, PLACE, Table
@@ -26,7 +26,8 @@ def register_places(change: Change, sightings: DataFrame, order_by: str) -> Data
         .agg(F.min(order_by).alias("first_seen"), F.count("*").alias("sightings"))
         .where(F.greatest(*map(F.length, PLACE)) <= MAX_LABEL_LENGTH)
     )
-    known = change.base.read(LOCATION).groupBy(*PLACE).agg(F.min("id").alias("known_id"))
+    locations = relevant_to(change.base.read(LOCATION), sightings, PLACE)
+    known = locations.groupBy(*PLACE).agg(F.min("id").alias("known_id"))
     places = materialize(seen.join(known, PLACE, "left"))
 
     is_new = F.col("known_id").isNull()

@@ -28,7 +28,7 @@ def resume_load(store: Store, records: DataFrame, instalments: int = 1) -> None:
 
 
 def pending_instalments(snapshot: Snapshot, records: DataFrame, count: int) -> list[DataFrame]:
-    """Cut the files without an outcome into at most ``count`` runs of about equally many records."""
+    """Cut the files without an outcome into at most ``count`` runs of about equal size."""
     file_id = F.col("file_id")
     finished = snapshot.read(FILE_LOG).select(file_id.try_cast("bigint").alias("file_id"))
     pending = join_many_to_one(records, finished, ["file_id"], "record_id", "left_anti")
@@ -44,7 +44,7 @@ def pending_instalments(snapshot: Snapshot, records: DataFrame, count: int) -> l
 
 
 def file_summary(snapshot: Snapshot) -> DataFrame:
-    """Each logged file's outcome, beside the rows and Event ids that the tables really hold for it."""
+    """Each logged file's outcome, beside the rows and Event ids that the tables hold for it."""
     id_range = (F.min("id").alias("first_id"), F.max("id").alias("last_id"))
     figures = (
         (EVENT, (F.count("*").alias("events"), *id_range)),

@@ -49,12 +49,14 @@ def predict_countries(events: DataFrame) -> training.Predictions:
     )
     rows = join_many_to_one(examples, choices, _CELL, "id", "left").drop(*_CELL)
     accuracy = F.avg(F.col("country").eqNullSafe(F.col("predicted_country")).cast("double"))
-    return training.reported("country", rows, training.held_out_quality(rows, {"accuracy": accuracy}))
+    quality = training.held_out_quality(rows, {"accuracy": accuracy})
+    return training.reported("country", rows, quality)
 
 
 def _winners(tallies: DataFrame) -> DataFrame:
     """For each cell of each grid with events around it, the ``winner`` and a rank of ``doubt``."""
-    counts = _on_every_grid(tallies).groupBy(*_COARSE_CELL, "country").agg(F.sum("count").alias("n"))
+    by_country = _on_every_grid(tallies).groupBy(*_COARSE_CELL, "country")
+    counts = by_country.agg(F.sum("count").alias("n"))
     steps = F.explode(F.lit([-1, 0, 1]))
     columns_around = F.expr(f"shiftleft(1, {GRID_BITS} - coarsening)")
     spread = counts.withColumn("north", steps).withColumn("east", steps).select(

@@ -67,7 +67,8 @@ def fit_linear(examples: DataFrame, learner: Estimator) -> DataFrame:
 def held_out_quality(rows: DataFrame, metrics: Mapping[str, Column]) -> dict[str, float | None]:
     """Aggregate ``metrics`` over the test rows, along with their number."""
     aggregates = (metric.alias(name) for name, metric in metrics.items())
-    return with_role(rows, "test").agg(F.count("*").alias("test_rows"), *aggregates).first().asDict()
+    quality = with_role(rows, "test").agg(F.count("*").alias("test_rows"), *aggregates)
+    return quality.first().asDict()
 
 
 def reported(model: str, rows: DataFrame, quality: dict[str, float | None]) -> Predictions:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wavetally.operators.joins import join_many_to_one
+from wavetally.session import core_count
 from wavetally.storage.scratch import materialize
 
 # A group with at most this many edges, 16 bytes each, is solved within one task.
@@ -53,7 +54,8 @@ def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
     ends = edges.select(F.explode(F.array("a", "b")).alias("node"), "a", "b")
     hash_a, hash_b = (F.xxhash64(F.lit(seed), end) for end in "ab")
     better_end = F.when(hash_a <= hash_b, F.col("a")).otherwise(F.col("b"))
-    return ends.groupBy("node").agg(F.min_by(better_end, F.least(hash_a, hash_b)).alias("component"))
+    leader = F.min_by(better_end, F.least(hash_a, hash_b))
+    return ends.groupBy("node").agg(leader.alias("component"))
 
 
 def _solve_in_tasks(edges: DataFrame, edge_count: int) -> DataFrame:
@@ -72,7 +74,6 @@ def _solve_in_tasks(edges: DataFrame, edge_count: int) -> DataFrame:
                 parent = grandparent
         return pa.table({"node": nodes, "component": nodes[parent]})
 
-    cores = edges.sparkSession.sparkContext.defaultParallelism
-    bundles = max(cores, math.ceil(edge_count / TASK_EDGES))
+    bundles = max(core_count(edges.sparkSession), math.ceil(edge_count / TASK_EDGES))
     bundled = edges.select(F.pmod(F.xxhash64("group"), F.lit(bundles)).alias("bundle"), "a", "b")
     return bundled.groupBy("bundle").applyInArrow(solve, "node bigint, component bigint")

@@ -1,4 +1,4 @@
-"""An equi-join that stays balanced when one key holds a large share of the rows."""
+"""Equi-joins for lopsided input: one key with most of the rows, or one side with nearly all."""
 
 import math
 from collections.abc import Sequence
@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wavetally.operators.sizing import fits_broadcast
+from wavetally.session import shuffle_partitions
 
 SAMPLE_FRACTION = 0.001
 HOT_KEY_ROWS = 100_000
@@ -40,6 +41,18 @@ def join_many_to_one(
     return spread.join(copied, [*on, "_salt"], how).drop("_salt")
 
 
+def relevant_to(table: DataFrame, batch: DataFrame, on: Sequence[str]) -> DataFrame:
+    """A part of ``table`` that holds every row whose key is in ``batch``.
+
+    For a batch within the broadcast limit, that is just those rows, so merging it into a large
+    table scans the table without shuffling it. Otherwise it is the whole table.
+    """
+    keys = batch.select(*on)
+    if fits_broadcast(table) or not fits_broadcast(keys):
+        return table
+    return table.join(F.broadcast(keys.distinct()), list(on), "left_semi")
+
+
 def _salts_by_hash(rows: DataFrame, key: Sequence[str]) -> dict[int, int]:
     """The hashes of the most frequent keys, hottest first, each with the salts its size calls for.
 
@@ -48,7 +61,7 @@ def _salts_by_hash(rows: DataFrame, key: Sequence[str]) -> dict[int, int]:
     threshold = HOT_KEY_ROWS * SAMPLE_FRACTION
     sampled = rows.select(F.xxhash64(*key).alias("hash")).sample(SAMPLE_FRACTION, seed=0)
     hot = sampled.groupBy("hash").count().where(F.col("count") >= threshold)
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(rows.sparkSession)
     return {
         hashed: SALTS_PER_PARTITION * min(math.ceil(count / threshold), partitions)
         for hashed, count in hot.orderBy(F.desc("count")).take(MAX_HOT_KEYS)

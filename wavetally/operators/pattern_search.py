@@ -3,6 +3,8 @@
 Whatever a pattern matches must contain the pattern's literal text. So each pattern offers
 *anchors*: per column, its whole text, its start, its end or a piece of its middle. Rows are indexed
 under the same kinds of piece, and a pattern is tried only on the rows that share its rarest anchor.
+
+A piece's *shape* is where it is cut from a text: an offset and a length, as ``substr`` takes them.
 """
 
 from collections.abc import Sequence
@@ -12,27 +14,31 @@ from operator import and_, or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wavetally.functions.patterns import has_wildcards, literal_runs, to_regex
+from wavetally.functions.patterns import has_wildcards, literal_runs, matches, prepare
 from wavetally.operators.joins import join_many_to_one
 from wavetally.storage.scratch import materialize
 
-# Pieces are cut to these lengths, so a column has at most 19 shapes of anchor.
-PIECE_LENGTHS = (16, 8, 4, 2, 1, 0)
+# Pieces are cut to these lengths, which bounds the shapes that rows are indexed under.
+EDGE_LENGTHS = (24, 16, 12, 8, 6, 4, 2, 1)
+MIDDLE_LENGTHS = (8, 4, 2, 1)
 # The rows under a common anchor are dealt into hands of about this size, each its own join key.
 ROWS_PER_HAND = 1_000
 
+_ANYWHERE = 0
+_WHOLE_LENGTH = 2**31 - 1
+
 
 def first_matches(patterns: DataFrame, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """For each distinct combination of patterns, the smallest ``id`` of a row that matches all.
+    """A table in which to look up ``patterns``: the smallest ``id`` of a row that matches each.
 
-    Both tables have the text ``columns``. Combinations that match nothing are left out, and a row
-    with a null in any of the columns matches nothing.
+    All three tables have the text ``columns``, and a row has to match in every one. Patterns that
+    match nothing are absent, and a row with a null in any of the columns matches nothing.
     """
     rows = rows.dropna(subset=list(columns)).groupBy(*columns).agg(F.min("id").alias("id"))
     is_search = reduce(or_, (has_wildcards(F.col(name)) for name in columns))
-    patterns = materialize(patterns.select(*columns).distinct())
-    exact = patterns.where(~is_search).join(rows, list(columns))
-    return materialize(exact.unionByName(_search(patterns.where(is_search), rows, columns)))
+    searches = patterns.where(is_search).select(*columns).distinct()
+    # A row without wildcard characters is itself the answer to the pattern that spells it.
+    return rows.where(~is_search).unionByName(_search(searches, rows, columns))
 
 
 def _search(patterns: DataFrame, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -41,24 +47,18 @@ def _search(patterns: DataFrame, rows: DataFrame, columns: Sequence[str]) -> Dat
 
     # An anchor without rows proves that its pattern matches nothing.
     sizes = index.groupBy("anchor").agg(F.count("*").alias("size"))
+    sizes = sizes.join(anchors.select("anchor").distinct(), "anchor", "left_semi")
     offers = join_many_to_one(anchors, sizes, ["anchor"], "pattern", "left").fillna(0, ["size"])
-    rarest = F.min(F.struct("size", "anchor"))
-    chosen = materialize(
-        offers.groupBy("pattern")
-        .agg(rarest["anchor"].alias("anchor"), F.ceil(rarest["size"] / ROWS_PER_HAND).alias("hands"))
-        .where(F.col("hands") > 0)
-    )
+    hands = F.ceil(F.min("size") / ROWS_PER_HAND).alias("hands")
+    rarest = offers.groupBy("pattern").agg(F.min_by("anchor", "size").alias("anchor"), hands)
+    chosen = materialize(rarest.where("hands > 0"))
 
     dealt = join_many_to_one(index, chosen.select("anchor", "hands").distinct(), ["anchor"], "id")
     dealt = dealt.withColumn("hand", F.pmod(F.xxhash64("id"), F.col("hands")))
-    probes = chosen.select(
-        "pattern",
-        "anchor",
-        F.transform(F.array(*(F.col("pattern")[name] for name in columns)), to_regex).alias("regex"),
-        F.explode(F.sequence(F.lit(0), F.col("hands") - 1)).alias("hand"),
-    )
-    matches = (_matches(name, F.col("regex")[index]) for index, name in enumerate(columns))
-    found = dealt.join(probes, ["anchor", "hand"]).where(reduce(and_, matches))
+    probes = chosen.withColumns({f"{name}_test": prepare(chosen.pattern[name]) for name in columns})
+    probes = probes.withColumn("hand", F.explode(F.sequence(F.lit(0), F.col("hands") - 1)))
+    all_match = reduce(and_, (matches(F.col(name), F.col(f"{name}_test")) for name in columns))
+    found = dealt.join(probes, ["anchor", "hand"]).where(all_match)
     return found.groupBy("pattern").agg(F.min("id").alias("id")).select("pattern.*", "id")
 
 
@@ -66,7 +66,8 @@ def _pattern_anchors(patterns: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Every ``anchor`` that each ``pattern`` offers, with the ``shapes`` of its pieces."""
     anchors = patterns.select(F.struct(*columns).alias("pattern"))
     for name in columns:
-        anchors = anchors.withColumn(name, F.explode(_pattern_pieces(F.col("pattern")[name])))
+        anchors = anchors.withColumn("runs", literal_runs(F.col("pattern")[name]))
+        anchors = anchors.withColumn(name, F.explode(_pieces(F.col("runs"))))
     shapes = F.struct(*(F.col(name)["shape"].alias(name) for name in columns))
     anchor = F.xxhash64(shapes, *(F.col(name)["text"] for name in columns))
     return anchors.select("pattern", shapes.alias("shapes"), anchor.alias("anchor"))
@@ -75,56 +76,43 @@ def _pattern_anchors(patterns: DataFrame, columns: Sequence[str]) -> DataFrame:
 def _index_rows(rows: DataFrame, anchors: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each row under every ``anchor`` that it contains, for the few shapes that are in use."""
     in_use = anchors.agg(F.to_json(F.collect_set("shapes"))).first()[0]
-    shapes = F.from_json(F.lit(in_use), f"array<{anchors.schema['shapes'].dataType.simpleString()}>")
+    shapes_type = anchors.schema["shapes"].dataType.simpleString()
+    shapes = F.from_json(F.lit(in_use), f"array<{shapes_type}>")
     index = rows.withColumn("shapes", F.explode(shapes))
+    pieces = []
     for name in columns:
-        pieces = _cut_pieces(F.col(name), F.col("shapes")[name])
-        index = index.withColumn(f"{name}_piece", F.explode(pieces))
-    anchor = F.xxhash64("shapes", *(f"{name}_piece" for name in columns))
-    return index.select("id", *columns, anchor.alias("anchor"))
+        shape = F.col("shapes")[name]
+        everywhere = F.sequence(F.lit(1), F.greatest(F.length(name) - shape.length + 1, F.lit(1)))
+        offsets = F.when(shape.offset == _ANYWHERE, everywhere).otherwise(F.array(shape.offset))
+        index = index.withColumn(f"{name}_offset", F.explode(offsets))
+        pieces.append(F.substr(name, f"{name}_offset", shape.length))
+    return index.select("id", *columns, F.xxhash64("shapes", *pieces).alias("anchor"))
 
 
-def _pattern_pieces(pattern: Column) -> Column:
+def _pieces(runs: Column) -> Column:
     """A literal's whole text; else the start, the end and the longest inner run of a pattern."""
-    runs = literal_runs(pattern)
-    inner_runs = F.slice(runs, 2, F.size(runs) - 2)
-    longest = F.array_max(F.transform(inner_runs, lambda run: F.struct(F.length(run), run.alias("run"))))
+    first, last = F.element_at(runs, 1), F.element_at(runs, -1)
+    inner = F.slice(runs, 2, F.size(runs) - 2)
+    by_length = F.transform(inner, lambda run: F.struct(F.length(run), run.alias("run")))
+    middle = F.coalesce(F.array_max(by_length)["run"], F.lit(""))
+    start, end = _usable_length(first, EDGE_LENGTHS), _usable_length(last, EDGE_LENGTHS)
+    within = _usable_length(middle, MIDDLE_LENGTHS)
     pieces = F.array(
-        _piece("start", F.element_at(runs, 1)),
-        _piece("end", F.element_at(runs, -1)),
-        _piece("middle", F.coalesce(longest["run"], F.lit(""))),
+        _piece(1, start, F.left(first, start)),
+        _piece(-end, end, F.right(last, end)),
+        _piece(_ANYWHERE, within, F.left(middle, within)),
     )
     # The start stays even if it is empty, so that a pattern without literal text has an anchor.
     useful = F.filter(pieces, lambda piece, index: (index == 0) | (piece["text"] != ""))
-    return F.when(has_wildcards(pattern), useful).otherwise(F.array(_piece("whole", pattern)))
+    return F.when(F.size(runs) > 1, useful).otherwise(F.array(_piece(1, _WHOLE_LENGTH, first)))
 
 
-def _piece(kind: str, run: Column) -> Column:
-    if kind == "whole":
-        length, text = F.lit(0), run
-    else:
-        length = F.coalesce(*(F.when(F.length(run) >= size, size) for size in PIECE_LENGTHS))
-        text = F.right(run, length) if kind == "end" else F.left(run, length)
-    shape = F.struct(F.lit(kind).alias("kind"), length.alias("length"))
+def _piece(offset: int | Column, length: int | Column, text: Column) -> Column:
+    shape = F.struct(F.lit(offset).alias("offset"), F.lit(length).alias("length"))
     return F.struct(shape.alias("shape"), text.alias("text"))
 
 
-def _cut_pieces(text: Column, shape: Column) -> Column:
-    kind, length = shape["kind"], shape["length"]
-    starts = F.sequence(F.lit(1), F.greatest(F.length(text) - length + 1, F.lit(1)))
-    return (
-        F.when(kind == "whole", F.array(text))
-        .when(kind == "start", F.array(F.left(text, length)))
-        .when(kind == "end", F.array(F.right(text, length)))
-        .otherwise(F.array_distinct(F.transform(starts, lambda start: text.substr(start, length))))
-    )
-
-
-def _matches(name: str, regex: Column) -> Column:
-    """Whether a column matches its pattern. The commonest patterns need no regular expression."""
-    text, pattern = F.col(name), F.col("pattern")[name]
-    return (
-        F.when(pattern == "%", True)
-        .when(has_wildcards(pattern), F.regexp_like(text, regex))
-        .otherwise(text == pattern)
-    )
+def _usable_length(run: Column, lengths: Sequence[int]) -> Column:
+    """The longest of ``lengths`` that ``run`` reaches, or 0."""
+    reached = [max(n for n in (0, *lengths) if n <= size) for size in range(max(lengths) + 1)]
+    return F.get(F.expr(f"array{tuple(reached)}"), F.least(F.length(run), F.lit(max(lengths))))

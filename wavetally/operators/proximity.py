@@ -42,7 +42,8 @@ def chain_clusters(points: DataFrame, radius: float) -> DataFrame:
     )
     by_cube = join_many_to_one(members.drop("size"), clusters, ["component"], "first_id")
     placed = points.select("id", "group", _box(side))
-    return join_many_to_one(placed, by_cube, ["group", "box"], "id").select("id", "cluster_id", "size")
+    clustered = join_many_to_one(placed, by_cube, ["group", "box"], "id")
+    return clustered.select("id", "cluster_id", "size")
 
 
 def _links(points: DataFrame, cubes: DataFrame, side: float, radius: float) -> DataFrame:

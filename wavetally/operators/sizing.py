@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame
 
+from wavetally.session import core_count
+
 # Parquet can't be split within a row group, which usually has up to this size.
 ROW_GROUP_BYTES = 128 * 1024 * 1024
 # Less input than this isn't worth a task of its own.
@@ -25,5 +27,5 @@ def spread_if_small(rows: DataFrame, key: str) -> DataFrame:
     Meant to precede costly work on every row. A larger input has enough splits and isn't shuffled.
     """
     size = estimated_bytes(rows)
-    tasks = min(size // MIN_TASK_BYTES, rows.sparkSession.sparkContext.defaultParallelism)
+    tasks = min(size // MIN_TASK_BYTES, core_count(rows.sparkSession))
     return rows.repartition(tasks, key) if tasks > 1 and size <= ROW_GROUP_BYTES else rows

@@ -51,8 +51,9 @@ def append_catalog(spark: SparkSession, data_dir: str, work_dir: str | None = No
         checked = loading.check_records(catalog_records(spark, data_dir))
         loading.load_whole_files(change, checked, loading.ARRIVAL_ORDER)
     before, after = change.base, store.snapshot()
-    added = (after.read(table).where(F.col("id") > before.last_id(table)) for table in LINKED_TABLES)
-    return damage_chain(Catalog(*added)).select("event_id", "tsunami_id", "damage_id", *CLEAN_COLUMNS)
+    added = (after.read(t).where(F.col("id") > before.last_id(t)) for t in LINKED_TABLES)
+    chain = damage_chain(Catalog(*added))
+    return chain.select("event_id", "tsunami_id", "damage_id", *CLEAN_COLUMNS)
 
 
 def resume_catalog_load(
@@ -84,7 +85,8 @@ def load_with_quarantine(
     """Load every sound record and set the faulty ones aside; tell each one's id or faults."""
     store = new_store(spark, data_dir, work_dir)
     with store.change() as change:
-        loading.load_sound_records(change, loading.check_lines(restored_data_lines(spark, data_dir)))
+        checked = loading.check_lines(restored_data_lines(spark, data_dir))
+        loading.load_sound_records(change, checked)
     snapshot = store.snapshot()
     loaded, set_aside = snapshot.read(EVENT, bookkeeping=True), snapshot.read(loading.QUARANTINE)
     fates = with_numeric_file_id(loaded.unionByName(set_aside, allowMissingColumns=True))

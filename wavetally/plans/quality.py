@@ -48,10 +48,10 @@ def remove_repeated_events(
     store = new_store(spark, data_dir, work_dir, *LINKED_TABLES)
     with store.change() as change:
         repeats.delete_repeated_events(change)
-    snapshot = store.snapshot()
+    snapshot, parents = store.snapshot(), (F.lit(None), "event_id", "tsunami_id")
     remaining = (
         snapshot.read(table).select(F.lit(table.name), "id", parent)
-        for table, parent in zip(LINKED_TABLES, (F.lit(None), "event_id", "tsunami_id"), strict=True)
+        for table, parent in zip(LINKED_TABLES, parents, strict=True)
     )
     return reduce(DataFrame.union, remaining).toDF("table_name", "id", "parent_id")
 

@@ -3,7 +3,8 @@ WITH figures AS (
     UNION ALL BY NAME
     SELECT country, tsunami_id, max_water_height FROM linked_tsunamis
     UNION ALL BY NAME
-    SELECT country, total_deaths AS deaths, total_houses_destroyed, total_houses_damaged, total_damage
+    SELECT country, total_deaths AS deaths, total_houses_destroyed, total_houses_damaged,
+           total_damage
     FROM damage_chain
 )
 SELECT country, count(event_id) AS events, count(tsunami_id) AS tsunamis,

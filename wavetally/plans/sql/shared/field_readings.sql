@@ -11,7 +11,8 @@ WITH texts AS (
                 THEN replace(token, '_', '') ELSE token END AS digits,
            regexp_full_match(digits, '[+-]?(\d+\.?\d*|\.\d+)(e[+-]?\d+)?') AS is_number,
            CASE WHEN is_number THEN try_cast(digits AS DOUBLE) END AS parsed,
-           coalesce(CASE WHEN data_type = 'int' THEN trunc(parsed) BETWEEN -2147483648 AND 2147483647
+           coalesce(CASE WHEN data_type = 'int'
+                         THEN trunc(parsed) BETWEEN -2147483648 AND 2147483647
                          ELSE isfinite(parsed) END, false) AS fits
     FROM texts
 )

@@ -51,7 +51,7 @@ def stream_country_totals(
 def stream_daily_intake(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Monitor volume, faults and deaths per day of reporting, crediting late records to their day."""
+    """Monitor volume, faults and deaths per day of reporting, however late a record comes."""
     store = new_store(spark, data_dir, work_dir)
     _replay_tables(store, data_dir, monitors.daily_intake, CATALOG_RECORDS)
     return store.read(monitors.DAILY_INTAKE)

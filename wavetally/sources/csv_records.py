@@ -1,26 +1,21 @@
-"""Cutting CSV files of any size into numbered records, although quotes may hide line breaks.
+"""Reading CSV files of any size as numbered records.
 
 Spark's ``multiLine`` option would give every file to a single task. Here only small files are cut
-by one task each, without a shuffle. Large files are read in splits like any other text.
-
-A split can't know whether it begins inside a quoted field. But a line can only keep, flip or fix
-that state, so a run of lines has one of the same effects. Effects are combined first over the lines
-of each split and then over the splits of each file, which tells every split how it begins.
+by one task each; large ones are read in splits.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wavetally.functions.csv_dialect import ends_inside_quotes, split_records
+from wavetally.functions.csv_dialect import split_records
 from wavetally.session import session_settings
+from wavetally.sources.large_csv import cut_into_records
 from wavetally.storage.files import escape_glob, listing_settings
 
 SMALL_FILE_BYTES = 8 * 1024 * 1024
 
-_SPLIT = ["path", "split"]
-
 
 def read_csv_records(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """Every record of the files, folders or globs given: ``path``, ``line_no`` and ``line``.
@@ -30,92 +25,21 @@ def read_csv_records(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """
     with session_settings(spark, listing_settings(spark)):
         files = spark.read.load(list(paths), "binaryFile", recursiveFileLookup=True)
-    is_small = F.col("length") <= SMALL_FILE_BYTES
-    records = _cut_small_files(files.where(is_small))
+    records = _cut_whole_files(files.where(F.col("length") <= SMALL_FILE_BYTES))
 
     # Only names are collected, and Spark has already listed them in this process.
     large = files.where(F.col("_metadata.file_size") > SMALL_FILE_BYTES).select("path").collect()
     if large:
         text = spark.read.text([escape_glob(row.path) for row in large], lineSep="\n")
-        records = records.unionByName(_cut_large_files(text))
+        records = records.unionByName(cut_into_records(text))
 
     line = F.col("line")
     trimmed = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
     return records.withColumn("line", trimmed)
 
 
-def _cut_small_files(files: DataFrame) -> DataFrame:
+def _cut_whole_files(files: DataFrame) -> DataFrame:
     records = F.posexplode(split_records(F.col("content").cast("string"))).alias("index", "line")
     return files.select(F.col("_metadata.file_path").alias("path"), records).select(
         "path", (F.col("index") + 1).cast("bigint").alias("line_no"), "line"
     )
-
-
-def _cut_large_files(text: DataFrame) -> DataFrame:
-    from_outside = ends_inside_quotes(F.col("value"), starts_inside=False)
-    from_inside = ends_inside_quotes(F.col("value"), starts_inside=True)
-    in_split = Window.partitionBy(*_SPLIT).orderBy("order")
-    lines = text.select(
-        F.col("_metadata.file_path").alias("path"),
-        F.col("_metadata.file_block_start").alias("split"),
-        # Used only to order the lines of one split, which a retry reads in the same order.
-        F.monotonically_increasing_id().alias("order"),
-        F.col("value").alias("line"),
-        (from_outside == from_inside).alias("fixes"),
-        from_outside.alias("flips"),
-    ).transform(_combine_effects, in_split)
-
-    closes = _closes_record(F.col("starts_inside"))
-    closed_before = F.count_if(closes).over(_so_far(in_split)) - closes.cast("int")
-    opens = F.coalesce(F.lag(closes).over(in_split), ~F.col("starts_inside"))
-    numbered = lines.join(_split_starts(lines), _SPLIT).withColumns(
-        {"line_no": F.col("records_before") + closed_before + 1, "whole": opens & closes}
-    )
-
-    # Only records that span lines are shuffled again, each as a group of its own.
-    pieces = F.sort_array(F.collect_list(F.struct("split", "order", "line")))
-    mended = (
-        numbered.where(~F.col("whole"))
-        .groupBy("path", "line_no")
-        .agg(F.array_join(pieces["line"], "\n").alias("line"))
-    )
-    return numbered.where("whole").select("path", "line_no", "line").unionByName(mended)
-
-
-def _split_starts(lines: DataFrame) -> DataFrame:
-    """Per split, whether it ``starts_inside`` quotes and the number of ``records_before`` it."""
-    in_file = Window.partitionBy("path").orderBy("split")
-    splits = lines.groupBy(*_SPLIT).agg(
-        F.max_by("fixes", "order").alias("fixes"),
-        F.max_by("flips", "order").alias("flips"),
-        F.count_if(_closes_record(F.lit(True))).alias("if_inside"),
-        F.count_if(_closes_record(F.lit(False))).alias("if_outside"),
-    )
-    # A file begins outside quotes, so the combined flip is the state itself.
-    starts = _combine_effects(splits, in_file).withColumn(
-        "starts_inside", F.lag("flips", default=False).over(in_file)
-    )
-    records = F.when(F.col("starts_inside"), F.col("if_inside")).otherwise(F.col("if_outside"))
-    before = F.sum(records).over(_so_far(in_file)) - records
-    return starts.select(*_SPLIT, "starts_inside", before.alias("records_before"))
-
-
-def _combine_effects(steps: DataFrame, window: WindowSpec) -> DataFrame:
-    """Replace each step's own effect by that of all steps up to and including it.
-
-    A step first sets the state to outside if it ``fixes`` it, and then inverts it if it ``flips``.
-    """
-    so_far = _so_far(window)
-    counted = steps.withColumn("flip_count", F.count_if("flips").over(so_far))
-    flips_before = F.col("flip_count") - F.col("flips").cast("int")
-    forgotten = F.max(F.when(F.col("fixes"), flips_before)).over(so_far)
-    flips = (F.col("flip_count") - F.coalesce(forgotten, F.lit(0))) % 2 == 1
-    return counted.withColumns({"fixes": forgotten.isNotNull(), "flips": flips}).drop("flip_count")
-
-
-def _closes_record(split_starts_inside: Column) -> Column:
-    return (split_starts_inside & ~F.col("fixes")) == F.col("flips")
-
-
-def _so_far(window: WindowSpec) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)

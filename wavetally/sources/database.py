@@ -5,9 +5,11 @@ Rows travel as bound parameters on several connections at once; data is never pa
 
 from __future__ import annotations
 
+import tempfile
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import closing, contextmanager, suppress
 from dataclasses import dataclass, field
+from urllib.parse import urlsplit
 
 from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
@@ -57,7 +59,9 @@ class Database:
             return cls(spark, url, options, connections)
         if not (or_embedded and is_local(spark)):
             raise ValueError(f"Set {SETTINGS_PREFIX}url to a database that all executors reach.")
-        folder = output_folder(spark, "database").removeprefix("file:")
+        shared = urlsplit(output_folder(spark, "database"))
+        on_this_machine = shared.scheme in ("", "file")
+        folder = shared.path if on_this_machine else f"{tempfile.mkdtemp()}/database"
         spark._jvm.System.setProperty("derby.stream.error.file", f"{folder}.log")
         return cls(spark, f"jdbc:derby:{folder};create=true")
 
@@ -81,7 +85,7 @@ class Database:
                 key = self._quote("id")
                 self._execute(f"CREATE UNIQUE INDEX {table.name}_id ON {table.name} ({key})")
                 return
-        raise RuntimeError(f"{table.name} doesn't hold the {expected} rows that were written to it.")
+        raise RuntimeError(f"{table.name} doesn't hold the {expected} rows written to it.")
 
     def read(self, table: Table) -> DataFrame:
         """A table's rows, fetched in parallel by ranges of ids. Filters run in the database."""
@@ -96,8 +100,9 @@ class Database:
 
     def _recreate(self, table: Table) -> None:
         label, description = _TEXT_TYPES.get(self.url.split(":")[1], _DEFAULT_TEXT_TYPES)
+        types = _NUMBER_TYPES | {"string": description}
         columns = (
-            f"{self._quote(name)} {label if name in LABELS else _NUMBER_TYPES.get(kind, description)}"
+            f"{self._quote(name)} {label if name in LABELS else types[kind]}"
             for name, kind in table.columns.items()
         )
         # Not every database knows IF EXISTS. Should the table survive, creating it fails loudly.

@@ -8,6 +8,8 @@ from contextlib import closing, contextmanager
 from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
+from wavetally.session import core_count
+
 
 def escape_glob(path: str) -> str:
     """Keep Spark's readers from taking characters of a file's name for wildcards."""
@@ -16,8 +18,7 @@ def escape_glob(path: str) -> str:
 
 def listing_settings(spark: SparkSession) -> dict[str, str]:
     """Settings under which many folders are listed by a task per core, not a task per folder."""
-    cores = spark.sparkContext.defaultParallelism
-    return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores)}
+    return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(core_count(spark))}
 
 
 class Files:

@@ -25,7 +25,12 @@ WAITING_TSUNAMIS = Table(
 )
 WAITING_DAMAGES = Table(
     "WaitingDamages",
-    {"damage_id": "bigint", "tsunami_id": "bigint", "total_deaths": "int", "total_damage": "double"},
+    {
+        "damage_id": "bigint",
+        "tsunami_id": "bigint",
+        "total_deaths": "int",
+        "total_damage": "double",
+    },
 )
 FEED_TSUNAMIS = Table(
     "FeedTsunamis", {"tsunami_id": "bigint"} | FEED_EVENTS.columns | WAITING_TSUNAMIS.columns

@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wavetally.schema import Table, ddl
 from wavetally.session import session_settings
+from wavetally.storage.files import listing_settings
 from wavetally.storage.scratch import scratch_scope
 from wavetally.storage.store import Change, Store
 
@@ -33,7 +34,7 @@ class StreamJob:
     settings: Mapping[str, str] = field(default_factory=dict)
 
     def start(self, store: Store, every: str | None = None) -> StreamingQuery:
-        """Go on from saved progress: ``every`` so often, or else until all present input is done."""
+        """Go on from saved progress: ``every`` so often, or else until present input is done."""
         # Progress belongs to one generation of the store, so a reset forgets it with the data.
         progress = f"{store.root}/streams/{store.snapshot().manifest.generation}/{self.name}"
         trigger = {"processingTime": every} if every else {"availableNow": True}
@@ -48,7 +49,8 @@ class StreamJob:
 
     def catch_up(self, store: Store) -> None:
         """Process all input that has arrived, then stop."""
-        self.start(store).awaitTermination()
+        with session_settings(store.spark, listing_settings(store.spark)):
+            self.start(store).awaitTermination()
 
     def commit_batch(self, store: Store, batch: DataFrame, batch_id: int) -> None:
         change = store.begin()

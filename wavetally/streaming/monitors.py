@@ -4,6 +4,8 @@ None has a watermark, since a record counts however late it comes. Their state h
 country, day, or year and country, so it stays small and each batch can replace the whole table.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from wavetally.analytics.reports import TOP
 from wavetally.ingest.cleaning import clean_records, sound_records
 from wavetally.operators.ranking import largest_first, top_per_group
 from wavetally.schema import Table
+from wavetally.session import core_count
 from wavetally.storage.store import Change
 from wavetally.streaming.job import StreamJob
 
@@ -45,7 +48,7 @@ YEARLY_LEADERS = Table(
 def country_totals(records: DataFrame) -> StreamJob:
     """Keep each country's report figures current from a stream of raw records."""
     figures = roll_up(record_figures(sound_records(records), "country"), "country")
-    return _replacing(COUNTRY_TOTALS, figures.select("country", "events", *country_measures()))
+    return _monitor(COUNTRY_TOTALS, figures.select("country", "events", *country_measures()))
 
 
 def daily_intake(records: DataFrame) -> StreamJob:
@@ -58,22 +61,27 @@ def daily_intake(records: DataFrame) -> StreamJob:
         F.sum(F.when(is_sound, F.col("total_deaths"))).alias("total_deaths"),
         F.max(F.when(is_sound, F.col("max_water_height"))).alias("max_height"),
     )
-    return _replacing(DAILY_INTAKE, intake)
+    return _monitor(DAILY_INTAKE, intake)
 
 
 def yearly_leaders(events: DataFrame, top: int = TOP) -> StreamJob:
     """Keep each year's busiest countries current. All are counted, so any can take the lead."""
 
-    def rank(change: Change, counts: DataFrame) -> None:
-        leaders = top_per_group(counts, ["year"], largest_first("events", "country"), top)
-        change.replace(YEARLY_LEADERS, leaders)
+    def rank(counts: DataFrame) -> DataFrame:
+        return top_per_group(counts, ["year"], largest_first("events", "country"), top)
 
     counts = events.groupBy("year", "country").agg(F.count("*").alias("events"))
-    return StreamJob(YEARLY_LEADERS.name, counts, rank, "complete")
+    return _monitor(YEARLY_LEADERS, counts, rank)
+
 
+def _monitor(
+    table: Table, aggregate: DataFrame, finish: Callable[[DataFrame], DataFrame] | None = None
+) -> StreamJob:
+    """Replace ``table`` after every batch by the aggregate, or by what ``finish`` makes of it."""
 
-def _replacing(table: Table, aggregate: DataFrame) -> StreamJob:
     def replace(change: Change, rows: DataFrame) -> None:
-        change.replace(table, rows)
+        change.replace(table, finish(rows) if finish else rows)
 
-    return StreamJob(table.name, aggregate, replace, "complete")
+    # Every partition of the state writes files with every batch, however few rows it holds.
+    few_partitions = {"spark.sql.shuffle.partitions": str(core_count(aggregate.sparkSession))}
+    return StreamJob(table.name, aggregate, replace, "complete", few_partitions)
