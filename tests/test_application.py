@@ -93,7 +93,7 @@ def test_faulty_file_is_rejected_whole_and_all_its_faults_are_reported(store, tm
     write_catalog(inbox / "a.csv", csv_line(year=1), "too,short", csv_line(total_deaths="many"))
     write_catalog(inbox / "b.csv", csv_line(year=2), "", csv_line(year=3))
 
-    assert cli.main(["load", store.root, str(inbox)]) == 1
+    assert cli.main(["load", store.root, str(inbox)]) == cli.FAULTY_RECORDS
     assert tuples(store.read(EVENT), "id", "year") == [(1, 2), (2, 3)]
 
     cli.main(["export", store.root, "Quarantine", "--output", str(output)])
@@ -105,8 +105,8 @@ def test_faulty_file_is_rejected_whole_and_all_its_faults_are_reported(store, tm
     ]
 
 
-def test_load_options(store, tmp_path):
-    path = tmp_path / "one_header.csv"
+def test_load_with_options_into_a_new_store(spark, tmp_path):
+    store, path = Store(spark, str(tmp_path / "new")), tmp_path / "one_header.csv"
     path.write_text(f"header\n{csv_line(hour=5)}\n{csv_line(year='nan')}\n")
     summary = Application(store).load(str(path), whole_files=False, preamble=1, keep_hour=True)
     assert summary == LoadSummary(files=1, rejected_files=0, records=2, faulty_records=1)
@@ -149,6 +149,14 @@ def test_unknown_names_are_refused(store, tmp_path):
     assert reports_in(tmp_path) == {}
 
 
+def test_mistyped_paths_are_refused_and_overwrite_no_report(store, tmp_path, capsys):
+    missing = str(tmp_path / "missing")
+    assert cli.main(["report", missing, "--output", str(tmp_path)]) == cli.REFUSED
+    assert f"There is no store at {missing}" in capsys.readouterr().err
+    assert reports_in(tmp_path) == {}
+    assert cli.main(["load", store.root, missing]) == cli.REFUSED
+
+
 def test_jobs_can_be_listed_and_run_by_name(spark, data_dir, tmp_path, capsys):
     cli.main(["jobs"])
     assert "location_count: Count the stored places.\n" in capsys.readouterr().out

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import in_order, tuples
-from wavetally.operators import components, proximity
+from wavetally.operators import components, numbering, proximity
 from wavetally.operators.joins import join_many_to_one, relevant_to
 from wavetally.operators.numbering import number_rows, number_within, running_total
 from wavetally.operators.thinning import thin_out_copies
@@ -41,6 +41,14 @@ def test_rows_are_numbered_without_gaps(spark, positions):
     assert tuples(numbered, "file", "line", "n") == [(*k, n) for n, k in enumerate(positions, 1)]
 
 
+def test_blocks_with_and_without_gaps_are_numbered_alike(spark, monkeypatch):
+    monkeypatch.setattr(numbering, "BLOCK_BITS", 12)
+    rows = spark.range(-9_000, 30_000).where("id not in (-1, 5, 4096, 20000)")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "64k"}):
+        numbered = tuples(number_rows(rows, ["id"], "n"), "id", "n")
+    assert [n for _, n in numbered] == list(range(1, 38_997))
+
+
 def test_each_group_is_numbered_from_one(spark, positions):
     rows = spark.createDataFrame(positions, "file bigint, line bigint")
     expected = [(*key, sum(k[0] == key[0] and k <= key for k in positions)) for key in positions]

@@ -2,9 +2,11 @@
 
 import inspect
 import logging
+import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from wavetally.analytics.reports import REPORTS
@@ -13,12 +15,16 @@ from wavetally.plans.registry import jobs
 from wavetally.session import create_session
 from wavetally.sources.catalog_files import PREAMBLE_RECORDS
 from wavetally.sources.database import Database
-from wavetally.storage.store import Store
+from wavetally.storage.store import ConcurrentChangeError, Store
 from wavetally.streaming.intake import watch_catalog_folder
 
+# Exit statuses. Python itself uses 1 for a crash.
+REFUSED = 2
+FAULTY_RECORDS = 3
+
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Carry out one command. The exit status is 1 if a load met faulty records."""
+    """Carry out one command, and return its exit status."""
     arguments = _parser().parse_args(argv)
     if arguments.command == "jobs":
         for name, job in jobs().items():
@@ -28,8 +34,12 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(message)s")
     logging.getLogger("wavetally").setLevel(logging.INFO)
     spark = create_session(arguments.master, dict(arguments.conf))
-    outcome = _run_job(spark, arguments) if arguments.command == "run" else _act(spark, arguments)
-    return 1 if isinstance(outcome, LoadSummary) and outcome.faulty_records else 0
+    try:
+        outcome = (_run_job if arguments.command == "run" else _act)(spark, arguments)
+    except (ValueError, AnalysisException, ConcurrentChangeError) as error:
+        print(f"wavetally: {error}", file=sys.stderr)
+        return REFUSED
+    return FAULTY_RECORDS if isinstance(outcome, LoadSummary) and outcome.faulty_records else 0
 
 
 def _act(spark: SparkSession, arguments: Namespace) -> object:

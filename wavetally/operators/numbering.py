@@ -41,19 +41,31 @@ def running_total(
 def number_rows(rows: DataFrame, order_by: Sequence[str], name: str) -> DataFrame:
     """Number all rows 1, 2, 3... by ``order_by``, a unique non-null key that ends in an integer.
 
-    Only the sizes of blocks are totalled across the table. ``rows`` is read twice, shuffled once.
+    Only the sizes of blocks are totalled across the table. ``rows`` is read more than once, so it
+    should be cheap to compute, and is shuffled at most once.
     """
     *groups, position = order_by
     block = [*groups, "_block"]
     blocked = rows.withColumn("_block", F.shiftright(position, BLOCK_BITS))
-    sizes = materialize(blocked.groupBy(*block).count())
-    if fits_broadcast(sizes):
-        before = _total_before("count", Window.orderBy(*block))
-        starts = sizes.coalesce(1).select(*block, before.alias("_start"))
-    else:
-        ends = running_total(sizes, block, F.col("count"), "_end")
-        starts = ends.select(*block, (F.col("_end") - F.col("count")).alias("_start"))
-    return _number_from(blocked, starts, block, position, name)
+    is_unbroken = F.max(position) - F.min(position) + 1 == F.count("*")
+    first = F.when(is_unbroken, F.min(position)).alias("_first")
+    sizes = materialize(blocked.groupBy(*block).agg(F.count("*").alias("_rows"), first))
+
+    if not fits_broadcast(sizes):
+        ends = running_total(sizes, block, F.col("_rows"), "_end")
+        starts = ends.withColumn("_start", F.col("_end") - F.col("_rows"))
+        return _number_from(blocked, starts, block, position, name)
+
+    before = _total_before("_rows", Window.orderBy(*block))
+    starts = F.broadcast(sizes.coalesce(1).withColumn("_start", before))
+    if fits_broadcast(rows):
+        return _number_from(blocked, starts, block, position, name)
+
+    # In a block without gaps, as in most files, numbers follow from positions without a shuffle.
+    unbroken = blocked.join(starts.where("_first is not null"), block)
+    number = F.col("_start") + (F.col(position) - F.col("_first")) + 1
+    broken = _number_from(blocked, starts.where("_first is null"), block, position, name)
+    return unbroken.select(*rows.columns, number.alias(name)).unionByName(broken)
 
 
 def number_within(rows: DataFrame, group: str, position: str, name: str) -> DataFrame:
@@ -81,5 +93,5 @@ def _number_from(
     blocked: DataFrame, starts: DataFrame, block: list[str], position: str, name: str
 ) -> DataFrame:
     in_block = F.row_number().over(Window.partitionBy(*block).orderBy(position))
-    numbered = blocked.join(starts, block).withColumn(name, F.col("_start") + in_block)
-    return numbered.drop("_block", "_start")
+    placed = blocked.join(starts.select(*block, "_start"), block)
+    return placed.withColumn(name, F.col("_start") + in_block).drop("_block", "_start")

@@ -70,6 +70,7 @@ def resume_catalog_load(
         change = store.begin()
         loading.load_whole_files(change, loading.check_records(instalment))
         if instalment is instalments[-1]:
+            # The run breaks off here: Event rows are on disk, but not their children or a commit.
             change.write(EVENT)
         else:
             change.commit()

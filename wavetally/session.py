@@ -8,15 +8,21 @@ from contextvars import copy_context
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    # A load generates more classes than Spark keeps by default, and every batch needs them again.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+}
+
 
 def create_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start a session, or join the running one. Sizing is left to the cluster's configuration."""
-    builder = SparkSession.builder.appName("wavetally").config("spark.ui.enabled", "false")
+    builder = SparkSession.builder.appName("wavetally")
     if master:
         builder = builder.master(master)
-    return builder.config(map=dict(settings or {})).getOrCreate()
+    return builder.config(map={**_DEFAULTS, **(settings or {})}).getOrCreate()
 
 
 def is_local(spark: SparkSession) -> bool:

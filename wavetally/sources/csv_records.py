@@ -21,7 +21,7 @@ def read_csv_records(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """Every record of the files, folders or globs given: ``path``, ``line_no`` and ``line``.
 
     ``line_no`` counts a file's records from 1, blank ones included. ``line`` is the untouched text
-    without its LF or CRLF, and without the byte order mark that may open a file.
+    without its line feed, and without the byte order mark that may open a file.
     """
     with session_settings(spark, listing_settings(spark)):
         files = spark.read.load(list(paths), "binaryFile", recursiveFileLookup=True)
@@ -32,10 +32,7 @@ def read_csv_records(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     if large:
         text = spark.read.text([escape_glob(row.path) for row in large], lineSep="\n")
         records = records.unionByName(cut_into_records(text))
-
-    line = F.col("line")
-    trimmed = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
-    return records.withColumn("line", trimmed)
+    return records
 
 
 def _cut_whole_files(files: DataFrame) -> DataFrame:

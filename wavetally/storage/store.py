@@ -88,16 +88,6 @@ class Store:
         )
         self.publish(version, manifest)
 
-    def compact(self) -> None:
-        """Rewrite each table that lies in several folders as one, in sorted order.
-
-        Every append adds a folder, so a table that a stream feeds needs this now and then.
-        """
-        with self.change() as change:
-            for table in change.base.tables():
-                if len(change.base.manifest.folders.get(table.name, [])) > 1:
-                    change.replace(table, change.base.read(table).orderBy(*table.columns))
-
     def publish(self, version: int, manifest: Manifest) -> None:
         """Add a commit, unless another writer has taken its version."""
         try:
@@ -187,6 +177,15 @@ class Change:
         if self.base.manifest.folders.get(table.name):
             self.replace(table, self.base.read(table).limit(0))
 
+    def compact(self) -> None:
+        """Rewrite each table that lies in several folders as one, in sorted order.
+
+        Every append adds a folder, so a table that a stream feeds needs this now and then.
+        """
+        for table in self.base.tables():
+            if len(self.base.manifest.folders.get(table.name, [])) > 1:
+                self.replace(table, self.base.read(table).orderBy(*table.columns))
+
     def record_batch(self, stream: str, batch_id: int) -> None:
         """Note that this change holds a stream's micro-batch."""
         self._manifest.batches[stream] = batch_id

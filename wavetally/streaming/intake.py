@@ -14,9 +14,6 @@ from wavetally.storage.files import escape_glob
 from wavetally.storage.store import Change, Snapshot
 from wavetally.streaming.job import StreamJob
 
-# A longer backlog takes several batches, which bounds the list of names that each one collects.
-FILES_PER_BATCH = 50_000
-
 _CONTENT = {name: data_type for name, data_type in CLEAN_COLUMNS.items() if name != "hour"}
 
 DISTINCT_RECORDS = Table("DistinctRecords", {"record_id": "bigint", **_CONTENT})
@@ -49,13 +46,15 @@ def watch_catalog_folder(spark: SparkSession, folder: str) -> StreamJob:
     """
 
     def load(change: Change, arrivals: DataFrame) -> None:
+        # Only names are collected; the file source keeps the same list in this process.
         paths = [escape_glob(row.path) for row in arrivals.collect()]
         if paths:
             load_whole_files(change, check_lines(data_lines(read_lines(spark, *paths))))
 
     schema = "path string, modificationTime timestamp, length bigint, content binary"
-    reader = spark.readStream.options(recursiveFileLookup=True, maxFilesPerTrigger=FILES_PER_BATCH)
-    return StreamJob("CatalogFiles", reader.load(folder, "binaryFile", schema).select("path"), load)
+    # Batches have no size limit, since one could part the volumes of a restored file.
+    files = spark.readStream.load(folder, "binaryFile", schema, recursiveFileLookup=True)
+    return StreamJob("CatalogFiles", files.select("path"), load)
 
 
 def distinct_records(records: DataFrame) -> StreamJob:
