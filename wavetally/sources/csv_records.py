@@ -6,37 +6,51 @@ by one task each; large ones are read in splits.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wavetally.functions.csv_dialect import split_records
 from wavetally.session import session_settings
 from wavetally.sources.large_csv import cut_into_records
 from wavetally.storage.files import escape_glob, listing_settings
+from wavetally.storage.scratch import materialize
 
 SMALL_FILE_BYTES = 8 * 1024 * 1024
 
+# Opening a file takes as long as cleaning about this much of it. Spark's far higher guess would
+# pack all the largest files of a load into the same few tasks.
+_EVEN_TASKS = {"spark.sql.files.openCostInBytes": "64k"}
 
-def read_csv_records(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+
+def read_csv_records(spark: SparkSession, paths: Sequence[str], **per_file: Column) -> DataFrame:
     """Every record of the files, folders or globs given: ``path``, ``line_no`` and ``line``.
 
     ``line_no`` counts a file's records from 1, blank ones included. ``line`` is the untouched text
     without its line feed, and without the byte order mark that may open a file.
+
+    ``per_file`` adds columns that follow from ``path``. A small file computes them only once.
     """
     with session_settings(spark, listing_settings(spark)):
         files = spark.read.load(list(paths), "binaryFile", recursiveFileLookup=True)
-    records = _cut_whole_files(files.where(F.col("length") <= SMALL_FILE_BYTES))
+    records = _cut_whole_files(files.where(F.col("length") <= SMALL_FILE_BYTES), per_file)
 
     # Only names are collected, and Spark has already listed them in this process.
     large = files.where(F.col("_metadata.file_size") > SMALL_FILE_BYTES).select("path").collect()
     if large:
         text = spark.read.text([escape_glob(row.path) for row in large], lineSep="\n")
-        records = records.unionByName(cut_into_records(text))
+        records = records.unionByName(cut_into_records(text).withColumns(per_file))
     return records
 
 
-def _cut_whole_files(files: DataFrame) -> DataFrame:
+def read_once(rows: DataFrame) -> DataFrame:
+    """Materialize rows that come from many files, so that later steps don't parse those again."""
+    with session_settings(rows.sparkSession, _EVEN_TASKS):
+        return materialize(rows)
+
+
+def _cut_whole_files(files: DataFrame, per_file: dict[str, Column]) -> DataFrame:
+    named = files.select(F.col("_metadata.file_path").alias("path"), "content")
     records = F.posexplode(split_records(F.col("content").cast("string"))).alias("index", "line")
-    return files.select(F.col("_metadata.file_path").alias("path"), records).select(
-        "path", (F.col("index") + 1).cast("bigint").alias("line_no"), "line"
-    )
+    line_no = (F.col("index") + 1).cast("bigint").alias("line_no")
+    cut = named.withColumns(per_file).select("path", *per_file, records)
+    return cut.select("path", line_no, "line", *per_file)
