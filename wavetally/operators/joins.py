@@ -3,7 +3,8 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wavetally.operators.sizing import fits_broadcast
@@ -11,33 +12,45 @@ from wavetally.session import shuffle_partitions
 
 SAMPLE_FRACTION = 0.001
 HOT_KEY_ROWS = 100_000
-MAX_HOT_KEYS = 1_000
 # Salts are hashed onto partitions, so it takes several for each partition to fill them evenly.
 SALTS_PER_PARTITION = 16
+# Beyond this many keys for each partition, none can hold over a quarter of an average partition.
+HOT_KEYS_PER_PARTITION = 4
 
 
 def join_many_to_one(
-    many: DataFrame, one: DataFrame, on: Sequence[str], spread_by: str, how: str = "inner"
+    many: DataFrame,
+    one: DataFrame,
+    on: Sequence[str],
+    spread_by: str,
+    how: str = "inner",
+    key_counts: DataFrame | None = None,
 ) -> DataFrame:
     """Join rows to a table that has at most one row per key.
 
     If either side is within the session's broadcast limit, a plain join is safe. Otherwise a sample
-    of ``many`` reveals its hot keys. Their rows are spread over the shuffle partitions by the value
-    of ``spread_by``, and their single partner is copied to each. The sample decides only where rows
-    meet, never which rows come out.
+    of ``many`` reveals its hot keys, unless ``key_counts`` already has the ``count`` of each key.
+    Their rows are spread over the shuffle partitions by the value of ``spread_by``, and their single
+    partner is copied to each. Counts decide only where rows meet, never which rows come out.
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
-    hot_keys = {} if fits_broadcast(one) or fits_broadcast(many) else _salts_by_hash(many, on)
-    if not hot_keys:
+    if fits_broadcast(one) or fits_broadcast(many):
         return many.join(one, list(on), how)
+    key_hash = _key_hash(many, one, on)
+    hot_keys = _hot_keys(many, key_counts, key_hash)
+    if not hot_keys.num_rows:
+        return many.join(one, list(on), how)
+
+    salts = F.broadcast(many.sparkSession.createDataFrame(hot_keys))
+    count = F.coalesce("_salts", F.lit(1))
+
+    def salted(rows: DataFrame, salt: Column) -> DataFrame:
+        counted = rows.withColumn("_hash", key_hash).join(salts, "_hash", "left")
+        return counted.withColumn("_salt", salt).drop("_hash", "_salts")
 
-    key_hash = F.xxhash64(*on)
-    entries = ", ".join(f"{hashed}L, {count}" for hashed, count in hot_keys.items())
-    # A map is searched from its start, so only the rows of hot keys are made to look into it.
-    salts = F.when(key_hash.isin(*hot_keys), F.expr(f"map({entries})")[key_hash]).otherwise(1)
-    spread = many.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
-    copied = one.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    spread = salted(many, F.pmod(F.hash(spread_by), count))
+    copied = salted(one, F.explode(F.sequence(F.lit(0), count - 1)))
     return spread.join(copied, [*on, "_salt"], how).drop("_salt")
 
 
@@ -53,16 +66,23 @@ def relevant_to(table: DataFrame, batch: DataFrame, on: Sequence[str]) -> DataFr
     return table.join(F.broadcast(keys.distinct()), list(on), "left_semi")
 
 
-def _salts_by_hash(rows: DataFrame, key: Sequence[str]) -> dict[int, int]:
-    """The hashes of the most frequent keys, hottest first, each with the salts its size calls for.
+def _key_hash(many: DataFrame, one: DataFrame, on: Sequence[str]) -> Column:
+    """A hash on which both sides agree: an int and a bigint of one value would hash differently."""
+    common = many.select(*on).union(one.select(*on)).schema
+    return F.xxhash64(*(F.col(name).cast(field.dataType) for name, field in zip(on, common)))
 
-    A key beyond ``MAX_HOT_KEYS`` holds under a thousandth of the rows and is joined unsalted.
-    """
-    threshold = HOT_KEY_ROWS * SAMPLE_FRACTION
-    sampled = rows.select(F.xxhash64(*key).alias("hash")).sample(SAMPLE_FRACTION, seed=0)
-    hot = sampled.groupBy("hash").count().where(F.col("count") >= threshold)
+
+def _hot_keys(rows: DataFrame, key_counts: DataFrame | None, key_hash: Column) -> pa.Table:
+    """The ``_hash`` of each key that could overload a partition, and the ``_salts`` it calls for."""
+    if key_counts is None:
+        sample = rows.select(key_hash.alias("hash")).sample(SAMPLE_FRACTION, seed=0)
+        sizes = sample.groupBy("hash").agg((F.count("*") / SAMPLE_FRACTION).alias("count"))
+    else:
+        sizes = key_counts.groupBy(key_hash.alias("hash")).agg(F.sum("count").alias("count"))
     partitions = shuffle_partitions(rows.sparkSession)
-    return {
-        hashed: SALTS_PER_PARTITION * min(math.ceil(count / threshold), partitions)
-        for hashed, count in hot.orderBy(F.desc("count")).take(MAX_HOT_KEYS)
-    }
+    large = sizes.where(F.col("count") >= HOT_KEY_ROWS).orderBy(F.desc("count"))
+    hot = large.take(HOT_KEYS_PER_PARTITION * partitions)
+    shares = [min(math.ceil(count / HOT_KEY_ROWS), partitions) for _, count in hot]
+    return pa.table(
+        {"_hash": [key.hash for key in hot], "_salts": [SALTS_PER_PARTITION * n for n in shares]}
+    )
