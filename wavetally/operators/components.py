@@ -1,6 +1,7 @@
 """Connected components of a graph that falls into groups, such as days or countries."""
 
 import math
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -49,6 +50,24 @@ def relabel(rows: DataFrame, column: str, labels: DataFrame, spread_by: str) ->
     return labelled.withColumn(column, F.coalesce("_label", column)).drop("_label")
 
 
+def in_memory_solver() -> Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]:
+    """A function from the two ends of some edges to their nodes and each one's smallest relative."""
+
+    # Defined here so that it travels with the job; executors needn't have this package.
+    def solve(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        nodes, indices = np.unique(np.concatenate([a, b]), return_inverse=True)
+        a, b = np.split(indices, 2)
+        parent = np.arange(len(nodes))
+        while (apart := parent[a] != parent[b]).any():
+            a, b = parent[a[apart]], parent[b[apart]]
+            np.minimum.at(parent, np.maximum(a, b), np.minimum(a, b))
+            while (parent != (grandparent := parent[parent])).any():
+                parent = grandparent
+        return nodes, nodes[parent]
+
+    return solve
+
+
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
     """Map each node to the ``component`` that it joins in one contraction."""
     ends = edges.select(F.explode(F.array("a", "b")).alias("node"), "a", "b")
@@ -60,19 +79,11 @@ def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
 
 def _solve_in_tasks(edges: DataFrame, edge_count: int) -> DataFrame:
     """Solve many small groups at a time, so that Python is called per bundle and not per group."""
+    components_of = in_memory_solver()
 
-    # Defined here so that it travels with the job; executors needn't have this package.
     def solve(bundle: pa.Table) -> pa.Table:
-        ends = np.concatenate([bundle["a"].to_numpy(), bundle["b"].to_numpy()])
-        nodes, indices = np.unique(ends, return_inverse=True)
-        a, b = np.split(indices, 2)
-        parent = np.arange(len(nodes))
-        while (apart := parent[a] != parent[b]).any():
-            a, b = parent[a[apart]], parent[b[apart]]
-            np.minimum.at(parent, np.maximum(a, b), np.minimum(a, b))
-            while (parent != (grandparent := parent[parent])).any():
-                parent = grandparent
-        return pa.table({"node": nodes, "component": nodes[parent]})
+        nodes, components = components_of(bundle["a"].to_numpy(), bundle["b"].to_numpy())
+        return pa.table({"node": nodes, "component": components})
 
     bundles = max(core_count(edges.sparkSession), math.ceil(edge_count / TASK_EDGES))
     bundled = edges.select(F.pmod(F.xxhash64("group"), F.lit(bundles)).alias("bundle"), "a", "b")

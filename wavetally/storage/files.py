@@ -33,6 +33,10 @@ class Files:
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 
+    def qualified(self, path: str) -> str:
+        """The absolute form of a path, with its file system's scheme."""
+        return self._fs.makeQualified(self._path(path)).toString()
+
     def matching(self, folder: str, pattern: str) -> list[str]:
         """The paths in a folder whose names match a glob pattern, sorted."""
         return sorted(entry.getPath().toString() for entry in self._list(folder, pattern))
