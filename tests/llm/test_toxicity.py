@@ -22,7 +22,7 @@ def test_solver_recovers_shared_weights_and_thresholds():
     present = rng.random((20_000, 4)) < 0.3
     weights, thresholds = [2.0, -1.0, 0.5, 0.0], [-0.5, 1.0, 2.5]
     grades = np.searchsorted(thresholds, present @ weights + rng.logistic(size=len(present)))
-    fitted = fit_cumulative_link(Examples(*present.nonzero(), present.shape), grades, l1=0.5)
+    fitted = fit_cumulative_link(Examples(*present.nonzero(), present.shape), grades, ridge=0.1)
     assert np.concatenate(fitted) == pytest.approx(weights + thresholds, abs=0.1)
 
 
@@ -53,7 +53,9 @@ def test_flags_of_held_out_sample_documents(spark, data_root):
 def test_job_scores_every_document(spark, data_dir, sample_texts):
     rows = jobs.toxicity_severity(spark, data_dir).collect()
     assert sorted(row.doc_id for row in rows) == sorted(sample_texts)
-    assert all(0 <= row.expected_severity <= 3 and row.toxic == (row.severity > 0) for row in rows)
+    assert all(row.toxic_probability <= row.expected_severity + 1e-9 <= 3.001 for row in rows)
+    assert {row.severity for row in rows if row.toxic} >= {1, 2, 3}
+    assert {row.severity for row in rows if not row.toxic} == {0}
 
 
 def test_odd_rows(spark):

@@ -4,14 +4,15 @@
 example's features. All thresholds share the one set of weights.
 """
 
+from collections import deque
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
 
-MAX_SWEEPS = 200
-TOLERANCE = 1e-3
-# A slight ridge penalty keeps Newton steps finite where the grades can be told apart perfectly.
-RIDGE = 1e-2
+MAX_STEPS = 1_000
+REMEMBERED_STEPS = 20
+TOLERANCE = 1e-9
 
 
 class Examples(NamedTuple):
@@ -26,56 +27,59 @@ class Examples(NamedTuple):
 
 
 def fit_cumulative_link(
-    examples: Examples, grades: np.ndarray, l1: float
+    examples: Examples, grades: np.ndarray, ridge: float
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The weights and ascending thresholds of the greatest likelihood, under an L1 penalty.
+    """The weights and ascending thresholds of the greatest likelihood, under a ridge penalty.
 
-    Every grade from 0 to the highest must occur. The solver is coordinate descent by Newton steps.
+    Every grade from 0 to the highest must occur.
     """
-    order = np.argsort(examples.features, kind="stable")
-    sizes = np.bincount(examples.features, minlength=examples.shape[1])
-    rows_of = np.split(examples.rows[order], np.cumsum(sizes))
-    counts = np.bincount(grades)
+    counts, terms = np.bincount(grades), examples.shape[1]
+
+    def loss(parameters: np.ndarray) -> tuple[float, np.ndarray]:
+        weights, thresholds = np.split(parameters, [terms])
+        # Grade k lies between cuts[k] and cuts[k + 1]. Its chance, a difference of two sigmoids,
+        # is taken as the equal product sigmoid(-over) * sigmoid(-under) * (1 - exp(-gap)).
+        cuts = np.concatenate([[-np.inf], thresholds, [np.inf]])
+        if (gaps := np.diff(cuts)).min() <= 0:
+            return np.inf, parameters
+        scores, room = examples.scores(weights), -np.expm1(-gaps)
+        over, under = scores - cuts[grades + 1], cuts[grades] - scores
+        misfit = np.logaddexp(0, over).sum() + np.logaddexp(0, under).sum() - counts @ np.log(room)
+
+        over, under, crowding = _sigmoid(over), _sigmoid(under), counts * (1 - room) / room
+        by_weight = np.bincount(examples.features, (over - under)[examples.rows], terms)
+        from_above, from_below = (np.bincount(grades, pull) + crowding for pull in (under, over))
+        slope = np.append(by_weight + ridge * weights, from_above[1:] - from_below[:-1])
+        return misfit + ridge * weights @ weights / 2, slope
+
     below = np.cumsum(counts)[:-1] / len(grades)
-    # Grade k lies between cuts[k] and cuts[k + 1].
-    cuts = np.concatenate([[-np.inf], np.log(below / (1 - below)), [np.inf]])
-    weights, scores = np.zeros(examples.shape[1]), np.zeros(len(grades))
-
-    def tails(rows: np.ndarray | slice) -> tuple[np.ndarray, np.ndarray]:
-        """The chances of a grade above and of one below the true one."""
-        own, score = grades[rows], scores[rows]
-        return _sigmoid(score - cuts[own + 1]), _sigmoid(cuts[own] - score)
-
-    for _ in range(MAX_SWEEPS):
-        before = np.append(weights, cuts[1:-1])
-        over, under = tails(slice(None))
-        slopes = np.bincount(examples.features, (over - under)[examples.rows], len(weights))
-        movable = np.flatnonzero((weights != 0) | (np.abs(slopes) > l1))
-        for feature in movable[np.argsort(-np.abs(slopes[movable]), kind="stable")]:
-            weight, rows = weights[feature], rows_of[feature]
-            over, under = tails(rows)
-            curvature = over @ (1 - over) + under @ (1 - under) + RIDGE
-            free = weight - (over.sum() - under.sum() + RIDGE * weight) / curvature
-            shrunk = np.sign(free) * max(abs(free) - l1 / curvature, 0)
-            weights[feature] = min(max(shrunk, weight - 1), weight + 1)
-            scores[rows] += weights[feature] - weight
-        for cut in range(1, len(counts)):
-            cuts[cut] += _threshold_step(cuts, cut, grades, scores)
-        if np.abs(np.append(weights, cuts[1:-1]) - before).max(initial=0) < TOLERANCE:
+    start = np.append(np.zeros(terms), np.log(below / (1 - below)))
+    weights, thresholds = np.split(_minimize(loss, start), [terms])
+    return weights, thresholds
+
+
+def _minimize(loss: Callable[[np.ndarray], tuple[float, np.ndarray]], at: np.ndarray) -> np.ndarray:
+    """Limited-memory BFGS with a backtracking line search, for a convex loss and its slope."""
+    value, slope = loss(at)
+    history = deque(maxlen=REMEMBERED_STEPS)
+    for _ in range(MAX_STEPS):
+        step, shares = -slope, []
+        for moved, turned in reversed(history):
+            shares.append(moved @ step / (moved @ turned))
+            step = step - shares[-1] * turned
+        if history:
+            moved, turned = history[-1]
+            step = step * (moved @ turned) / (turned @ turned)
+        for (moved, turned), share in zip(history, reversed(shares)):
+            step = step + (share - turned @ step / (moved @ turned)) * moved
+
+        while (trial := loss(at + step))[0] > value + 1e-4 * slope @ step:
+            step = step / 2
+        if value - trial[0] <= TOLERANCE * value:
             break
-    return weights, cuts[1:-1]
-
-
-def _threshold_step(cuts: np.ndarray, cut: int, grades: np.ndarray, scores: np.ndarray) -> float:
-    """A Newton step for one threshold, which goes at most halfway to either neighbour."""
-    over = _sigmoid(scores[grades == cut - 1] - cuts[cut])
-    under = _sigmoid(cuts[cut] - scores[grades == cut])
-    gaps = np.diff(cuts[cut - 1 : cut + 2])
-    odds = np.exp(-gaps) / -np.expm1(-gaps)
-    pressure = np.array([len(over), len(under)]) * odds
-    slope = under.sum() - over.sum() + pressure[1] - pressure[0]
-    curvature = over @ (1 - over) + under @ (1 - under) + pressure @ (1 + odds) + RIDGE
-    return np.clip(-slope / curvature, -min(gaps[0] / 2, 1), min(gaps[1] / 2, 1))
+        history.append((step, trial[1] - slope))
+        at, (value, slope) = at + step, trial
+    return at
 
 
 def _sigmoid(values: np.ndarray) -> np.ndarray:

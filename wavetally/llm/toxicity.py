@@ -19,23 +19,24 @@ from wavetally.llm.ordinal_regression import Examples, fit_cumulative_link
 # A word is a feature if enough examples have it, and their mean grade is this many standard errors
 # from that of all examples.
 MIN_TERM_DOCS = 2
-MIN_TERM_EVIDENCE = 3.0
+MIN_TERM_EVIDENCE = 4.0
 
 
 @dataclass(frozen=True)
 class SeverityModel:
-    """Ascending ``grades``, the ``thresholds`` between them, and the ``weights`` that these share."""
+    """Ascending ``grades``, the ``thresholds`` between them, and the ``weights`` they share."""
 
     grades: tuple[int, ...]
     thresholds: tuple[float, ...]
     weights: dict[str, float]
+    cutoff: float = 0.5
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Add the model's view of each whole ``text``:
 
         - ``expected_severity``, the mean grade under the predicted distribution;
         - ``severity``, its median, which at an exact tie is the lower grade;
-        - ``toxic_probability``, the chance of a grade above 0, and ``toxic`` if it is over a half;
+        - ``toxic_probability``, the chance of a grade above 0, and ``toxic`` if over ``cutoff``;
         - ``grade_probabilities``, in the order of ``grades``.
 
         A null or empty text has no words, and a word counts once however long the text. Repeated
@@ -57,7 +58,7 @@ class SeverityModel:
             .withField("expected_severity", sum(p * grade for p, grade in zip(chances, self.grades)))
             .withField("severity", F.element_at(F.lit(list(self.grades)), passed))
             .withField("toxic_probability", toxic)
-            .withField("toxic", toxic > 0.5)
+            .withField("toxic", toxic > self.cutoff)
             .withField("grade_probabilities", F.array(*chances))
         )
         return rows.select(row.alias("row")).select("row.*")
@@ -67,7 +68,7 @@ class SeverityModel:
             return F.lit(0.0)
         entries = ",".join(f"{term}:{weight!r}" for term, weight in self.weights.items())
         weights = F.str_to_map(F.lit(entries)).cast("map<string, double>")
-        present = F.array_distinct(_among(_words(), list(self.weights)))
+        present = _among(_words(), list(self.weights))
         return F.aggregate(present, F.lit(0.0), lambda total, term: total + weights[term])
 
 
@@ -77,13 +78,14 @@ def fit_severity_model(
     flag_levels: int = 1,
     max_examples: int = 50_000,
     max_terms: int = 2_000,
-    l1: float = 0.5,
+    ridge: float = 0.1,
 ) -> SeverityModel:
     """Learn from ``docs`` (``doc_id``, ``text``) and ``labels`` (``doc_id``, ``grade``).
 
     Grades are whole numbers, with 0 for harmless text. Labels that only flag documents, with 0 and
     1, can be spread over ``flag_levels`` grades: a first fit ranks the flagged examples by their
-    evidence, and equal shares of them become the grades from 1 up.
+    evidence, and equal shares of them become the grades from 1 up. The model's cutoff is the toxic
+    share of the examples, so that a rare class isn't overlooked.
 
     At most ``max_examples`` labelled rows, chosen by a hash of their id, and ``max_terms`` words
     take part, which bounds what is broadcast and collected. Equally telling words rank by code
@@ -101,7 +103,7 @@ def fit_severity_model(
         .agg(F.max("text").alias("text"))
         .groupBy("text")
         .agg(F.min("doc_id").alias("doc_id"), F.max("grade").alias("grade"))
-        .select("doc_id", "grade", F.array_distinct(_words()).alias("terms"))
+        .select("doc_id", "grade", _words().alias("terms"))
     )
     count, mean, deviation = sample.agg(F.count("*"), F.avg("grade"), F.stddev_pop("grade")).first()
     if not deviation:
@@ -115,14 +117,18 @@ def fit_severity_model(
         shape=(count, len(terms)),
     )
     grades, ranks = np.unique(reduced["grade"].to_numpy(), return_inverse=True)
-    weights, thresholds = fit_cumulative_link(examples, ranks, l1)
+    weights, thresholds = fit_cumulative_link(examples, ranks, ridge)
     if flag_levels > 1 and grades.tolist() == [0, 1]:
         scores = examples.scores(weights)
         borders = np.quantile(scores[ranks == 1], np.arange(1, flag_levels) / flag_levels)
         grades, ranks = np.unique(ranks * (1 + np.searchsorted(borders, scores)), return_inverse=True)
-        weights, thresholds = fit_cumulative_link(examples, ranks, l1)
-    used = {term: weight for term, weight in zip(terms, weights.tolist()) if weight}
-    return SeverityModel(tuple(grades.tolist()), tuple(thresholds.tolist()), used)
+        weights, thresholds = fit_cumulative_link(examples, ranks, ridge)
+    return SeverityModel(
+        grades=tuple(grades.tolist()),
+        thresholds=tuple(thresholds.tolist()),
+        weights=dict(zip(terms, weights.tolist())),
+        cutoff=float(np.mean(grades[ranks] > 0)) if terms else 0.5,
+    )
 
 
 def _telling_terms(sample: DataFrame, mean: float, deviation: float, limit: int) -> list[str]:
@@ -134,7 +140,9 @@ def _telling_terms(sample: DataFrame, mean: float, deviation: float, limit: int)
 
 
 def _words() -> Column:
-    return F.array_remove(F.split(F.lower(whole_text()), r"[^a-z\p{L}\p{M}\p{N}]+"), "")
+    """The distinct lower-cased runs of letters and digits."""
+    word = F.lit(r"(?:[a-z]++|[\p{L}\p{M}\p{N}])++")
+    return F.array_distinct(F.regexp_extract_all(F.lower(whole_text()), word, 0))
 
 
 def _among(words: Column, terms: list[str]) -> Column:
