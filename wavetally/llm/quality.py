@@ -17,7 +17,7 @@ from wavetally.operators.joins import join_many_to_one
 _SPACE = r"\x20\x09-\x0D"
 _SYMBOLS = "#*$%&|<>"
 # Letters that are no capitals, in any script, with their accents.
-_PLAIN_LETTERS = r"a-z\p{Ll}\p{Lo}\p{Lm}\p{M}"
+_PLAIN_LETTERS = r"\p{Ll}\p{Lo}\p{Lm}\p{M}"
 # Capitals, digits, the punctuation of calm prose, and symbols. White space, plain letters and all
 # other characters make three more classes.
 _MARKED_CLASSES = (r"\p{Lu}", r"\p{N}", ".,;:'\"()\\-‘-‟、。，", _SYMBOLS)
@@ -37,8 +37,8 @@ class QualityRules:
     common_words: int = 16
     common_word_chars: int = 5
     # Distances run from 0 to 1. A short text is allowed the scatter of its size on top.
-    max_char_distance: float = 0.2
-    max_word_distance: float = 0.3
+    max_char_distance: float = 0.15
+    max_word_distance: float = 0.22
     # Guards: a histogram of fewer items, or a reference of fewer documents, rejects nothing.
     min_histogram_chars: int = 100
     min_histogram_words: int = 50
@@ -92,9 +92,9 @@ def _verdicts(docs: DataFrame, rules: QualityRules) -> DataFrame:
         shares, usual = F.col(f"{histogram}_shares"), F.col(f"usual_{histogram}_shares")
         return F.when(applies, jensen_shannon_distance(shares, usual))
 
-    def too_far(distance: str, limit: float, bins: int, size: str) -> Column:
-        # By chance alone, n items over k bins diverge by about k / (8 n ln 2). Allow three times it.
-        scatter = F.try_divide(F.lit(3 * bins / (8 * math.log(2))), size)
+    def too_far(distance: str, limit: float, bins: int) -> Column:
+        # By chance alone, n words over k bins diverge by about k / (8 n ln 2).
+        scatter = F.try_divide(F.lit(bins / (8 * math.log(2))), "n_words")
         return F.coalesce(F.col(distance) > F.sqrt(limit**2 + scatter), F.lit(False))
 
     has_words = (F.col("n_words") >= rules.min_histogram_words) & (F.col("lang") != "")
@@ -102,20 +102,25 @@ def _verdicts(docs: DataFrame, rules: QualityRules) -> DataFrame:
         "char_distance": distance("char", F.col("n_chars") >= rules.min_histogram_chars),
         "word_distance": distance("word", has_words),
     }
-    rejected = (
-        F.col("base_failed")
-        | too_far("char_distance", rules.max_char_distance, _CLASS_COUNT, "n_chars")
-        | too_far("word_distance", rules.max_word_distance, rules.common_words + 1, "n_words")
-    )
+    # Characters come in clumps, such as a long number, and so scatter about three times as much.
+    odd_characters = too_far("char_distance", rules.max_char_distance, 3 * _CLASS_COUNT)
+    odd_words = too_far("word_distance", rules.max_word_distance, rules.common_words + 1)
+    kept = ~(F.col("base_failed") | odd_characters | odd_words)
     judged = join_many_to_one(profiles, references, ["lang"], "key", "left").withColumns(distances)
-    return judged.select("key", "doc_id", *_COUNTS, "base_failed", (~rejected).alias("kept"), *distances)
+    return judged.select("key", "doc_id", *_COUNTS, "base_failed", kept.alias("kept"), *distances)
 
 
 def _common_words(texts: DataFrame, rules: QualityRules) -> DataFrame:
     """The list of ``common`` words of each language."""
-    short_word = f"(?<![^{_SPACE}])[{_PLAIN_LETTERS}]{{1,{rules.common_word_chars}}}+(?![^{_SPACE}])"
-    words = F.array_distinct(F.regexp_extract_all("text", F.lit(short_word), 0))
-    usage = texts.select("lang", F.explode(words).alias("word")).groupBy("lang", "word").count()
+    usage = (
+        texts.select("lang", F.explode(F.array_distinct(_words())).alias("word"))
+        .where(F.length("word") <= rules.common_word_chars)
+        .groupBy("lang", "word")
+        .agg(F.count("*").alias("count"))
+    )
+    # As part of the count, the test for letters runs once for each word and not for each use.
+    is_plain = F.col("word").rlike(rf"\A[{_PLAIN_LETTERS}]+\z")
+    usage = usage.where(F.when(is_plain, F.col("count")) > 0)
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
     top = usage.withColumn("rank", rank).where(F.col("rank") <= rules.common_words)
     return top.groupBy("lang").agg(F.sort_array(F.collect_list("word")).alias("common"))
@@ -123,25 +128,26 @@ def _common_words(texts: DataFrame, rules: QualityRules) -> DataFrame:
 
 def _profiles(texts: DataFrame, rules: QualityRules) -> DataFrame:
     """Reduce each text to its counts and its two histograms."""
-    text, words, common = F.col("text"), F.col("words"), F.col("common")
+    text, words, width = F.col("text"), F.col("words"), rules.repeat_window
+    # Spark interprets lambdas, so work on every word is spelled with whole-array functions.
+    window_count = F.greatest(F.size(words) - width + 1, F.lit(0))
+    shifted = (F.slice(words, start + 1, window_count) for start in range(width))
     cut = texts.withColumns(
         {
-            "words": F.array_remove(F.split(text, f"[{_SPACE}]+"), ""),
+            "words": _words(),
             "lines": F.filter(F.split(text, "\n"), lambda line: line.rlike(f"[^{_SPACE}]")),
             # Little is left of prose without these, so the other classes are cheap to count.
-            "marks": F.regexp_replace(text, f"[{_SPACE}{_PLAIN_LETTERS}]+", ""),
-            "common": F.coalesce(common, F.array()),
+            "marks": F.regexp_replace(text, f"(?:[a-z ]++|[{_SPACE}{_PLAIN_LETTERS}])++", ""),
         }
-    )
+    ).withColumn("windows", F.arrays_zip(*shifted).cast("array<string>"))
 
     def marks(characters: str) -> Column:
         return F.length(F.regexp_replace("marks", f"[^{characters}]+", "")).cast("bigint")
 
-    def word_counts(bins: Column) -> Column:
-        numbers = F.sequence(F.lit(1), F.lit(rules.common_words))
-        return F.transform(numbers, lambda number: F.size(bins) - F.size(F.array_remove(bins, number)))
+    def uses(index: int) -> Column:
+        word = F.coalesce(F.get("common", index), F.lit(""))
+        return F.size(words) - F.size(F.array_remove(words, word))
 
-    word_bins = F.array_remove(F.transform(words, lambda word: F.array_position(common, word)), 0)
     counted = cut.select(
         "key",
         "doc_id",
@@ -151,10 +157,10 @@ def _profiles(texts: DataFrame, rules: QualityRules) -> DataFrame:
         F.length(F.array_join(words, "")).cast("bigint").alias("word_chars"),
         marks(_SYMBOLS).alias("n_symbols"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("bigint").alias("n_dup_lines"),
-        _repeated_words(words, rules.repeat_window).cast("bigint").alias("n_repeat_words"),
+        _repeated_words(F.col("windows"), width).cast("bigint").alias("n_repeat_words"),
         F.length("marks").alias("n_marks"),
         F.array(*map(marks, _MARKED_CLASSES)).alias("mark_counts"),
-        let(word_bins, word_counts).alias("word_counts"),
+        F.array(*map(uses, range(rules.common_words))).alias("word_counts"),
     )
     n_chars, n_words, word_chars = F.col("n_chars"), F.col("n_words"), F.col("word_chars")
     spaces_and_letters = F.array(n_chars - word_chars, word_chars - F.col("n_marks"))
@@ -171,12 +177,12 @@ def _profiles(texts: DataFrame, rules: QualityRules) -> DataFrame:
     )
 
 
-def _repeated_words(words: Column, width: int) -> Column:
-    """How many words lie in a window of ``width`` words that occurs twice or more."""
-    starts = F.sequence(F.lit(1), F.size(words) - width + 1)
+def _words() -> Column:
+    return F.array_remove(F.split(F.regexp_replace("text", r"[\x09-\x0D]", " "), " "), "")
 
-    def window(start: Column) -> Column:
-        return F.concat_ws(" ", *(F.get(words, start + step) for step in range(-1, width - 1)))
+
+def _repeated_words(windows: Column, width: int) -> Column:
+    """How many words lie in one of a text's ``windows`` that occurs twice or more."""
 
     def with_twin(ordered: Column) -> Column:
         def equals(entry: Column, index: Column) -> Column:
@@ -184,17 +190,14 @@ def _repeated_words(words: Column, width: int) -> Column:
 
         return F.filter(ordered, lambda entry, i: equals(entry, i - 1) | equals(entry, i + 1))
 
-    def covered(found: Column) -> Column:
-        fresh = F.transform(found, lambda start, i: F.least(start - F.get(found, i - 1), F.lit(width)))
-        return _total(fresh)
-
-    def count(windows: Column) -> Column:
-        ordered = F.sort_array(F.arrays_zip(windows.alias("window"), starts.alias("start")))
-        repeated = let(F.sort_array(let(ordered, with_twin)["start"]), covered)
-        return F.when(F.size(F.array_distinct(windows)) < F.size(windows), repeated)
+    def covered(starts: Column) -> Column:
+        steps = F.transform(starts, lambda at, i: F.least(at - F.get(starts, i - 1), F.lit(width)))
+        return _total(steps)
 
-    found = F.when(F.size(words) > width, let(F.transform(starts, window), count))
-    return F.coalesce(found, F.lit(0))
+    numbers = F.sequence(F.lit(1), F.size(windows)).alias("start")
+    ordered = F.sort_array(F.arrays_zip(windows.alias("window"), numbers))
+    repeated = let(F.sort_array(let(ordered, with_twin)["start"]), covered)
+    return F.when(F.size(F.array_distinct(windows)) < F.size(windows), repeated).otherwise(0)
 
 
 def _references(profiles: DataFrame, rules: QualityRules) -> DataFrame:
