@@ -15,34 +15,37 @@ from wavetally.llm import jobs
 from wavetally.llm.token_counts import count_tokens
 
 
-@pytest.fixture(scope="module")
+@pytest.fixture
 def model(model_path):
-    model = ModelProto.FromString(Path(model_path).read_bytes())
-    model.trainer_spec.model_type = TrainerSpec.UNIGRAM
-    return model
+    return ModelProto.FromString(Path(model_path).read_bytes())
 
 
-def assert_counts_as_library(spark, model, path, rows):
-    library = SentencePieceProcessor(model_proto=model.SerializeToString())
+def assert_counts_as_sentencepiece(spark, model, folder, rows):
+    model.trainer_spec.model_type = TrainerSpec.UNIGRAM
+    (path := folder / "unigram.model").write_bytes(model.SerializeToString())
+    library = SentencePieceProcessor(model_file=str(path))
     docs = with_clashes(documents(spark, rows))
     expected = [(row.doc_id, len(library.encode(row.text or ""))) for row in docs.collect()]
     result = count_tokens(docs, str(path)).select("doc_id", "n_tokens")
     assert unordered(result.collect()) == unordered(expected)
 
 
-def test_sample_documents(spark, data_dir, sample_texts, model):
-    counts = dict(jobs.unigram_token_counts(spark, data_dir).collect())
-    library = SentencePieceProcessor(model_proto=model.SerializeToString())
-    assert counts == {doc_id: len(library.encode(text)) for doc_id, text in sample_texts.items()}
-    other = Tokenizer(Unigram([(p.piece, p.score) for p in model.pieces], 0, byte_fallback=True))
-    for doc_id, text in itertools.islice(sample_texts.items(), 100):
-        assert counts[doc_id] == len(other.encode(f" {text}".replace(" ", "▁")))
+def test_sample_documents_count_as_in_tokenizers(spark, data_dir, sample_texts, model):
+    library = Tokenizer(Unigram([(p.piece, p.score) for p in model.pieces], 0, byte_fallback=True))
+    assert dict(jobs.unigram_token_counts(spark, data_dir).collect()) == {
+        doc_id: len(library.encode(f" {text}".replace(" ", "▁")))
+        for doc_id, text in sample_texts.items()
+    }
 
 
-def test_odd_rows(spark, model, model_path):
+def test_sample_and_odd_rows_count_as_in_sentencepiece(spark, model, sample_texts, tmp_path):
+    # Runs of spaces have the stand-in score -1e9. Beside it, sentencepiece's unigram search no
+    # longer tells close scores apart, so it is brought into the range of the others.
+    for piece in model.pieces:
+        piece.score = max(piece.score, -len(model.pieces))
     rows = [(None, "no id"), (-1, None), (-2, "twice"), (-2, "twice"), (-3, "ab" * 100_000)]
-    plain = [text for text in ODD_TEXTS + random_texts(2000) if "  " not in text]
-    assert_counts_as_library(spark, model, model_path, rows + plain)
+    rows += [*sample_texts.values(), *ODD_TEXTS, *random_texts(2000)]
+    assert_counts_as_sentencepiece(spark, model, tmp_path, rows)
 
 
 def test_ties_go_to_the_longest_last_piece_and_unknown_runs_count_once(spark, tmp_path):
@@ -51,9 +54,8 @@ def test_ties_go_to_the_longest_last_piece_and_unknown_runs_count_once(spark, tm
     # Every piece costs its length, so all segmentations tie while their counts differ.
     for piece in ["▁", "a", "b", "ab", "ba", "aab", "abab", "bbb", "▁ab"]:
         model.pieces.add(piece=piece, score=-len(piece))
-    (path := tmp_path / "ties.model").write_bytes(model.SerializeToString())
     texts = ["".join(letters) for letters in itertools.product("ab", repeat=9)]
-    assert_counts_as_library(spark, model, path, [*texts, "a??b  ?é? ab ", "?"])
+    assert_counts_as_sentencepiece(spark, model, tmp_path, [*texts, "a??b  ?é? ab ", "?"])
 
 
 def test_empty_table(spark, model_path):
