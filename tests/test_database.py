@@ -17,6 +17,9 @@ def test_replacing_a_table_keeps_every_value_and_adds_no_rows(spark, shared_fold
     for table, rows in ((DAMAGE, damages), (DAMAGE, damages[1:]), (LOCATION, places)):
         database.replace(table, frame(spark, table, rows))
         assert tuples(database.read(table)) == tuples(frame(spark, table, rows))
+    with pytest.raises(ValueError, match="over 250 characters"):
+        database.replace(LOCATION, frame(spark, LOCATION, [{"id": 1, "location": "x" * 251}]))
+    assert database.read(LOCATION).count() == 1
 
 
 def test_address_and_credentials_come_from_the_session_and_are_never_shown(spark):

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, frame, query, tuples
+from wavetally.analytics.catalog import Catalog
 from wavetally.models.countries import predict_countries
 from wavetally.models.deadliness import predict_deadliness
 from wavetally.models.source_zones import assign_zones
@@ -15,7 +16,7 @@ from wavetally.models.suspects import rank_suspects
 from wavetally.models.wave_height import predict_heights
 from wavetally.plans import models, sql
 from wavetally.plans.inputs import stored_catalog
-from wavetally.schema import EVENT
+from wavetally.schema import DAMAGE, EVENT, TSUNAMI
 
 EARTH_KM = 6371
 
@@ -159,3 +160,41 @@ def test_heights_in_centimetres_rise_to_the_top(spark, large_dir):
     assert len(found) >= 0.8 * len(errors)
     assert (found.field == "max_water_height").mean() >= 0.9
     assert 30 <= (found.value / found.expected).median() <= 300
+
+
+def test_the_rarest_of_many_countries_still_moves_its_predictions(spark):
+    countries = ["rare"] * 2 + [f"country {number % 1_201}" for number in range(6_000)]
+    rows = [
+        {"id": key, "event_id": key, "tsunami_id": key, "country": country}
+        | {"max_water_height": 30.0 if key < 3 else 1 + key % 3 / 10}
+        | {"total_deaths": int(key < 3 or key % 4 == 0)}
+        for key, country in enumerate(countries, start=1)
+    ]
+    catalog = Catalog(*(frame(spark, table, rows) for table in (EVENT, TSUNAMI, DAMAGE)))
+    assert predict_heights(catalog).rows.where("tsunami_id = 1").first().predicted_height > 15
+    assert predict_deadliness(catalog).rows.where("tsunami_id = 1").first().probability > 0.7
+
+
+def test_errors_in_second_damage_rows_unlinked_rows_and_signs_rank_high(spark, data_dir):
+    # These errors are made up for the test.
+    great = {"earthquake_magnitude": 9.0, "max_water_height": 30.0, "runups_num": 500}
+    toll = {"total_injuries": 90_000, "total_houses_destroyed": 80_000, "total_missing": 9_000}
+    tsunamis = [{"id": -1} | great, {"id": -2, "max_water_height": -0.5}]
+    damages = [
+        {"id": -1, "tsunami_id": -1, "total_deaths": 50_000} | toll,
+        {"id": -2, "tsunami_id": -1, "total_deaths": 5} | toll,
+        {"id": -3, "total_deaths": 3_000_000, "total_injuries": 2, "total_houses_destroyed": 1},
+    ]
+    catalog = stored_catalog(spark, data_dir)
+    ranked = rank_suspects(
+        catalog._replace(
+            tsunamis=catalog.tsunamis.union(frame(spark, TSUNAMI, tsunamis)),
+            damages=catalog.damages.union(frame(spark, DAMAGE, damages)),
+        )
+    )
+    top = ranked.where(F.col("review_rank") <= 0.02 * ranked.count())
+    assert set(tuples(top, "tsunami_id", "damage_id", "field")) >= {
+        (-1, -2, "total_deaths"),
+        (-2, None, "max_water_height"),
+        (None, -3, "total_deaths"),
+    }

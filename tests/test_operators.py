@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.support import in_order, tuples
 from wavetally.operators import components, numbering, proximity
-from wavetally.operators.joins import join_many_to_one, relevant_to
+from wavetally.operators.joins import join_many_to_one, likely_in, relevant_to
 from wavetally.operators.numbering import number_rows, number_within, running_total
 from wavetally.operators.thinning import thin_out_copies
 from wavetally.session import session_settings
@@ -130,3 +130,26 @@ def test_chain_clusters_equal_those_of_all_pairs(spark, monkeypatch, direct_comp
     assert tuples(proximity.chain_clusters(rows, 1.0)) == in_order(
         (key, cluster, sizes[cluster]) for key, cluster in clusters.items()
     )
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+@pytest.mark.parametrize(
+    ("many_types", "one_types"),
+    [(["int"], ["bigint"]), (["bigint"], ["int"]), (["int", "double"], ["bigint", "smallint"])],
+)
+def test_salted_join_keeps_every_row_when_key_types_differ(spark, how, many_types, one_types):
+    on = ["a", "b"][: len(many_types)]
+
+    def keyed(rows, value, types, *others):
+        return rows.selectExpr(*(f"{kind}({value}) as {key}" for key, kind in zip(on, types)), *others)
+
+    many = keyed(spark.range(600), "if(id < 400, 7, nullif(id % 50, 0))", many_types, "id")
+    one = keyed(spark.range(30), "id", one_types, "-id as partner")
+    assert tuples(join_many_to_one(many, one, on, "id", how)) == tuples(many.join(one, on, how))
+
+
+def test_bloom_filter_keeps_every_named_row_and_few_others(spark):
+    batch = spark.range(0, 100_000, 50).selectExpr("int(id) as id")
+    passed = {key for (key,) in likely_in(spark.range(100_000), batch, ["id"]).collect()}
+    assert passed >= set(range(0, 100_000, 50))
+    assert len(passed) < 2_020

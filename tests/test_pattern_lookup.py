@@ -3,6 +3,8 @@
 import random
 from functools import cache
 
+import pytest
+
 from tests.support import frame, in_order, query, tuples
 from wavetally.ingest.places import look_up_places
 from wavetally.operators import pattern_search
@@ -58,10 +60,11 @@ def test_on_sample_data(spark, data_dir):
 
 def test_random_patterns_on_skewed_places(spark, as_if_large, monkeypatch):
     monkeypatch.setattr(pattern_search, "ROWS_PER_HAND", 7)
+    monkeypatch.setattr(pattern_search, "PATTERNS_PER_LANE", 5)
     # Made-up names, rich in the characters that patterns and regular expressions treat specially.
     rng = random.Random(7)
     letters = "aaabbbcé🌊-^[]%_\\.&\n"
-    classes = ["[a-b]", "[^a]", "[-a]", "[b-]", "[[%_]", "[]", "[c-a]", "[&&\\]"]
+    classes = ["[a-b]", "[^a]", "[-a]", "[b-]", "[[%_]", "[]", "[c-a]", "[&&\\]", "[é-🌊]"]
     tokens = [*letters, *"%%%%__", *classes]
 
     def text(pieces):
@@ -77,3 +80,29 @@ def test_random_patterns_on_skewed_places(spark, as_if_large, monkeypatch):
 def test_many_percent_signs_take_no_exponential_time(spark):
     lookups = [(1, "%", "%a" * 40 + "%[b]"), (2, "%", "%a" * 40)]
     assert look_up(spark, lookups, [(5, "x", "a" * 250)]) == [(1, None), (2, 5)]
+
+
+@pytest.mark.parametrize(
+    "pattern_for",
+    [
+        lambda code: f"%harbour%{code}%",
+        lambda code: "".join(f"[{letter}]" for letter in f"harbour {code}") + "%",
+        lambda code: "".join(f"[^{letter}]" for letter in code[1:]) + "%",
+    ],
+    ids=["common_then_rare", "small_classes", "wide_classes"],
+)
+def test_candidate_pairs_grow_with_the_patterns_alone(spark, monkeypatch, pattern_for):
+    candidates, pairs = pattern_search._candidates, []
+
+    def counting(*arguments):
+        pairs[-1] += candidates(*arguments).count()
+        return candidates(*arguments)
+
+    monkeypatch.setattr(pattern_search, "_candidates", counting)
+    for size in (300, 1200):
+        codes = [f"{number:06}" for number in random.Random(size).sample(range(10**6), size)]
+        places = [(key, "x", f"harbour {code} bay") for key, code in enumerate(codes)]
+        lookups = [(key, "%", pattern_for(code)) for key, code in enumerate(codes[::3])]
+        pairs.append(0)
+        assert all(found in (0, 3 * key) for key, found in look_up(spark, lookups, places))
+    assert pairs[1] <= 4.4 * pairs[0]

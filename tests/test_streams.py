@@ -1,16 +1,28 @@
 """Streams whose ids or choice of copy are open, and what all streams do after a failure."""
 
+from contextlib import contextmanager
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import arrow_table, assert_matches_sql, csv_line, query, tuples, write_catalog
+from tests.support import (
+    arrow_table,
+    assert_matches_sql,
+    csv_line,
+    frame,
+    query,
+    tuples,
+    write_catalog,
+)
 from wavetally import cli
 from wavetally.analytics.catalog import Catalog
 from wavetally.ingest.loading import QUARANTINE
+from wavetally.operators.joins import join_many_to_one
 from wavetally.plans import sql, streams
-from wavetally.schema import DAMAGE, EVENT, LINKED_TABLES, LOCATION, TSUNAMI
-from wavetally.sources.tables import CATALOG_RECORDS
+from wavetally.schema import EVENT, LINKED_TABLES, LOCATION
+from wavetally.sources import catalog_files
+from wavetally.sources.tables import CATALOG_LINES, CATALOG_RECORDS
 from wavetally.storage.store import Store
 from wavetally.streaming import intake, monitors
 from wavetally.streaming.impact_feed import IMPACT_FEED, impact_feed
@@ -24,6 +36,40 @@ def folder(request):
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture(params=["before_commit", "after_commit"])
+def failure(request, monkeypatch):
+    """A block in which the first micro-batch breaks off."""
+    publish = Store.publish
+
+    def failing_publish(*arguments):
+        if request.param == "after_commit":
+            publish(*arguments)
+        raise OSError("stopped")
+
+    @contextmanager
+    def block():
+        with monkeypatch.context() as patch:
+            patch.setattr(Store, "publish", failing_publish)
+            with pytest.raises(StreamingQueryException, match="stopped"):
+                yield
+
+    return block
+
+
+@pytest.fixture
+def feed(spark, store, tmp_path):
+    """Deliver rows by their table's name, and let the impact feed catch up."""
+
+    def catch_up(**rows):
+        for table in LINKED_TABLES:
+            deliver(tmp_path / table.name, table, *rows.get(table.name, ()))
+        inboxes = (parquet_stream(spark, str(tmp_path / t.name), t) for t in LINKED_TABLES)
+        impact_feed(Catalog(*inboxes)).catch_up(store)
+        return tuples(store.read(IMPACT_FEED), "damage_id", "year")
+
+    return catch_up
+
+
 def deliver(inbox, table, *rows):
     inbox.mkdir(exist_ok=True)
     pq.write_table(arrow_table(table, rows), inbox / f"{len(list(inbox.iterdir()))}.parquet")
@@ -59,7 +105,6 @@ def test_streamed_places_keep_known_ids_and_get_distinct_new_ones(spark, folder,
     assert len({key for key, *_ in stored}) == len(stored)
 
 
-@pytest.mark.parametrize("committed", [False, True], ids=["before_commit", "after_commit"])
 @pytest.mark.parametrize(
     ("make_job", "table", "columns", "expected"),
     [
@@ -70,41 +115,67 @@ def test_streamed_places_keep_known_ids_and_get_distinct_new_ones(spark, folder,
     ids=["totals", "distinct", "places"],
 )
 def test_failure_loses_and_doubles_nothing(
-    spark, store, tmp_path, monkeypatch, committed, make_job, table, columns, expected
+    spark, store, tmp_path, failure, make_job, table, columns, expected
 ):
-    inbox, publish = tmp_path / "inbox", Store.publish
+    inbox = tmp_path / "inbox"
 
     def catch_up(first_id, countries):
         records = ({"record_id": n, "country": name} for n, name in enumerate(countries, first_id))
         deliver(inbox, CATALOG_RECORDS, *records)
         make_job(parquet_stream(spark, str(inbox), CATALOG_RECORDS)).catch_up(store)
 
-    def failing_publish(*arguments):
-        if committed:
-            publish(*arguments)
-        raise OSError("stopped")
-
     catch_up(1, "a")
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
-        patch.setattr(Store, "publish", failing_publish)
+    with failure():
         catch_up(2, "ab")
     catch_up(4, "abc")
     assert tuples(store.read(table), *columns) == expected
 
 
-def test_children_wait_for_their_parents_in_any_order(spark, store, tmp_path):
-    def arrive(table, *rows):
-        deliver(tmp_path / table.name, table, *rows)
-        inboxes = (parquet_stream(spark, str(tmp_path / t.name), t) for t in LINKED_TABLES)
-        impact_feed(Catalog(*inboxes)).catch_up(store)
-        return tuples(store.read(IMPACT_FEED), "damage_id", "year")
+def test_children_wait_for_their_parents_in_any_order_and_through_a_failure(feed, failure):
+    assert feed(Damage=[{"id": 1, "tsunami_id": 5}, {"id": 2, "tsunami_id": 6}, {"id": 3}]) == []
+    assert feed(Tsunami=[{"id": 5, "event_id": 9}]) == []
+    with failure():
+        feed(Event=[{"id": 9, "year": 1960}])
+    assert feed(Damage=[{"id": 4, "tsunami_id": 5}]) == [(1, 1960), (4, 1960)]
+
+
+def test_joined_rows_stay_flat_despite_old_and_dangling_links(feed, monkeypatch):
+    joined = []
+
+    def counting(children, parents, on, *arguments):
+        if on == ["event_id"]:
+            joined.append(children.count() + parents.count())
+        return join_many_to_one(children, parents, on, *arguments)
 
-    for table in LINKED_TABLES:
-        (tmp_path / table.name).mkdir()
-    assert arrive(DAMAGE, {"id": 1, "tsunami_id": 5}, {"id": 2, "tsunami_id": 6}, {"id": 3}) == []
-    assert arrive(TSUNAMI, {"id": 5, "event_id": 9}) == []
-    assert arrive(EVENT, {"id": 9, "year": 1960}) == [(1, 1960)]
-    assert arrive(DAMAGE, {"id": 4, "tsunami_id": 5}) == [(1, 1960), (4, 1960)]
+    monkeypatch.setattr("wavetally.streaming.impact_feed.join_many_to_one", counting)
+    for first in range(0, 2_000, 200):
+        ids = range(first, first + 200, 2)
+        links = [0, 10**9, first + 201, *ids[3:]]
+        tsunamis = [{"id": key, "event_id": link} for key, link in zip(ids, links)]
+        feed(Event=[{"id": key} for key in ids], Tsunami=tsunamis)
+    assert joined == [200] + [201] * 9
+
+
+def test_backlog_loads_in_bounded_batches_of_whole_files_through_a_failure(
+    spark, store, tmp_path, monkeypatch, failure
+):
+    monkeypatch.setattr(catalog_files, "VOLUME_BITS", 2)
+    endings = {1: csv_line(year=1), 2: "too,short", 3: csv_line(year=3)}
+    lines = [
+        {"file_id": file_id, "line_no": line_no, "line": line}
+        for file_id, ending in endings.items()
+        for line_no, line in enumerate(["", "", csv_line(year=file_id), ending], start=1)
+    ]
+    catalog_files.restore_files(frame(spark, CATALOG_LINES, lines), f"{tmp_path}/inbox/sent")
+
+    def catch_up():
+        intake.watch_catalog_folder(spark, f"{tmp_path}/inbox", 2, restored=True).catch_up(store)
+
+    with failure():
+        catch_up()
+    catch_up()
+    assert store.snapshot().manifest.batches == {"CatalogFiles": 2}
+    assert tuples(store.read(EVENT), "year") == [(1,), (1,), (3,), (3,)]
 
 
 def test_watched_folder_outlives_a_faulty_file_and_starts_over_after_a_reset(store, tmp_path):

@@ -17,6 +17,7 @@ from wavetally.sources.catalog_files import PREAMBLE_RECORDS
 from wavetally.sources.database import Database
 from wavetally.storage.store import ConcurrentChangeError, Store
 from wavetally.streaming.intake import watch_catalog_folder
+from wavetally.streaming.job import FILES_PER_BATCH
 
 # Exit statuses. Python itself uses 1 for a crash.
 REFUSED = 2
@@ -53,7 +54,7 @@ def _act(spark: SparkSession, arguments: Namespace) -> object:
                 keep_hour=arguments.keep_hour,
             )
         case "watch":
-            job = watch_catalog_folder(spark, arguments.folder)
+            job = watch_catalog_folder(spark, arguments.folder, arguments.files_per_batch)
             return job.start(application.store, arguments.every).awaitTermination()
         case "report":
             return application.report(*arguments.numbers, folder=arguments.output)
@@ -103,6 +104,7 @@ def _parser() -> ArgumentParser:
 
     watch = on_store("watch", watch_catalog_folder)
     watch.add_argument("folder")
+    watch.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH, metavar="N")
     watch.add_argument("--every", help="such as '1 minute'; default: catch up once and stop")
 
     commands.add_parser("jobs", help="List the ready-made jobs.")

@@ -7,6 +7,9 @@ one that isn't. A pattern with unclosed or empty brackets matches nothing.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Classes are spelled out from the left for as long as that gives no more variants than this.
+MAX_VARIANTS = 32
+
 _WILDCARD = r"\[[^\]]*+\]|[%_\[]"
 _NO_CHARACTER = r"\P{all}"
 
@@ -20,6 +23,22 @@ def literal_runs(pattern: Column) -> Column:
     return F.split(pattern, _WILDCARD)
 
 
+def variants(pattern: Column) -> Column:
+    """Patterns without classes that between them match all that ``pattern`` does, and maybe more.
+
+    Small classes are spelled out, and the others become ``_``.
+    """
+
+    def extend(starts: Column, choices: Column) -> Column:
+        endings = F.when(F.size(starts) * F.size(choices) <= MAX_VARIANTS, choices)
+        endings = F.coalesce(endings, F.array(F.lit("_")))
+        grown = F.transform(starts, lambda start: F.transform(endings, lambda e: F.concat(start, e)))
+        return F.flatten(grown)
+
+    spelled = F.aggregate(F.transform(_tokens(pattern), _choices), F.array(F.lit("")), extend)
+    return F.when(pattern.contains("["), spelled).otherwise(F.array(pattern))
+
+
 def prepare(pattern: Column) -> Column:
     """What ``matches`` needs to know of a pattern, worked out once for all the texts it meets."""
     runs = literal_runs(pattern)
@@ -36,26 +55,53 @@ def prepare(pattern: Column) -> Column:
 def matches(text: Column, prepared: Column) -> Column:
     """Whether a whole text matches a prepared pattern.
 
-    Spark compiles a regular expression anew for every row, so that is the last resort. The two
-    literal ends rule out most texts, and settle a pattern whose only wildcard is one ``%``.
+    The two literal ends rule out most texts, and settle a pattern whose only wildcard is one ``%``.
+    For the rest, ``regexp_instr`` compiles once for a run of rows with one pattern; ``regexp_like``
+    would do so for every row.
     """
     start, end, regex = prepared["start"], prepared["end"], prepared["regex"]
     return (
         F.when(~(text.startswith(start) & text.endswith(end)), False)
-        .when(regex.isNotNull(), F.regexp_like(text, regex))
+        .when(regex.isNotNull(), F.regexp_instr(text, regex) > 0)
         .when(prepared["is_open"], F.length(text) >= F.length(start) + F.length(end))
         .otherwise(text == start)
     )
 
 
+def _tokens(pattern: Column) -> Column:
+    return F.regexp_extract_all(pattern, F.lit(rf"{_WILDCARD}|[^%_\[]++"), 0)
+
+
+def _members(brackets: Column) -> Column:
+    """The characters and ranges that a class lists."""
+    listed = F.regexp_extract(brackets, r"(?s)\[\^?+(.*)\]", 1)
+    return F.regexp_extract_all(listed, F.lit("(?s).-.|."), 0)
+
+
+def _choices(token: Column) -> Column:
+    """What may stand for a token in a variant. A listed wildcard character becomes ``_``."""
+
+    def characters(member: Column) -> Column:
+        low, high = F.ascii(member), F.ascii(F.substring(member, -1, 1))
+        # Spark's char reaches only as far as Latin-1.
+        is_small = (low < high) & (high < 256)
+        spelled = F.when(is_small, F.transform(F.sequence(low, high), lambda code: F.char(code)))
+        return F.coalesce(F.when(F.length(member) == 1, F.array(member)), spelled, any_one)
+
+    any_one = F.array(F.lit("_"))
+    listed = F.flatten(F.transform(_members(token), characters))
+    plain = F.transform(listed, lambda character: F.translate(character, "%[", "__"))
+    classes = F.when(token.startswith("[^"), any_one).when(token.startswith("["), plain)
+    return classes.otherwise(F.array(token))
+
+
 def _to_regex(pattern: Column) -> Column:
     """The regular expression that accepts what a pattern matches.
 
     What follows a ``%`` is fixed at its first occurrence, which loses no match and keeps a pattern
     with many ``%`` from taking exponential time.
     """
-    tokens = F.regexp_extract_all(pattern, F.lit(rf"{_WILDCARD}|[^%_\[]++"), 0)
-    body = F.array_join(F.transform(tokens, _token_regex), "")
+    body = F.array_join(F.transform(_tokens(pattern), _token_regex), "")
     return F.concat(F.lit(r"(?s)\A(?>"), body, F.lit(r"\z)"))
 
 
@@ -70,8 +116,7 @@ def _token_regex(token: Column) -> Column:
 
 
 def _class_regex(brackets: Column) -> Column:
-    listed = F.regexp_extract(brackets, r"(?s)\[\^?+(.*)\]", 1)
-    members = F.transform(F.regexp_extract_all(listed, F.lit("(?s).-.|."), 0), _member_regex)
+    members = F.transform(_members(brackets), _member_regex)
     opening = F.when(brackets.startswith("[^"), "[^").otherwise("[")
     return F.concat(opening, F.array_join(members, ""), F.lit("]"))
 

@@ -43,16 +43,15 @@ def get_or_create_locations(change: Change, records: DataFrame) -> DataFrame:
     sightings = place_fields(records, ["record_id"])
     places = register_places(change, sightings, "record_id")
     created = F.col("known_id").isNull() & F.col("record_id").eqNullSafe(F.col("first_seen"))
-    return join_many_to_one(sightings, places, PLACE, "record_id", "left").select(
-        "record_id", *PLACE, "location_id", created.alias("created")
-    )
+    placed = _with_places(sightings, places, "record_id")
+    return placed.select("record_id", *PLACE, "location_id", created.alias("created"))
 
 
 def link_events_to_locations(change: Change) -> None:
     """Complete Location from the stored events, and record each event's place in EventLocation."""
     events = change.base.read(EVENT).select(F.col("id").alias("event_id"), *PLACE).fillna("")
     places = register_places(change, events, "event_id")
-    change.replace(EVENT_LOCATION, join_many_to_one(events, places, PLACE, "event_id", "left"))
+    change.replace(EVENT_LOCATION, _with_places(events, places, "event_id"))
 
 
 def location_usage(snapshot: Snapshot) -> DataFrame:
@@ -68,3 +67,9 @@ def look_up_places(lookups: DataFrame, locations: DataFrame) -> DataFrame:
     answers = first_matches(requests, locations, PLACE)
     answered = join_many_to_one(requests, answers, PLACE, "lookup_id", "left")
     return answered.groupBy("lookup_id").agg(F.min("id").alias("location_id"))
+
+
+def _with_places(sightings: DataFrame, places: DataFrame, key: str) -> DataFrame:
+    """Registered places have been counted, so finding the hot ones takes no pass of its own."""
+    counts = places.withColumnRenamed("sightings", "count")
+    return join_many_to_one(sightings, places, PLACE, key, "left", counts)

@@ -9,7 +9,8 @@ transforms of bounded shards, so Spark's part is to bring all equal windows into
    frequent anchor is its own route.
 3. Collapse equal pieces, pack whole routes into shards, and search each shard.
 4. Search a route that is too heavy for a shard, such as one stock phrase in endless contexts, as a
-   corpus of its own with whole windows as anchors, which spreads it evenly.
+   corpus of its own with whole windows as anchors. A route then has only a few distinct windows,
+   so however often these occur, its pieces collapse to few.
 
 Hashes only decide where windows meet. Whether they are equal is settled on their bytes.
 """
@@ -36,6 +37,7 @@ SHARD_BYTES = 256 * 1024
 HEAVY_ROUTE_BYTES = 1024 * 1024
 PIECE_WINDOWS = 2048
 RARE_ANCHOR_USES = 16
+WINDOWS_PER_SPLIT_ROUTE = 64
 
 
 def remove_repeated_passages(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
@@ -79,7 +81,7 @@ def _repeated_windows(texts: DataFrame, window: int, anchor_length: int) -> Data
         heavy = written(weights.where(F.col("weight") > HEAVY_ROUTE_BYTES).select("route"))
 
     if heavy is None or heavy.isEmpty():
-        found = written(_search_shards(distinct, window))
+        found = _search_shards(distinct, window)
     else:
         light, crowded = (
             join_many_to_one(distinct, heavy, ["route"], "piece", how)
@@ -89,9 +91,10 @@ def _repeated_windows(texts: DataFrame, window: int, anchor_length: int) -> Data
         copies = F.explode(F.array_repeat("data", F.least("copies", F.lit(2)).cast("int")))
         corpus = crowded.select(F.col("piece").alias("key"), copies.alias("data"))
         deeper = _repeated_windows(corpus, window, window).withColumnRenamed("key", "piece")
-        found = written(_search_shards(light, window).unionByName(deeper))
+        found = _search_shards(light, window).unionByName(deeper)
 
-    by_piece = found.groupBy("piece").agg(F.collect_set(F.struct("first", "end")).alias("ranges"))
+    ranges = F.collect_set(F.struct("first", "end")).alias("ranges")
+    by_piece = written(found.groupBy("piece").agg(ranges))
     placed = join_many_to_one(pieces.select("key", "offset", "piece"), by_piece, ["piece"], "key")
     return placed.select("key", "offset", F.inline("ranges")).selectExpr(
         "key", "`offset` + first as first", "`offset` + `end` as `end`"
@@ -114,9 +117,13 @@ def _pieces(texts: DataFrame, window: int, anchor_length: int) -> DataFrame:
 
     schema = "key binary, first int, `end` int, anchor bigint, uses bigint"
     runs = written(texts.mapInArrow(find_anchors, schema))
+    if anchor_length < window:
+        is_rare, region = F.col("uses") <= RARE_ANCHOR_USES, PIECE_WINDOWS
+        route = F.when(is_rare, F.col("place")).otherwise(F.col("anchor"))
+    else:
+        route, region = F.col("place"), WINDOWS_PER_SPLIT_ROUTE
     # Places sort by text first, so that all anchors of a copied passage choose the same copy.
-    place = F.xxhash64("key").bitwiseXOR(F.floor(F.col("first") / PIECE_WINDOWS))
-    route = F.when(F.col("uses") > RARE_ANCHOR_USES, F.col("anchor")).otherwise(F.col("place"))
+    place = F.xxhash64("key").bitwiseXOR(F.floor(F.col("first") / region))
     usage = runs.groupBy("anchor").agg(F.sum("uses").alias("uses"), F.min(place).alias("place"))
     routes = written(usage.where("uses > 1").select("anchor", route.alias("route")))
 

@@ -16,7 +16,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wavetally.analytics.catalog import Catalog, tsunamis_with_events
+from wavetally.analytics.catalog import Catalog
+from wavetally.operators.joins import join_many_to_one
 from wavetally.operators.numbering import running_total
 from wavetally.schema import ddl
 from wavetally.storage.scratch import materialize
@@ -38,24 +39,23 @@ FIELDS = [*MAGNITUDES, *LOG_OFFSETS]
 
 # No real measure goes beyond this on its scale; those that do are scored but not learnt from.
 _PLAUSIBLE_LIMIT = 15
+# Where a negative height, count or cost lies on its scale: far from anything possible.
+_IMPOSSIBLE = -100.0
 _MIN_SPREAD = 0.1
 _MIN_EIGENVALUE = 0.05
-_CONTEXT = ["tsunami_id", "event_id", "year", "country", "location"]
+_CONTEXT = ["tsunami_id", "damage_id", "event_id", "year", "country", "location"]
 
 
 def rank_suspects(catalog: Catalog) -> DataFrame:
-    """Every linked tsunami that has a measure, with its ``review_rank``; 1 is the most doubtful.
+    """Every record that has a measure, with its ``review_rank``; 1 is the most doubtful.
 
+    A record is a damage row with its tsunami, or either of them alone; broken links drop nothing.
     ``field`` names the measure that fits worst, ``value`` is what is stored and ``expected`` what
-    the other measures suggest. Of several damage rows, the largest figures are judged. Negative
-    heights and counts are placeholders and count as unknown.
+    the other measures suggest. Negative heights, counts and costs are impossible, and rank first.
     """
-    impact = [name for name in FIELDS if name in catalog.damages.columns]
-    worst = catalog.damages.groupBy("tsunami_id").agg(*(F.max(name).alias(name) for name in impact))
-    linked = tsunamis_with_events(catalog).join(worst, "tsunami_id", "left")
     scaled = [_scaled(name) for name in FIELDS]
     records = (
-        materialize(linked.select(*_CONTEXT, *FIELDS))
+        materialize(_records(catalog).select(*_CONTEXT, *FIELDS))
         .where(F.coalesce(*scaled).isNotNull())
         .withColumn("scaled", F.array(*scaled))
     )
@@ -69,15 +69,28 @@ def rank_suspects(catalog: Catalog) -> DataFrame:
         F.get(F.array(*FIELDS), "worst").alias("value"),
         F.when(offset.isNull(), F.col("expected")).otherwise(unscaled).alias("expected"),
     )
-    most_doubtful_first = [F.desc("score"), F.asc("tsunami_id")]
+    most_doubtful_first = [F.desc("score"), F.asc("tsunami_id"), F.asc("damage_id")]
     ranked = running_total(materialize(scored), most_doubtful_first, F.lit(1), "review_rank")
     return ranked.select("review_rank", *scored.columns)
 
 
+def _records(catalog: Catalog) -> DataFrame:
+    """The full outer join of damage rows and tsunamis, beside the events that these have."""
+    events, tsunamis, damages = (
+        rows.withColumnRenamed("id", key)
+        for rows, key in zip(catalog, ("event_id", "tsunami_id", "damage_id"), strict=True)
+    )
+    tsunamis = materialize(join_many_to_one(tsunamis, events, ["event_id"], "tsunami_id", "left"))
+    unharmed = tsunamis.join(damages.select("tsunami_id").distinct(), "tsunami_id", "left_anti")
+    harmed = join_many_to_one(damages, tsunamis, ["tsunami_id"], "damage_id", "left")
+    return harmed.unionByName(unharmed, allowMissingColumns=True)
+
+
 def _scaled(name: str) -> Column:
+    value = F.col(name)
     if name in MAGNITUDES:
-        return F.col(name)
-    return F.when(F.col(name) >= 0, F.log(F.col(name) + LOG_OFFSETS[name]))
+        return value
+    return F.when(value < 0, _IMPOSSIBLE).otherwise(F.log(value + LOG_OFFSETS[name]))
 
 
 def _learn(records: DataFrame) -> tuple[np.ndarray, np.ndarray]:

@@ -5,14 +5,14 @@ from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.ml import Estimator, Pipeline
-from pyspark.ml.feature import CountVectorizer, VectorAssembler
+from pyspark.ml.feature import HashingTF, VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 TEST_EVERY = 5
-# Only the commonest categories get a weight of their own, which bounds the size of a model.
-MAX_CATEGORIES = 1_000
+# Categories are hashed onto this many weights, so a model has a bounded size and omits none.
+CATEGORY_WEIGHTS = 2**17
 TYPICAL_MAGNITUDE = 7
 
 _log = logging.getLogger(__name__)
@@ -58,9 +58,9 @@ def model_inputs(numbers: Sequence[Column], categories: Sequence[str]) -> list[C
 def fit_linear(examples: DataFrame, learner: Estimator) -> DataFrame:
     """Fit ``learner`` to the ``label`` of the train rows alone, and apply it to all rows."""
     examples = examples.withColumn("numbers", array_to_vector(F.col("numbers")))
-    encoder = CountVectorizer(inputCol="categories", outputCol="indicators")
+    encoder = HashingTF(numFeatures=CATEGORY_WEIGHTS, inputCol="categories", outputCol="indicators")
     assembler = VectorAssembler(inputCols=["numbers", "indicators"], outputCol="features")
-    pipeline = Pipeline(stages=[encoder.setVocabSize(MAX_CATEGORIES), assembler, learner])
+    pipeline = Pipeline(stages=[encoder, assembler, learner])
     return pipeline.fit(with_role(examples, "train")).transform(examples)
 
 

@@ -32,7 +32,8 @@ def predict_heights(catalog: Catalog) -> training.Predictions:
     mean, spread = training.with_role(examples, "train").agg(F.avg("label"), F.std("label")).first()
     baseline = F.lit(mean or 0.0)
     if spread:
-        scored = training.fit_linear(examples, LinearRegression(regParam=0.01, solver="normal"))
+        learner = LinearRegression(regParam=0.01, solver="l-bfgs", tol=1e-4)
+        scored = training.fit_linear(examples, learner)
     else:
         scored = examples.withColumn("prediction", baseline)
 

@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Sequence
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -16,6 +17,8 @@ HOT_KEY_ROWS = 100_000
 SALTS_PER_PARTITION = 16
 # Beyond this many keys for each partition, none can hold over a quarter of an average partition.
 HOT_KEYS_PER_PARTITION = 4
+# A Bloom filter has at most this many 64-bit words. At 20 million keys it lets 1% of others pass.
+BLOOM_WORDS = 2**22
 
 
 def join_many_to_one(
@@ -66,6 +69,22 @@ def relevant_to(table: DataFrame, batch: DataFrame, on: Sequence[str]) -> DataFr
     return table.join(F.broadcast(keys.distinct()), list(on), "left_semi")
 
 
+def likely_in(table: DataFrame, batch: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Every row of ``table`` whose key is in ``batch``, and few others, without shuffling it.
+
+    What is broadcast is a blocked Bloom filter of bounded size, however large the batch.
+    """
+    key_hash = _key_hash(table, batch, on)
+    word = F.pmod(key_hash, F.lit(BLOOM_WORDS))
+    # A shift uses only the lowest six bits of its distance.
+    distances = (F.shiftrightunsigned(key_hash, skipped).cast("int") for skipped in (40, 46, 52, 58))
+    ones = (F.call_function("shiftleft", F.lit(1).cast("bigint"), bit) for bit in distances)
+    bits = reduce(lambda some, more: some.bitwiseOR(more), ones)
+    bloom = batch.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return table.join(F.broadcast(bloom), passes, "left_semi")
+
+
 def _key_hash(many: DataFrame, one: DataFrame, on: Sequence[str]) -> Column:
     """A hash on which both sides agree: an int and a bigint of one value would hash differently."""
     common = many.select(*on).union(one.select(*on)).schema

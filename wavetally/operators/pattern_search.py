@@ -1,8 +1,10 @@
 """Matching many search patterns against many rows, without trying every pair.
 
-Whatever a pattern matches must contain the pattern's literal text. So each pattern offers
-*anchors*: per column, its whole text, its start, its end or a piece of its middle. Rows are indexed
-under the same kinds of piece, and a pattern is tried only on the rows that share its rarest anchor.
+Whatever a pattern matches must contain its literal text, once its small classes are spelled out. So
+each such *variant* offers *anchors*: per column, its whole text, its length, its start, its end or
+any piece between. Rows are indexed under the same kinds of piece, and a pattern is tried only on
+the rows that share a variant's rarest anchor. It takes them in growing ranges of ids, and retires
+at its first match.
 
 A piece's *shape* is where it is cut from a text: an offset and a length, as ``substr`` takes them.
 """
@@ -14,18 +16,26 @@ from operator import and_, or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wavetally.functions.patterns import has_wildcards, literal_runs, matches, prepare
+from wavetally.functions.patterns import has_wildcards, literal_runs, matches, prepare, variants
 from wavetally.operators.joins import join_many_to_one
+from wavetally.operators.numbering import number_within
+from wavetally.session import shuffle_partitions
 from wavetally.storage.scratch import materialize
 
 # Pieces are cut to these lengths, which bounds the shapes that rows are indexed under.
-EDGE_LENGTHS = (24, 16, 12, 8, 6, 4, 2, 1)
-MIDDLE_LENGTHS = (8, 4, 2, 1)
-# The rows under a common anchor are dealt into hands of about this size, each its own join key.
-ROWS_PER_HAND = 1_000
+EDGE_LENGTHS = (24, 16, 12, 8, 6, 4, 3, 2, 1)
+MIDDLE_LENGTHS = (8, 6, 4, 3, 2, 1)
+# The rows under an anchor are dealt, by id, into hands, and its patterns into lanes. A join key is
+# one hand and one lane, so that neither side of a common anchor piles up in a task.
+ROWS_PER_HAND = 64
+PATTERNS_PER_LANE = 1_000
+# Each pass reaches this many times as far as the one before.
+GROWTH = 8
 
 _ANYWHERE = 0
 _WHOLE_LENGTH = 2**31 - 1
+# In place of a shape's length: the piece is the number of characters in the text.
+_COUNTED = -1
 
 
 def first_matches(patterns: DataFrame, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -43,34 +53,74 @@ def first_matches(patterns: DataFrame, rows: DataFrame, columns: Sequence[str])
 
 def _search(patterns: DataFrame, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     anchors = materialize(_pattern_anchors(patterns, columns))
+    offered = anchors.select("anchor").distinct()
     index = _index_rows(rows, anchors, columns)
+    index = materialize(join_many_to_one(index, offered, ["anchor"], "id", "left_semi").distinct())
+    searching = materialize(_rarest_anchors(anchors, index))
 
-    # An anchor without rows proves that its pattern matches nothing.
+    lanes = searching.groupBy("anchor").agg(F.ceil(F.count("*") / PATTERNS_PER_LANE).alias("lanes"))
+    hands = materialize(_deal(join_many_to_one(index, lanes, ["anchor"], "id"), columns))
+    searching = join_many_to_one(searching, lanes, ["anchor"], "pattern")
+
+    all_match = reduce(and_, (matches(F.col(name), F.col(f"{name}_test")) for name in columns))
+    found, first, end = [], 0, 1
+    while not found or not searching.isEmpty():
+        matched = _candidates(searching, hands, first, end, columns).where(all_match)
+        found.append(materialize(matched.groupBy("pattern", "anchor").agg(F.min("id").alias("id"))))
+        unfinished = searching.where(F.col("hands") > end)
+        searching = unfinished.join(found[-1], ["pattern", "anchor"], "left_anti")
+        first, end = end, end * GROWTH
+    firsts = reduce(DataFrame.union, found).groupBy("pattern").agg(F.min("id").alias("id"))
+    return firsts.select("pattern.*", "id")
+
+
+def _rarest_anchors(anchors: DataFrame, index: DataFrame) -> DataFrame:
+    """Each ``pattern`` with the best ``anchor`` of each variant, and that anchor's ``hands``."""
     sizes = index.groupBy("anchor").agg(F.count("*").alias("size"))
-    sizes = sizes.join(anchors.select("anchor").distinct(), "anchor", "left_semi")
     offers = join_many_to_one(anchors, sizes, ["anchor"], "pattern", "left").fillna(0, ["size"])
     hands = F.ceil(F.min("size") / ROWS_PER_HAND).alias("hands")
-    rarest = offers.groupBy("pattern").agg(F.min_by("anchor", "size").alias("anchor"), hands)
-    chosen = materialize(rarest.where("hands > 0"))
-
-    dealt = join_many_to_one(index, chosen.select("anchor", "hands").distinct(), ["anchor"], "id")
-    dealt = dealt.withColumn("hand", F.pmod(F.xxhash64("id"), F.col("hands")))
-    probes = chosen.withColumns({f"{name}_test": prepare(chosen.pattern[name]) for name in columns})
-    probes = probes.withColumn("hand", F.explode(F.sequence(F.lit(0), F.col("hands") - 1)))
-    all_match = reduce(and_, (matches(F.col(name), F.col(f"{name}_test")) for name in columns))
-    found = dealt.join(probes, ["anchor", "hand"]).where(all_match)
-    return found.groupBy("pattern").agg(F.min("id").alias("id")).select("pattern.*", "id")
+    rarest = F.min_by("anchor", "size").alias("anchor")
+    # An anchor without rows proves that its variant matches nothing.
+    chosen = offers.groupBy("pattern", "variant").agg(rarest, hands).where("hands > 0")
+    return chosen.drop("variant").distinct()
+
+
+def _deal(index: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The ``rows`` of each ``hand`` of each anchor. Hand 0 has the smallest ids."""
+    ranked = number_within(index, "anchor", "id", "rank")
+    hand = F.floor((F.col("rank") - 1) / ROWS_PER_HAND).alias("hand")
+    rows = F.collect_list(F.struct("id", *columns)).alias("rows")
+    return ranked.groupBy("anchor", "lanes", hand).agg(rows)
+
+
+def _candidates(
+    searching: DataFrame, hands: DataFrame, first: int, end: int, columns: Sequence[str]
+) -> DataFrame:
+    """Each pattern beside each row of its anchor's hands from ``first`` up to ``end``."""
+    key, lanes = ["anchor", "hand", "lane"], F.col("lanes")
+    probes = (
+        searching.withColumns({f"{name}_test": prepare(F.col("pattern")[name]) for name in columns})
+        .withColumn("lane", F.pmod(F.xxhash64("pattern"), lanes))
+        .withColumn("hand", F.explode(F.sequence(F.lit(first), F.least("hands", F.lit(end)) - 1)))
+        .repartition(shuffle_partitions(hands.sparkSession), *key)
+    )
+    due = hands.where(F.col("hand").between(first, end - 1))
+    copied = due.withColumn("lane", F.explode(F.sequence(F.lit(0), lanes - 1))).drop("lanes")
+    return probes.join(copied.hint("shuffle_hash"), key).select("*", F.inline("rows"))
 
 
 def _pattern_anchors(patterns: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Every ``anchor`` that each ``pattern`` offers, with the ``shapes`` of its pieces."""
-    anchors = patterns.select(F.struct(*columns).alias("pattern"))
+    """Every ``anchor`` of each ``variant`` of each ``pattern``, with its pieces' ``shapes``."""
+    anchors = patterns.withColumn("pattern", F.struct(*columns))
+    for name in columns:
+        anchors = anchors.withColumn(name, F.explode(variants(F.col(name))))
+    anchors = anchors.withColumn("variant", F.struct(*columns))
     for name in columns:
-        anchors = anchors.withColumn("runs", literal_runs(F.col("pattern")[name]))
-        anchors = anchors.withColumn(name, F.explode(_pieces(F.col("runs"))))
+        anchors = anchors.withColumn("runs", literal_runs(F.col(name)))
+        anchors = anchors.withColumn(name, F.explode(_pieces(F.col(name), F.col("runs"))))
     shapes = F.struct(*(F.col(name)["shape"].alias(name) for name in columns))
     anchor = F.xxhash64(shapes, *(F.col(name)["text"] for name in columns))
-    return anchors.select("pattern", shapes.alias("shapes"), anchor.alias("anchor"))
+    return anchors.select("pattern", "variant", shapes.alias("shapes"), anchor.alias("anchor"))
 
 
 def _index_rows(rows: DataFrame, anchors: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -85,26 +135,36 @@ def _index_rows(rows: DataFrame, anchors: DataFrame, columns: Sequence[str]) ->
         everywhere = F.sequence(F.lit(1), F.greatest(F.length(name) - shape.length + 1, F.lit(1)))
         offsets = F.when(shape.offset == _ANYWHERE, everywhere).otherwise(F.array(shape.offset))
         index = index.withColumn(f"{name}_offset", F.explode(offsets))
-        pieces.append(F.substr(name, f"{name}_offset", shape.length))
+        cut = F.substr(name, f"{name}_offset", shape.length)
+        counted = F.when(shape.length == _COUNTED, F.length(name).cast("string"))
+        pieces.append(counted.otherwise(cut))
     return index.select("id", *columns, F.xxhash64("shapes", *pieces).alias("anchor"))
 
 
-def _pieces(runs: Column) -> Column:
-    """A literal's whole text; else the start, the end and the longest inner run of a pattern."""
+def _pieces(variant: Column, runs: Column) -> Column:
+    """A literal's whole text; else a variant's start, end and length, and its inner pieces."""
+
+    def covering(run: Column) -> Column:
+        size = F.greatest(_usable_length(run, MIDDLE_LENGTHS), F.lit(1))
+        last = F.greatest(F.length(run) - size + 1, F.lit(1))
+        offsets = F.array_append(F.sequence(F.lit(1), last, size), last)
+        return F.transform(offsets, lambda at: _piece(_ANYWHERE, size, F.substr(run, at, size)))
+
     first, last = F.element_at(runs, 1), F.element_at(runs, -1)
-    inner = F.slice(runs, 2, F.size(runs) - 2)
-    by_length = F.transform(inner, lambda run: F.struct(F.length(run), run.alias("run")))
-    middle = F.coalesce(F.array_max(by_length)["run"], F.lit(""))
     start, end = _usable_length(first, EDGE_LENGTHS), _usable_length(last, EDGE_LENGTHS)
-    within = _usable_length(middle, MIDDLE_LENGTHS)
-    pieces = F.array(
+    length = F.when(variant.contains("%"), "").otherwise(F.length(variant).cast("string"))
+    outer = F.array(
         _piece(1, start, F.left(first, start)),
         _piece(-end, end, F.right(last, end)),
-        _piece(_ANYWHERE, within, F.left(middle, within)),
+        _piece(1, _COUNTED, length),
     )
+    # A long first or last run may be rare only in the part that its edge piece leaves out.
+    long_ends = F.filter(F.array(first, last), lambda run: F.length(run) > max(MIDDLE_LENGTHS))
+    inner = F.flatten(F.transform(F.concat(F.slice(runs, 2, F.size(runs) - 2), long_ends), covering))
     # The start stays even if it is empty, so that a pattern without literal text has an anchor.
-    useful = F.filter(pieces, lambda piece, index: (index == 0) | (piece["text"] != ""))
-    return F.when(F.size(runs) > 1, useful).otherwise(F.array(_piece(1, _WHOLE_LENGTH, first)))
+    useful = F.filter(F.concat(outer, inner), lambda piece, i: (i == 0) | (piece["text"] != ""))
+    whole = F.array(_piece(1, _WHOLE_LENGTH, first))
+    return F.when(F.size(runs) > 1, F.array_distinct(useful)).otherwise(whole)
 
 
 def _piece(offset: int | Column, length: int | Column, text: Column) -> Column:

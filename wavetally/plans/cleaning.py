@@ -3,13 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wavetally.ingest import cleaning
-from wavetally.plans.inputs import catalog_lines, catalog_records, restored_data_lines
-from wavetally.sources.catalog_files import archived_data_lines, raw_records, wrong_widths
+from wavetally.plans.inputs import catalog_lines, catalog_records, restored_lines
+from wavetally.sources.catalog_files import (
+    archived_data_lines,
+    is_data_line,
+    raw_records,
+    wrong_widths,
+)
 
 
 def scan_catalog_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read catalog files into 26 raw strings per record, with each record's file and number."""
-    return raw_records(restored_data_lines(spark, data_dir))
+    return raw_records(restored_lines(spark, data_dir).where(is_data_line()))
 
 
 def check_record_width(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wavetally.analytics.catalog import Catalog
 from wavetally.schema import LINKED_TABLES, Table
-from wavetally.sources.catalog_files import data_lines, read_lines, restore_files
+from wavetally.sources.catalog_files import read_restored_lines, restore_files
 from wavetally.sources.tables import CATALOG_LINES, CATALOG_RECORDS, read_table, table_path
 from wavetally.storage.scratch import output_folder, scratch_path
 from wavetally.storage.store import Store
@@ -53,9 +53,9 @@ def restored_folder(spark: SparkSession, data_dir: str) -> str:
     return folder
 
 
-def restored_data_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The data lines of the archived files, read from real CSV files."""
-    return with_numeric_file_id(data_lines(read_lines(spark, restored_folder(spark, data_dir))))
+def restored_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines of the archived files, read from real CSV files."""
+    return read_restored_lines(spark, restored_folder(spark, data_dir))
 
 
 def with_numeric_file_id(rows: DataFrame) -> DataFrame:

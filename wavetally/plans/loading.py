@@ -10,7 +10,7 @@ from wavetally.plans.inputs import (
     catalog_lines,
     catalog_records,
     new_store,
-    restored_data_lines,
+    restored_lines,
     with_numeric_file_id,
 )
 from wavetally.quality.repeats import resent_files
@@ -39,7 +39,7 @@ def load_catalog(spark: SparkSession, data_dir: str, work_dir: str | None = None
     """Load catalog files into an empty store, each whole or not at all, and read them back."""
     store = new_store(spark, data_dir, work_dir)
     with store.change() as change:
-        loading.load_whole_files(change, loading.check_lines(restored_data_lines(spark, data_dir)))
+        loading.load_whole_files(change, loading.check_files(restored_lines(spark, data_dir)))
     loaded = damage_chain(Catalog.of(store.snapshot()))
     return loaded.select(F.col("event_id").alias("id"), *CLEAN_COLUMNS)
 
@@ -86,7 +86,7 @@ def load_with_quarantine(
     """Load every sound record and set the faulty ones aside; tell each one's id or faults."""
     store = new_store(spark, data_dir, work_dir)
     with store.change() as change:
-        checked = loading.check_lines(restored_data_lines(spark, data_dir))
+        checked = loading.check_files(restored_lines(spark, data_dir))
         loading.load_sound_records(change, checked)
     snapshot = store.snapshot()
     loaded, set_aside = snapshot.read(EVENT, bookkeeping=True), snapshot.read(loading.QUARANTINE)

@@ -27,7 +27,7 @@ def stream_load_catalog(
     store = new_store(spark, data_dir, work_dir)
     lines = read_table(spark, data_dir, CATALOG_LINES)
     feed = Feed(lines, "file_id", f"{scratch_path(spark)}/files", restore_files)
-    replay(store, [feed], lambda: intake.watch_catalog_folder(spark, feed.inbox))
+    replay(store, [feed], lambda: intake.watch_catalog_folder(spark, feed.inbox, restored=True))
 
     snapshot = store.snapshot()
     events = with_numeric_file_id(snapshot.read(EVENT, bookkeeping=True))

@@ -19,8 +19,8 @@ def resent_files(lines: DataFrame) -> DataFrame:
     first file with just the same records, in any order. Records are compared by their SHA-256.
     """
     copies = materialize(
-        archived_data_lines(lines)
-        .groupBy("file_id", digest(F.col("line")).alias("digest"))
+        archived_data_lines(lines.withColumn("digest", digest(F.col("line"))))
+        .groupBy("file_id", "digest")
         .agg(F.count("*").alias("copies"))
     )
     shared = (

@@ -14,6 +14,7 @@ from urllib.parse import urlsplit
 from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wavetally.schema import LABELS, MAX_LABEL_LENGTH, Table, ddl
 from wavetally.session import is_local, run_together
@@ -73,10 +74,14 @@ class Database:
         """Drop and recreate a table, fill it with ``rows``, and index it by id.
 
         A task that is lost just after its own commit runs again and doubles its rows. The count
-        reveals that, and the table is then written afresh.
+        reveals that, and the table is then written afresh. A label that is too long is refused
+        before anything is dropped; some databases get wider columns and wouldn't object.
         """
         rows = rows.select(*table.columns)
-        expected = rows.count()
+        longest = (F.max(F.length(name)) for name in table.columns if name in LABELS)
+        expected, *lengths = rows.agg(F.count("*"), *longest).first()
+        if any(length and length > MAX_LABEL_LENGTH for length in lengths):
+            raise ValueError(f"{table.name} has a label of over {MAX_LABEL_LENGTH} characters.")
         for _ in range(WRITE_ATTEMPTS):
             self._recreate(table)
             writer = rows.write.options(numPartitions=self.connections, batchsize=10_000)

@@ -6,6 +6,7 @@ from collections.abc import Iterator
 from contextlib import closing, contextmanager
 
 from py4j.java_gateway import JavaClass, JavaObject
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 from wavetally.session import core_count
@@ -55,9 +56,12 @@ class Files:
             draft = f"{folder}/draft"
             with closing(self._fs.create(self._path(draft), False)) as stream:
                 stream.write(text.encode())
-            if not replace and self.exists(path):
-                raise FileExistsError(path)
-            self.rename(draft, path, replace)
+            try:
+                self.rename(draft, path, replace)
+            except Py4JJavaError as error:
+                if not replace and self.exists(path):
+                    raise FileExistsError(path) from error
+                raise
 
     def rename(self, source: str, target: str, replace: bool = False) -> None:
         """Rename in one step; an existing target is an error unless ``replace`` is set."""

@@ -1,8 +1,9 @@
 """Joining events, tsunamis and damage rows that arrive on three streams, in any order.
 
 A child may come any time before or after its parent. A stream-stream join would then hold every
-row in its state for ever, and all children of a parent in one task. Here the state is in tables:
-parents stay, a child is kept only while it waits, and the joins spread hot parents.
+row in its state for ever, and all children of a parent in one task. Here the state is in tables
+that only grow: the parents, and the children that came before theirs. A micro-batch shuffles just
+the part of them that it names, and its joins spread hot parents.
 """
 
 from functools import reduce
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wavetally.analytics.catalog import Catalog
-from wavetally.operators.joins import join_many_to_one
+from wavetally.operators.joins import join_many_to_one, likely_in
 from wavetally.schema import Table
 from wavetally.storage.scratch import materialize
 from wavetally.storage.store import Change
@@ -69,14 +70,18 @@ def _link(
     """Return the children that now have their parent, and store the others and the new parents."""
     link = known.key
     new_children = new_children.where(F.col(link).isNotNull())
-    # Waiting children can only match new parents. Earlier parents are read just within the range
-    # that the new children name, which lets Parquet skip most of the history.
-    lowest, highest = new_children.agg(F.min(link), F.max(link)).first()
-    earlier = change.base.read(known).where(F.col(link).between(lowest, highest))
-    parents = earlier.unionByName(new_parents).withColumn("found", F.lit(True))
 
-    children = change.base.read(waiting).unionByName(new_children)
+    def named_by(rows: DataFrame, table: Table) -> DataFrame:
+        # The range lets Parquet skip old files, unless a stray link stretches it.
+        lowest, highest = rows.agg(F.min(link), F.max(link)).first()
+        in_range = change.base.read(table).where(F.col(link).between(lowest, highest))
+        return likely_in(in_range, rows, [link])
+
+    # A parent arrives only once, so a child that has met it never matches again and needn't go.
+    children = named_by(new_parents, waiting).withColumn("is_new", F.lit(False))
+    children = materialize(children.unionByName(new_children.withColumn("is_new", F.lit(True))))
+    parents = named_by(new_children, known).unionByName(new_parents).withColumn("found", F.lit(True))
     matched = materialize(join_many_to_one(children, parents, [link], waiting.key, "left"))
-    change.append(known, new_parents)
-    change.replace(waiting, matched.where(F.col("found").isNull()))
-    return matched.where("found").drop("found")
+    change.append(known, new_parents.sortWithinPartitions(link))
+    change.append(waiting, matched.where("is_new and found is null").sortWithinPartitions(link))
+    return matched.where("found").drop("found", "is_new")

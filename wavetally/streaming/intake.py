@@ -5,14 +5,14 @@ from pyspark.sql import functions as F
 
 from wavetally.functions.text import digest
 from wavetally.ingest.cleaning import place_fields, sound_records
-from wavetally.ingest.loading import check_lines, load_whole_files
+from wavetally.ingest.loading import check_files, load_whole_files
 from wavetally.ingest.places import register_places
 from wavetally.operators.thinning import thin_out_copies
 from wavetally.schema import CLEAN_COLUMNS, PLACE, Table
-from wavetally.sources.catalog_files import data_lines, read_lines
+from wavetally.sources.catalog_files import read_lines, read_restored_lines, whole_restored_files
 from wavetally.storage.files import escape_glob
 from wavetally.storage.store import Change, Snapshot
-from wavetally.streaming.job import StreamJob
+from wavetally.streaming.job import FILES_PER_BATCH, StreamJob
 
 _CONTENT = {name: data_type for name, data_type in CLEAN_COLUMNS.items() if name != "hour"}
 
@@ -38,22 +38,25 @@ _STATE_ON_DISK = {
 }
 
 
-def watch_catalog_folder(spark: SparkSession, folder: str) -> StreamJob:
+def watch_catalog_folder(
+    spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH, restored: bool = False
+) -> StreamJob:
     """Load each catalog file that arrives under ``folder``, whole or not at all.
 
     The stream tracks which files are new. Each batch reads them with the batch reader, so that
     large files are split. Senders must move a file into the folder only once it is complete.
+    With ``restored``, the files come from ``restore_files``, and each loads with its first volume.
     """
+    reader = read_restored_lines if restored else read_lines
 
     def load(change: Change, arrivals: DataFrame) -> None:
-        # Only names are collected; the file source keeps the same list in this process.
-        paths = [escape_glob(row.path) for row in arrivals.collect()]
-        if paths:
-            load_whole_files(change, check_lines(data_lines(read_lines(spark, *paths))))
+        names = [row.path for row in arrivals.collect()]
+        if paths := whole_restored_files(names) if restored else list(map(escape_glob, names)):
+            load_whole_files(change, check_files(reader(spark, *paths)))
 
     schema = "path string, modificationTime timestamp, length bigint, content binary"
-    # Batches have no size limit, since one could part the volumes of a restored file.
-    files = spark.readStream.load(folder, "binaryFile", schema, recursiveFileLookup=True)
+    source = spark.readStream.options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch)
+    files = source.load(folder, "binaryFile", schema)
     return StreamJob("CatalogFiles", files.select("path"), load)
 
 

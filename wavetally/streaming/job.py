@@ -16,11 +16,16 @@ from wavetally.storage.files import listing_settings
 from wavetally.storage.scratch import scratch_scope
 from wavetally.storage.store import Change, Store
 
+# A backlog is worked off in micro-batches of at most this many files; the others wait their turn.
+FILES_PER_BATCH = 1_000
 
-def parquet_stream(spark: SparkSession, folder: str, table: Table) -> DataFrame:
+
+def parquet_stream(
+    spark: SparkSession, folder: str, table: Table, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """The rows of the Parquet files that arrive anywhere under ``folder``."""
-    reader = spark.readStream.schema(ddl(table.columns))
-    return reader.option("recursiveFileLookup", True).parquet(folder)
+    reader = spark.readStream.options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch)
+    return reader.schema(ddl(table.columns)).parquet(folder)
 
 
 @dataclass(frozen=True)
