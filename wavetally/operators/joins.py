@@ -1,10 +1,10 @@
 """Equi-joins for lopsided input: one key with most of the rows, or one side with nearly all."""
 
+import json
 import math
 from collections.abc import Sequence
 from functools import reduce
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -42,10 +42,11 @@ def join_many_to_one(
         return many.join(one, list(on), how)
     key_hash = _key_hash(many, one, on)
     hot_keys = _hot_keys(many, key_counts, key_hash)
-    if not hot_keys.num_rows:
+    if not hot_keys:
         return many.join(one, list(on), how)
 
-    salts = F.broadcast(many.sparkSession.createDataFrame(hot_keys))
+    listed = F.from_json(F.lit(json.dumps(hot_keys)), "array<struct<_hash bigint, _salts int>>")
+    salts = F.broadcast(many.sparkSession.tvf.inline(listed))
     count = F.coalesce("_salts", F.lit(1))
 
     def salted(rows: DataFrame, salt: Column) -> DataFrame:
@@ -91,7 +92,7 @@ def _key_hash(many: DataFrame, one: DataFrame, on: Sequence[str]) -> Column:
     return F.xxhash64(*(F.col(name).cast(field.dataType) for name, field in zip(on, common)))
 
 
-def _hot_keys(rows: DataFrame, key_counts: DataFrame | None, key_hash: Column) -> pa.Table:
+def _hot_keys(rows: DataFrame, key_counts: DataFrame | None, key_hash: Column) -> list[dict]:
     """The ``_hash`` of each key that could overload a partition, and the ``_salts`` it calls for."""
     if key_counts is None:
         sample = rows.select(key_hash.alias("hash")).sample(SAMPLE_FRACTION, seed=0)
@@ -101,7 +102,5 @@ def _hot_keys(rows: DataFrame, key_counts: DataFrame | None, key_hash: Column) -
     partitions = shuffle_partitions(rows.sparkSession)
     large = sizes.where(F.col("count") >= HOT_KEY_ROWS).orderBy(F.desc("count"))
     hot = large.take(HOT_KEYS_PER_PARTITION * partitions)
-    shares = [min(math.ceil(count / HOT_KEY_ROWS), partitions) for _, count in hot]
-    return pa.table(
-        {"_hash": [key.hash for key in hot], "_salts": [SALTS_PER_PARTITION * n for n in shares]}
-    )
+    shares = {key: min(math.ceil(count / HOT_KEY_ROWS), partitions) for key, count in hot}
+    return [{"_hash": key, "_salts": SALTS_PER_PARTITION * share} for key, share in shares.items()]
