@@ -210,5 +210,5 @@ def test_latest_sound_revision_replaces_only_what_it_states(run):
     revised = merged.where("revised_by is not null")
     assert_same_rows(
         revised.select("id", "tsunami_id", "total_deaths", "total_damage", "revised_by").collect(),
-        [(21, 11, 8, 1.0, 1), (22, 11, 8, 2.0, 1), (29, 16, 2, None, 5)],
+        [(21, 11, 8, 1.0, 1), (22, 11, 8, 2.0, 1), (23, 12, 8, None, 1), (29, 16, 2, None, 5)],
     )
