@@ -49,7 +49,7 @@ def test_sample_documents(spark, data_dir, sample_texts):
 
 @pytest.mark.parametrize("distance", [1, 3, 4])
 def test_crowded_segments_lose_no_link(spark, monkeypatch, as_if_large, distance):
-    monkeypatch.setattr(simhash, "BLOCK_FINGERPRINTS", 8)
+    monkeypatch.setattr(simhash, "BUCKET_FINGERPRINTS", 8)
     rng, values = random.Random(distance), set()
     for bits in (range(64), range(64), range(20), range(44, 64)):
         value = rng.getrandbits(64)
@@ -67,6 +67,16 @@ def test_a_dense_group_yields_few_of_its_pairs(spark):
     assert len(links) < len(close_pairs(range(1024), 3)) / 20
 
 
+def test_a_hot_segment_is_not_compared_pair_by_pair(spark):
+    rng, size = random.Random(0), 20_000
+    table = spark.createDataFrame([(v,) for v in rng.sample(range(2**32), size)], "fingerprint bigint")
+    members = simhash._cut_crowds(simhash._candidates(table, 2), 3)
+    sizes = members.groupBy("mask", "value", "bit").count()
+    largest, compared = sizes.selectExpr("max(count)", "sum(count * count)").first()
+    assert largest <= simhash.BUCKET_FINGERPRINTS
+    assert compared < size**2 / 50
+
+
 def test_odd_rows(spark):
     long_text = prose(0, 100_000)
     docs = [(9, None), (8, ""), (7, " \n"), (6, "One"), (5, "oNE"), (5, "oNE"), (None, "one")]

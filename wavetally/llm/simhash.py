@@ -4,11 +4,15 @@ Cut into ``k // 2 + 1`` segments, two fingerprints within ``k`` bits of each oth
 that differs in at most one bit, and so agree on a *variant*: that segment with one bit as wildcard.
 
 Variants are indexed for each distinct value of a segment, not for each document. At most two values
-have any one variant, so their equi-join has no hot keys, however many copies there are. The
-fingerprints behind a value are verified in bounded blocks, which pass on only a spanning forest.
+have any one variant, so their equi-join has no hot keys, however many copies there are.
+
+The fingerprints behind a shared value or variant form a *bucket*. They have one ``value`` under a
+``mask``, and its two sides differ in the wildcard ``bit``, which is 0 if there is none. Crowded
+buckets are cut by their other bits until all are small. Verifying passes on only a spanning forest.
 """
 
 from collections.abc import Iterator
+from functools import reduce
 from itertools import islice, pairwise, repeat
 
 import numpy as np
@@ -26,11 +30,14 @@ from wavetally.session import shuffle_partitions
 BITS = 64
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
-# Fingerprints that share a segment's value are dealt into blocks of about this many.
-BLOCK_FINGERPRINTS = 512
+LARGEST_DISTANCE = 9
+BUCKET_FINGERPRINTS = 2 ** (LARGEST_DISTANCE + 1)
 COMPARED_AT_ONCE = 2**19
 VOTES_AT_ONCE = 2**15
 
+_SEGMENT = ["mask", "value"]
+_BUCKET = [*_SEGMENT, "bit"]
+
 
 def fingerprint(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
     """A text's SimHash, as a signed 64-bit number.
@@ -80,23 +87,24 @@ def drop_near_duplicates(
 
 def link_fingerprints(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
     """Links ``a``, ``b`` that connect distinct fingerprints just as all close pairs would."""
-    if not 0 <= max_distance < BITS:
-        raise ValueError(f"The distance must be from 0 to {BITS - 1} bits.")
-    blocks = written(_blocks(fingerprints, segments=max_distance // 2 + 1))
-    pairs = _neighbouring_blocks(blocks)
-    for side in "ab":
-        members = blocks.select(F.col("block").alias(side), F.col("members").alias(f"in_{side}"))
-        pairs = pairs.join(members, side)
+    if not 0 <= max_distance <= LARGEST_DISTANCE:
+        raise ValueError(f"The distance must be from 0 to {LARGEST_DISTANCE} bits.")
+    members = _cut_crowds(_candidates(fingerprints, max_distance // 2 + 1), max_distance)
     solve = in_memory_solver()
 
+    def side(wanted: Column | int) -> Column:
+        return F.collect_set(F.when(_under(F.col("bit")) == wanted, F.col("fingerprint")))
+
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for a, b in _close_pairs(batch["in_a"], batch["in_b"], max_distance):
+            for a, b in _close_pairs(batch["zeros"], batch["ones"], max_distance):
                 nodes, roots = solve(a, b)
                 yield pa.record_batch({"a": roots[nodes != roots], "b": nodes[nodes != roots]})
 
-    dealt = pairs.repartition(shuffle_partitions(pairs.sparkSession), "a", "b")
-    return dealt.select("in_a", "in_b").mapInArrow(verify, "a bigint, b bigint").distinct()
+    # Buckets cost more than their size shows, so their partitions are kept from being coalesced.
+    dealt = members.repartition(shuffle_partitions(members.sparkSession), *_BUCKET)
+    buckets = dealt.groupBy(*_BUCKET).agg(side(0).alias("zeros"), side(F.col("bit")).alias("ones"))
+    return buckets.select("zeros", "ones").mapInArrow(verify, "a bigint, b bigint").distinct()
 
 
 def _simhash(words: list[bytes], shingle_words: int) -> bytes:
@@ -126,56 +134,83 @@ def _with_first_of_group(docs: DataFrame, shingle_words: int, max_distance: int)
     return join_many_to_one(rows, firsts.drop("component"), ["fingerprint"], "key")
 
 
-def _blocks(fingerprints: DataFrame, segments: int) -> DataFrame:
-    """The ``members`` of each ``block``: a segment's bit range, its value, and a part number."""
+def _candidates(fingerprints: DataFrame, segments: int) -> DataFrame:
+    """Each ``fingerprint`` in the bucket of every value or variant that it shares with another."""
     bounds = [BITS * segment // segments for segment in range(segments + 1)]
-    cut = [
-        F.struct(
-            F.lit(low).alias("low"),
-            F.lit(high - low).alias("width"),
-            F.shiftrightunsigned(F.shiftleft("fingerprint", BITS - high), BITS - high + low).alias(
-                "value"
-            ),
-        )
-        for low, high in pairwise(bounds)
-    ]
-    entries = fingerprints.select("fingerprint", F.inline(F.array(*cut)))
-    parts = F.ceil(F.count("*") / BLOCK_FINGERPRINTS).alias("parts")
-    crowded = written(entries.groupBy("low", "value").agg(parts).where("parts > 1"))
-    entries = join_many_to_one(entries, crowded, ["low", "value"], "fingerprint", "left")
-    part = F.pmod(F.xxhash64("fingerprint"), F.coalesce("parts", F.lit(1))).alias("part")
-    block = F.struct("low", "width", "value", part).alias("block")
-    return entries.groupBy(block).agg(F.collect_list("fingerprint").alias("members"))
-
-
-def _neighbouring_blocks(blocks: DataFrame) -> DataFrame:
-    """Each pair ``a``, ``b`` of blocks whose values are equal or differ in one bit, once."""
-    variants = blocks.select(
-        "block.*", F.explode(F.sequence(F.lit(-1), F.col("block.width") - 1)).alias("wildcard")
-    )
-    # Values that meet under a wildcard are those with a 0 and with a 1 there. Equal values meet
-    # only under the wildcard -1, which hides no bit.
-    hidden = F.expr("if(wildcard < 0, 0L, shiftleft(1L, wildcard))")
-    bit = F.col("value").bitwiseAND(hidden)
-    signature = ["low", "width", "wildcard", F.col("value").bitwiseXOR(bit).alias("variant")]
-    zeros = variants.where(bit == 0).select(*signature, F.col("part").alias("part_a"))
-    ones = variants.where(bit == hidden).select(*signature, F.col("part").alias("part_b"))
-    met = zeros.join(ones.hint("shuffle_hash"), ["low", "width", "wildcard", "variant"])
-
-    def block(value: Column, part: str) -> Column:
-        return F.struct("low", "width", value.alias("value"), F.col(part).alias("part"))
-
-    across = met.where("wildcard >= 0 or part_a < part_b").select(
-        block(F.col("variant"), "part_a").alias("a"),
-        block(F.col("variant").bitwiseOR(hidden), "part_b").alias("b"),
-    )
-    return across.union(blocks.where(F.size("members") > 1).select("block", "block"))
+    masks = [F.expr(f"(-1L >>> {BITS - high + low}) << {low}") for low, high in pairwise(bounds)]
+    mask, value, bit = map(F.col, _BUCKET)
+    entries = fingerprints.select("fingerprint", F.explode(F.array(*masks)).alias("mask"))
+    entries = entries.withColumn("value", _under(mask))
+    values = written(entries.groupBy(*_SEGMENT).count())
+
+    variants = values.select(*_SEGMENT, F.explode(_bits()).alias("bit")).where("mask & bit <> 0")
+    zeros = variants.where("value & bit = 0")
+    ones = variants.where("value & bit <> 0").withColumn("value", value.bitwiseXOR(bit))
+    met = zeros.join(ones.hint("shuffle_hash"), _BUCKET)
+
+    neighbours = met.withColumn("value", F.explode(F.array(value, value.bitwiseOR(bit))))
+    shared = values.where("count > 1").select(*_SEGMENT, F.lit(0).alias("bit"))
+    wanted = neighbours.union(shared).groupBy(*_SEGMENT).agg(F.collect_list(bit).alias("bits"))
+    entries = join_many_to_one(entries, written(wanted), _SEGMENT, "fingerprint")
+    return _rebucketed(entries.withColumn("bit", F.explode("bits")), mask.bitwiseXOR(bit))
+
+
+def _cut_crowds(members: DataFrame, max_distance: int) -> DataFrame:
+    """Replace crowded buckets by small ones that hold all their close pairs between them.
+
+    The bits that vary in a crowd are dealt into one more piece than a close pair can differ in. Such
+    a pair agrees on some piece, so each piece in turn joins the mask.
+    """
+    # So many fingerprints vary in enough bits to leave no piece empty.
+    is_crowded = F.col("count") > max(BUCKET_FINGERPRINTS, 2 ** (max_distance + 1))
+    varying = F.bit_or("fingerprint").bitwiseXOR(F.bit_and("fingerprint")).alias("varying")
+    pieces = _pieces(F.col("varying"), F.col("bit"), max_distance).alias("pieces")
+    settled = []
+    while True:
+        members = written(members)
+        sizes = members.groupBy(*_BUCKET).agg(F.count("*").alias("count"), varying)
+        crowds = written(sizes.where(is_crowded).select(*_BUCKET, pieces))
+        if crowds.isEmpty():
+            return reduce(DataFrame.unionByName, settled, members)
+        marked = join_many_to_one(members, crowds, _BUCKET, "fingerprint", "left")
+        settled.append(marked.where("pieces is null").drop("pieces"))
+        cut = marked.withColumn("piece", F.explode("pieces"))
+        members = _rebucketed(cut, F.col("mask").bitwiseOR(F.col("piece"))).distinct()
+
+
+def _pieces(varying: Column, bit: Column, max_distance: int) -> Column:
+    """The masks that a crowd is cut by. One that has nothing on one side needs none."""
+    free = F.filter(_bits(), lambda each: (varying.bitwiseAND(each) != 0) & (each != bit))
+    count = max_distance + 1 - F.bit_count(bit)
+
+    def piece(number: Column) -> Column:
+        return _union(F.filter(free, lambda _, index: index % count == number))
+
+    pieces = F.transform(F.sequence(F.lit(0), count - 1), piece)
+    return F.when(varying.bitwiseAND(bit) == bit, pieces).otherwise(F.array())
+
+
+def _rebucketed(members: DataFrame, mask: Column) -> DataFrame:
+    return members.select("fingerprint", mask.alias("mask"), _under(mask).alias("value"), "bit")
+
+
+def _under(mask: Column) -> Column:
+    return F.col("fingerprint").bitwiseAND(mask)
+
+
+def _bits() -> Column:
+    """Every number that has a single bit, from the lowest."""
+    return F.expr(f"array({', '.join(f'shiftleft(1L, {place})' for place in range(BITS))})")
+
+
+def _union(bits: Column) -> Column:
+    return F.aggregate(bits, F.lit(0).cast("bigint"), lambda mask, bit: mask.bitwiseOR(bit))
 
 
 def _close_pairs(
     left: pa.ListArray, right: pa.ListArray, max_distance: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Compare the two blocks of each row, a bounded number of pairs at a time."""
+    """Compare the two sides of each bucket, a bounded number of pairs at a time."""
     (left_starts, left_sizes), (right_starts, right_sizes) = (
         (offsets[:-1], np.diff(offsets))
         for offsets in (side.offsets.to_numpy().astype(np.int64) for side in (left, right))
