@@ -2,7 +2,7 @@
 
 Each document gets two histograms, of character classes and of its language's commonest words, and
 each is compared with the language's reference by Jensen-Shannon distance. The references come from
-the whole corpus. Everything is built-in Spark, and no text is shuffled to judge it.
+the whole corpus. Everything is built-in Spark, and no text is shuffled.
 """
 
 import math
@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wavetally.llm.frames import let, row_key, whole_text, written
+from wavetally.llm.frames import let, whole_text, written
 from wavetally.operators.joins import join_many_to_one
 
 _SPACE = r"\x20\x09-\x0D"
@@ -61,14 +61,12 @@ def assess_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Dat
     its limit passes, and equally common words rank by code point. Repeated rows each get their row
     but weigh once in a reference. Other columns are ignored.
     """
-    return _verdicts(docs, rules).drop("key")
+    return _verdicts(docs, rules)
 
 
 def keep_good_documents(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """The rows of ``docs``, with all their columns, that ``assess_quality`` keeps."""
-    rejected = written(_verdicts(docs, rules).where(~F.col("kept")).select("key").distinct())
-    rows = docs.select(_key(), F.struct("*").alias("row"))
-    return rows.join(rejected, "key", "left_anti").select("row.*")
+    return _verdicts(docs, rules, row=F.struct("*")).where("kept").select("row.*")
 
 
 def jensen_shannon_distance(p: Column, q: Column) -> Column:
@@ -81,11 +79,13 @@ def jensen_shannon_distance(p: Column, q: Column) -> Column:
     return F.sqrt(F.abs(_total(terms)))
 
 
-def _verdicts(docs: DataFrame, rules: QualityRules) -> DataFrame:
+def _verdicts(docs: DataFrame, rules: QualityRules, **carried: Column) -> DataFrame:
+    """The result of ``assess_quality``, with the ``carried`` columns of each row."""
     language = F.coalesce(F.col("lang").cast("string"), F.lit("")).alias("lang")
-    texts = docs.select("doc_id", _key(), language, whole_text().alias("text"))
+    extras = (column.alias(name) for name, column in carried.items())
+    texts = docs.select("doc_id", language, whole_text().alias("text"), *extras)
     common = written(_common_words(texts, rules))
-    profiles = written(_profiles(join_many_to_one(texts, common, ["lang"], "key", "left"), rules))
+    profiles = written(_profiles(join_many_to_one(texts, common, ["lang"], "doc_id", "left"), rules))
     references = written(_references(profiles, rules))
 
     def distance(histogram: str, applies: Column) -> Column:
@@ -106,8 +106,8 @@ def _verdicts(docs: DataFrame, rules: QualityRules) -> DataFrame:
     odd_characters = too_far("char_distance", rules.max_char_distance, 3 * _CLASS_COUNT)
     odd_words = too_far("word_distance", rules.max_word_distance, rules.common_words + 1)
     kept = ~(F.col("base_failed") | odd_characters | odd_words)
-    judged = join_many_to_one(profiles, references, ["lang"], "key", "left").withColumns(distances)
-    return judged.select("key", "doc_id", *_COUNTS, "base_failed", kept.alias("kept"), *distances)
+    judged = join_many_to_one(profiles, references, ["lang"], "doc_id", "left").withColumns(distances)
+    return judged.select("doc_id", *_COUNTS, "base_failed", kept.alias("kept"), *distances, *carried)
 
 
 def _common_words(texts: DataFrame, rules: QualityRules) -> DataFrame:
@@ -127,7 +127,8 @@ def _common_words(texts: DataFrame, rules: QualityRules) -> DataFrame:
 
 
 def _profiles(texts: DataFrame, rules: QualityRules) -> DataFrame:
-    """Reduce each text to its counts and its two histograms."""
+    """Replace each ``text`` and its ``common`` words by its counts and its two histograms."""
+    others = texts.drop("text", "common").columns
     text, words, width = F.col("text"), F.col("words"), rules.repeat_window
     # Spark interprets lambdas, so work on every word is spelled with whole-array functions.
     window_count = F.greatest(F.size(words) - width + 1, F.lit(0))
@@ -149,9 +150,7 @@ def _profiles(texts: DataFrame, rules: QualityRules) -> DataFrame:
         return F.size(words) - F.size(F.array_remove(words, word))
 
     counted = cut.select(
-        "key",
-        "doc_id",
-        "lang",
+        *others,
         F.length(text).alias("n_chars"),
         F.size(words).cast("bigint").alias("n_words"),
         F.length(F.array_join(words, "")).cast("bigint").alias("word_chars"),
@@ -166,9 +165,7 @@ def _profiles(texts: DataFrame, rules: QualityRules) -> DataFrame:
     spaces_and_letters = F.array(n_chars - word_chars, word_chars - F.col("n_marks"))
     repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * n_words
     return counted.select(
-        "key",
-        "doc_id",
-        "lang",
+        *others,
         "n_chars",
         *_COUNTS,
         ((n_words < rules.min_words) | repetitive).alias("base_failed"),
@@ -233,7 +230,3 @@ def _shares(counts: Column, total: Column) -> Column:
 
 def _total(numbers: Column) -> Column:
     return F.aggregate(numbers, F.lit(0.0), lambda total, number: total + number)
-
-
-def _key() -> Column:
-    return row_key("doc_id", "lang", "text").alias("key")
