@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wavetally.llm.decontamination import remove_contaminated
-from wavetally.llm.frames import written
 from wavetally.llm.jobs import default_model, read_text_table, token_digests
 from wavetally.llm.personal_data import redact_personal_data
 from wavetally.llm.piece_codec import encode_and_decode
 from wavetally.llm.quality import keep_good_documents
 from wavetally.llm.simhash import drop_near_duplicates
+from wavetally.storage.scratch import scratch_path, scratch_scope
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,8 +51,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents; each is written as Parquet and read again."""
+    """Apply the stages to the folder's documents; each is written as Parquet and read again.
+
+    A stage's intermediate tables are freed as soon as its result is written.
+    """
     docs = read_text_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = written(stage(spark, docs, sf_dir))
+        path = scratch_path(spark)
+        with scratch_scope(spark):
+            stage(spark, docs, sf_dir).write.parquet(path, compression="zstd")
+        docs = spark.read.parquet(path)
     return docs
