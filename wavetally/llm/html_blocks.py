@@ -54,7 +54,9 @@ _RAW_TEXT_END = {tag: re.compile(rf"</{tag}(?=[\s/>])|\Z", re.IGNORECASE) for ta
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*)))?""")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 # Class names that describe one page's topic or state, and not the element's place in the layout.
-_STATE_CLASS = re.compile(r"(?:author|category|has|is|no|tag|with|without)[-_]")
+_STATE_CLASS = re.compile(
+    r"(?:author|category|has|is|no|tag|with|without)[-_]|.*[-_](?:closed|disabled|enabled|open)$"
+)
 _ENDLESS_NUMBER = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
 

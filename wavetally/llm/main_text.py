@@ -6,14 +6,15 @@ paths. That corrects pages on which something else happens to outweigh a short a
 """
 
 from collections import Counter
-from collections.abc import Collection, Iterator
+from collections.abc import Collection, Iterator, Sequence
+from itertools import dropwhile, takewhile
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wavetally.llm.frames import map_texts, whole_text, written
-from wavetally.llm.html_blocks import Path, read_blocks
+from wavetally.llm.html_blocks import Block, Path, read_blocks
 from wavetally.operators.joins import join_many_to_one
 
 # A host's winners are its leading paths that have enough votes, by number and beside the first.
@@ -23,6 +24,9 @@ MIN_SHARE_OF_LEADER = 0.3
 # The share of a container's score that counts for its parent, which thus wins only if it unites
 # several parts of similar weight.
 PARENT_SHARE = 0.7
+# An article starts right after its headline, so the container of the first paragraph counts extra.
+OPENING_WEIGHT = 2
+MIN_OPENING_CHARS = 80
 PAGES_AT_ONCE = 256
 
 
@@ -56,7 +60,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
 
 def winning_paths(pages: DataFrame) -> DataFrame:
-    """For each ``host`` that has any, the digests of its ``winners``."""
+    """For each ``host`` that has any, the digests of its ``winners``, by falling votes."""
 
     def vote(sources: pa.Array) -> pa.Array:
         choices = (Page(source).best_path() for source in sources.to_pylist())
@@ -73,7 +77,8 @@ def winning_paths(pages: DataFrame) -> DataFrame:
         .withColumn("most", F.max("votes").over(Window.partitionBy("host")))
         .where(F.col("votes") >= MIN_SHARE_OF_LEADER * F.col("most"))
     )
-    return leading.groupBy("host").agg(F.collect_list("path").alias("winners"))
+    in_order = F.sort_array(F.collect_list(F.struct("rank", "path")))["path"]
+    return leading.groupBy("host").agg(in_order.alias("winners"))
 
 
 def host_of(url: Column) -> Column:
@@ -84,7 +89,7 @@ def host_of(url: Column) -> Column:
 
 def _extract(source: pa.Scalar, winners: list[int] | None) -> dict[str, str]:
     page = Page(source.as_py())
-    path = page.best_of(winners or ()) or page.best_path()
+    path = page.agreed_path(winners or ())
     return {"text": page.text_under(path) if path else "", "content_path": str(path or "")}
 
 
@@ -96,27 +101,29 @@ class Page:
         furniture = self._within(self._suspects_to_drop())
         self._blocks = [block for block in self._blocks if block.path not in furniture]
         self._scores = self._prose(PARENT_SHARE)
+        titled = dropwhile(lambda block: not block.is_headline, self._blocks)
+        paragraphs = (b for b in titled if b.prose_chars >= MIN_OPENING_CHARS and not b.is_headline)
+        if opening := next(paragraphs, None):
+            beside = (block.prose_chars for block in self._blocks if block.path is opening.path)
+            self._scores[opening.path] += (OPENING_WEIGHT - 1) * sum(beside)
 
     def best_path(self) -> Path | None:
-        """The container with the most concentrated prose, widened to take in its headline."""
-        if not self._blocks:
-            return None
-        best = max(self._paths, key=self._scores.__getitem__)
-        headlines = [block.path for block in self._blocks if block.is_headline]
-        if titled := [path.article for path in headlines if path.article]:
-            return max(titled, key=self._scores.__getitem__)
-        if best.article:
-            return best.article
-        beside = {best.parent, *best.parent.children.values()} if best.parent else set()
-        has_own = not self._within([best]).isdisjoint(headlines)
-        return best.parent if beside.intersection(headlines) and not has_own else best
-
-    def best_of(self, digests: Collection[int]) -> Path | None:
-        """The best-scoring of the given paths, if the page has prose under any."""
-        present = [path for path in self._paths if path.digest in digests and self._scores[path]]
-        if (own := self.best_path()) in present:
-            return own
-        return max(present, key=self._scores.__getitem__, default=None)
+        """The page's own vote: the container with the most concentrated prose, or its <article>."""
+        titled = [block.path.article for block in self._blocks if block.is_headline]
+        candidates = list(filter(None, titled)) or self._paths
+        best = max(candidates, key=self._scores.__getitem__)
+        return (best.article or best) if self._blocks else None
+
+    def agreed_path(self, winners: Sequence[int]) -> Path | None:
+        """The first of its host's winners under which the page has prose.
+
+        The page's own vote holds only if there is none, or if it is a winner inside that one.
+        """
+        with_prose = {path.digest: path for path in self._paths if self._scores[path]}
+        present = [with_prose[digest] for digest in winners if digest in with_prose]
+        own = self.best_path()
+        holds = not present or (own in present and own in self._within(present[:1]))
+        return own if holds else present[0]
 
     def text_under(self, container: Path) -> str:
         """The blocks under a path. Outside an <article>, containers of mere links are menus."""
@@ -124,8 +131,18 @@ class Page:
         for block in self._blocks:
             total[block.path] += len(block.text)
         menus = {path for path in total if not path.article and prose[path] < 0.2 * total[path]}
-        inside = self._within([container]) - menus
-        return "\n\n".join(block.text for block in self._blocks if block.path in inside)
+        inside = self._within([container])
+        blocks = [block for block in self._blocks if block.path in inside]
+        if container.parent and not (container.article or any(b.is_headline for b in blocks)):
+            blocks = self._lead_in(container, inside) + blocks
+        return "\n\n".join(block.text for block in blocks if block.path not in menus)
+
+    def _lead_in(self, container: Path, inside: set[Path]) -> list[Block]:
+        """The blocks from a headline beside the container up to the container's own."""
+        beside = {container.parent, *container.parent.children.values()}
+        earlier = list(takewhile(lambda block: block.path not in inside, self._blocks))
+        starts = [i for i, block in enumerate(earlier) if block.is_headline and block.path in beside]
+        return earlier[starts[-1] :] if starts else []
 
     def _suspects_to_drop(self) -> list[Path]:
         """All suspects but the wrappers: those with most of the prose and the only landmarks."""
