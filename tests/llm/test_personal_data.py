@@ -6,12 +6,9 @@ All addresses and numbers here are made up for the tests.
 import random
 import re
 
-import pyarrow as pa
-import pyarrow.compute as pc
-
 from tests.llm.support import documents, sha256, unordered, with_clashes
 from wavetally.llm import jobs
-from wavetally.llm.deobfuscation import CLUES, standard_transducers
+from wavetally.llm.deobfuscation import standard_transducers
 from wavetally.llm.personal_data import KINDS, find_personal_data, redact_personal_data, spans_of
 
 PATTERNS = {
@@ -67,16 +64,16 @@ def test_sample_documents(spark, data_dir, sample_texts):
     assert unordered(jobs.personal_data_spans(spark, data_dir).collect()) == unordered(expected)
 
 
-def test_random_fragments_keep_their_plain_spans_and_show_a_clue():
+def test_random_fragments_keep_their_plain_spans_and_no_clue_is_missed(spark):
     rng, transducers = random.Random(5), standard_transducers()
     plain = ["a", "@", "@b.c", ".", "1", "1.2", ".25", "0", "-", " ", "+1", "(", "4111", "555-01", "é"]
     spelled = ["a", " at ", " dot ", "com", ".", "[at]", "one ", "un", "_at_", "plus ", " . ", "x.y"]
+    subtle = ["a", "a.b", " ", "@", "b.com", " at ", "-at-", "plus", "+", "55501", "4111", "one", "."]
     texts = ["".join(rng.choices(parts, k=14)) for parts in (plain, spelled) for _ in range(4000)]
-    clues = pc.match_substring_regex(pa.array(texts), CLUES).to_pylist()
-    for text, has_clue in zip(texts, clues):
-        spans = spans_of(text, transducers)
-        assert [span[:3] for span in spans if not span[3]] == brute_force(text)
-        assert has_clue or not spans
+    texts += ["".join(rng.choices(subtle, k=7)) for _ in range(8000)]
+    for row in find_personal_data(documents(spark, texts)).collect():
+        assert [span[:3] for span in row.spans if not span.disguised] == brute_force(row.text)
+        assert row.spans == spans_of(row.text, transducers)
 
 
 def test_disguised_spans_cover_exactly_their_source(spark):
@@ -88,7 +85,8 @@ def test_disguised_spans_cover_exactly_their_source(spark):
 
 
 def test_redaction_of_odd_rows(spark):
-    endless = " ".join(part * 50_000 for part in ("a", "7", "one ", "a.", " at b", "a dot ", " "))
+    parts = ("a", "7", "one ", "a.", " at b", "a dot ", " ", "-at-a")
+    endless = " ".join(part * 50_000 for part in parts)
     cases = [
         (1, None, None),
         (2, "", ""),

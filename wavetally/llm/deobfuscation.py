@@ -39,13 +39,23 @@ _DIGIT_NAME = f"(?:{'|'.join(_DIGITS)})"
 _BRACKETED = r" {{0,3}}[\[({{<] ?(?:{}) ?[\])}}>] {{0,3}}"
 _BRACKETED_AT = _BRACKETED.format(f"{_AT_NAMES}|@")
 _DISGUISED_DOT = "(?:{}| (?:{}|\\.) |_dot_)".format(_BRACKETED.format(f"{_DOT_NAMES}|\\."), _DOT_NAMES)
-_LABELS = rf"(?:[a-z0-9-]++(?:\.|{_DISGUISED_DOT}))"
+# A label of a domain has at most 63 characters, which keeps every look-ahead short.
+_LABELS = rf"(?:[a-z0-9-]{{1,63}}+(?:\.|{_DISGUISED_DOT}))"
 _DOMAIN = rf"{_LABELS}{{1,8}}(?:{_TOP_DOMAINS})\b"
 _NUMBER_GAP = rf"(?:{_DISGUISED_DOT}|[ ,.()-]{{1,3}})"
 
-# A text that this pattern doesn't match holds no identifier, plain or disguised. RE2 can run it.
-CLUES = rf"[0-9@]|{_UNUSUAL}|(?i:{_DIGIT_NAME}{_NUMBER_GAP}{_DIGIT_NAME}|{_BRACKETED_AT}|" + (
-    rf"{_DISGUISED_DOT}|\.(?:{_TOP_DOMAINS}))"
+# The standard transducers change no text that this pattern doesn't match. RE2 can run it.
+DISGUISE_CLUES = "{}|(?i:{})".format(
+    _UNUSUAL,
+    "|".join(
+        [
+            f"{_DIGIT_NAME}{_NUMBER_GAP}(?:{_DIGIT_NAME}|[0-9])|[0-9]{_NUMBER_GAP}{_DIGIT_NAME}",
+            r"(?:plus ?|\+ )[0-9]",
+            rf"(?: @|@ |[ _-](?:{_AT_NAMES})[ _-])[a-z0-9.-]*\.(?:{_TOP_DOMAINS})",
+            _BRACKETED_AT,
+            _DISGUISED_DOT,
+        ]
+    ),
 )
 
 

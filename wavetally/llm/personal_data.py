@@ -14,7 +14,12 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wavetally.llm.deobfuscation import CLUES, Normalized, Transducer, standard_transducers
+from wavetally.llm.deobfuscation import (
+    DISGUISE_CLUES,
+    Normalized,
+    Transducer,
+    standard_transducers,
+)
 from wavetally.llm.frames import map_texts, whole_text
 
 KINDS = ("email", "ip", "card", "phone")
@@ -24,6 +29,8 @@ _MAIL_DOMAIN = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
 _IP = re.compile(r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
+# A part that every plain identifier has, so that most texts needn't be searched in Python.
+_PLAIN_CLUES = r"@|\+[0-9]|[0-9]\.[0-9]+\.[0-9]|(?:[0-9][ -]?){12}"
 
 _SPAN = pa.struct(
     {"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "disguised": pa.bool_()}
@@ -74,9 +81,10 @@ def _findings(redact: bool) -> Column:
 
     def search(texts: pa.Array) -> pa.Array:
         spans, redacted = [[]] * len(texts), [None] * len(texts)
-        for index in pc.indices_nonzero(pc.match_substring_regex(texts, CLUES)).to_pylist():
+        plain, disguised = (pc.match_substring_regex(texts, c) for c in (_PLAIN_CLUES, DISGUISE_CLUES))
+        for index in pc.indices_nonzero(pc.or_(plain, disguised)).to_pylist():
             text = texts[index].as_py()
-            spans[index] = spans_of(text, transducers)
+            spans[index] = spans_of(text, transducers if disguised[index].as_py() else ())
             if redact and spans[index]:
                 redacted[index] = _redacted(text, spans[index])
         columns = [pa.array(spans, pa.list_(_SPAN)), pa.array(redacted, pa.string())]
