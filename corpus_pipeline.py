@@ -1,7 +1,7 @@
 """From raw documents to training tokens, in five stages.
 
-Each stage takes a session, the documents that the stage before it kept, and the data folder. All but
-the last return the columns that they were given, whatever those are called.
+Each stage takes a session, the documents that the stage before it kept, and the data folder. All
+but the last return the columns that they were given, whatever those are called.
 """
 
 from pyspark.sql import DataFrame, SparkSession

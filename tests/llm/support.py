@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 # Names that the operators use for their results and their working columns.
-CLASHING_NAMES = """a b block blocks common component component_id content_path count data decoded end
+CLASHING_NAMES = """a b bit blocks common component component_id content_path count data decoded end
 first fingerprint grade head host ids item_id kept key n_tokens n_words page payload rank record
 removed row severity sha256 spans toxic winners words _salt _hash""".split() + ["odd.name"]
-_FUNCTION_WORDS = "the the the the of of of and and to to a in is that it for was on with as by".split()
+_FUNCTION_WORDS = """the the the the of of of and and to to a in is that it for was on with as
+by""".split()
 
 
 def documents(spark, rows, lang="en"):

@@ -16,7 +16,8 @@ def write_folder(spark, folder, docs):
 
 
 def test_whole_run(spark, tmp_path, model_path):
-    clean = [(seed, prose(seed)) for seed in range(20)] + [(None, prose(20)), (21, prose(21, 20_000))]
+    clean = [(seed, prose(seed)) for seed in range(20)]
+    clean += [(None, prose(20)), (21, prose(21, 20_000))]
     dropped = [
         (30, None),
         (31, ""),
@@ -43,5 +44,6 @@ def test_stages_keep_their_columns_on_an_empty_table(spark, tmp_path):
 
 
 def test_redaction_counts_characters_anew(spark):
-    rows = corpus_pipeline.redact(spark, documents(spark, [None, "é kim@example.com"]), "").collect()
+    docs = documents(spark, [None, "é kim@example.com"])
+    rows = corpus_pipeline.redact(spark, docs, "").collect()
     assert [(row.text, row.n_chars) for row in rows] == [(None, None), ("é <EMAIL>", 9)]

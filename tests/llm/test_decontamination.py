@@ -41,7 +41,8 @@ def benchmark(spark, items):
 
 
 def test_sample_documents(spark, data_dir, sample_texts):
-    items = [tuple(row.values()) for row in pq.read_table(f"{data_dir}/benchmark.parquet").to_pylist()]
+    table = pq.read_table(f"{data_dir}/benchmark.parquet")
+    items = [tuple(row.values()) for row in table.to_pylist()]
     expected = [
         (doc_id, n_words, len(hit), len(found), sha256(",".join(found)), bool(hit))
         for doc_id, n_words, hit, found in brute_force(sample_texts.items(), items, 10)

@@ -21,14 +21,15 @@ LAYOUTS = {
         <div class="body"><p>{A}</p><p>{B}</p></div></div><div>Imprint</div>""",
     "wrapper named like furniture": f"""<form><div class="layout-sidebar"><div class="text">
         <h1>T</h1><p>{A}<p>{B}</div><div class="sidebar">{A}</div></div></form>""",
-    "table layout": f"<table><tr><td class=l>{MENU}<td class=c><h2>T</h2>{A}<p>{B}<tr><td>(c)</table>",
+    "table layout": f"""<table><tr><td class=l>{MENU}<td class=c><h2>T</h2>{A}<p>{B}
+        <tr><td>(c)</table>""",
     "no containers": f"<title>X</title>{MENU}<h1>T</h1><p>{A}</p><ul><li>{B}</ul>",
     "unnamed remarks after the body": f"""<div class=x><h1>T</h1><div class=y>{A}</div>
         <div class=y>{B}</div><div class=z><div><p>{A}</div><div><p>{A}</div></div></div>""",
     "lead between headline and body": f"""<div class="post comments-open"><div class=top><h1>T</h1>
         </div>{A}<div class=rest><p>{B}</div></div><div class=z>Imprint</div>""",
-    "longer teaser": f"""<main><article class=full><h1>T</h1><div><p>{A}</div><p>{B}</article></main>
-        <article class=card><h2>More</h2>{OTHER}</article>""",
+    "longer teaser": f"""<main><article class=full><h1>T</h1><div><p>{A}</div><p>{B}</article>
+        </main><article class=card><h2>More</h2>{OTHER}</article>""",
 }
 
 
@@ -64,15 +65,16 @@ def test_markup_references_and_white_space():
 
 def test_a_host_outvotes_a_minority_but_keeps_its_second_template(spark, as_if_large):
     def story(n, text, chatter):
-        return f'<div class="story s{n}"><p>{text}</p></div><div class="talk"><p>{chatter}</p></div>'
+        return f'<div class="story s{n}"><p>{text}</div><div class="talk"><p>{chatter}</div>'
 
     rows = [(n, f"https://www.news.example/{n}", story(n, A, "Hi")) for n in range(30)]
-    rows += [(n, f"http://News.example:80/{n}", f"<div class=wiki>{A}</div>") for n in range(30, 45)]
+    wiki = f"<div class=wiki>{A}</div>"
+    rows += [(n, f"http://News.example:80/{n}", wiki) for n in range(30, 45)]
     outweighed = story(50, "Brief.", OTHER)
     rows += [(n, f"https://news.example/{n}", outweighed) for n in range(45, 65)]
     rows += [(65, "https://other.example/", outweighed)]
     texts = dict(extract_main_text(pages(spark, rows)).select("page_id", "text").collect())
-    assert texts == dict.fromkeys(range(45), A) | dict.fromkeys(range(45, 65), "Brief.") | {65: OTHER}
+    assert [texts[n] for n in range(66)] == 45 * [A] + 20 * ["Brief."] + [OTHER]
 
 
 def test_odd_rows(spark):

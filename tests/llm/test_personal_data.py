@@ -48,9 +48,12 @@ def brute_force(text):
         luhn = sum(sum(divmod(d * (1 + i % 2), 10)) for i, d in enumerate(digits[::-1])) % 10 == 0
         if kind == "ip":
             return max(map(int, found.split("."))) <= 255
-        return {"email": True, "card": 12 <= len(digits) <= 19 and luhn}.get(kind, 9 <= len(digits) <= 15)
+        if kind == "card":
+            return 12 <= len(digits) <= 19 and luhn
+        return kind == "email" or 9 <= len(digits) <= 15
 
-    spans = [(k, *m.span()) for k in KINDS for m in re.finditer(PATTERNS[k], text) if passes(k, m[0])]
+    matches = ((kind, match) for kind in KINDS for match in re.finditer(PATTERNS[kind], text))
+    spans = [(kind, *match.span()) for kind, match in matches if passes(kind, match[0])]
     return sorted(spans, key=lambda span: span[1])
 
 
@@ -66,9 +69,9 @@ def test_sample_documents(spark, data_dir, sample_texts):
 
 def test_random_fragments_keep_their_plain_spans_and_no_clue_is_missed(spark):
     rng, transducers = random.Random(5), standard_transducers()
-    plain = ["a", "@", "@b.c", ".", "1", "1.2", ".25", "0", "-", " ", "+1", "(", "4111", "555-01", "é"]
-    spelled = ["a", " at ", " dot ", "com", ".", "[at]", "one ", "un", "_at_", "plus ", " . ", "x.y"]
-    subtle = ["a", "a.b", " ", "@", "b.com", " at ", "-at-", "plus", "+", "55501", "4111", "one", "."]
+    plain = "a|@|@b.c|.|1|1.2|.25|0|-| |+1|(|4111|555-01|é".split("|")
+    spelled = "a| at | dot |com|.|[at]|one |un|_at_|plus | . |x.y".split("|")
+    subtle = "a|a.b| |@|b.com| at |-at-|plus|+|55501|4111|one|.".split("|")
     texts = ["".join(rng.choices(parts, k=14)) for parts in (plain, spelled) for _ in range(4000)]
     texts += ["".join(rng.choices(subtle, k=7)) for _ in range(8000)]
     for row in find_personal_data(documents(spark, texts)).collect():
@@ -80,7 +83,9 @@ def test_disguised_spans_cover_exactly_their_source(spark):
     before = "🙂 Caf\N{SOFT HYPHEN}é two three (dot) x: "
     texts = [f"{before}{source}; bye" for _, source in DISGUISED]
     rows = find_personal_data(documents(spark, texts + CLEAN)).orderBy("doc_id").collect()
-    found = [[(s.kind, row.text[s.start : s.end]) for s in row.spans if s.disguised] for row in rows]
+    found = [
+        [(s.kind, row.text[s.start : s.end]) for s in row.spans if s.disguised] for row in rows
+    ]
     assert found == [[case] for case in DISGUISED] + [[]] * len(CLEAN)
 
 

@@ -13,7 +13,8 @@ from wavetally.llm import jobs
 from wavetally.llm.piece_codec import Decoder, Encoder, decode, encode
 from wavetally.llm.vocabulary import read_vocabulary
 
-ODD_TEXTS = ["", " ", "  a  b ", "▁a ▁", "a\0b", "\n\n\t", "<s> <0x0A> </s>", "𝔘 龘🙂é", " " * 70 + "x"]
+ODD_TEXTS = ["", " ", "  a  b ", " " * 70 + "x", "▁a ▁", "a\0b", "\n\n\t"]
+ODD_TEXTS += ["<s> <0x0A> </s>", "𝔘 龘🙂é"]
 
 
 def random_texts(count):
@@ -64,7 +65,8 @@ def test_odd_rows(spark, model_path, library):
     rows = [(1, None), (2, ""), (None, "no id"), (3, "twice"), (3, "twice"), (4, "ab" * 100_000)]
     result = decode(encode(with_clashes(documents(spark, rows)), model_path), model_path)
     expected = [(i, library.encode(t or "", add_eos=True), t or "", "extra") for i, t in rows]
-    assert unordered(result.select("doc_id", "ids", "decoded", "key").collect()) == unordered(expected)
+    found = result.select("doc_id", "ids", "decoded", "key").collect()
+    assert unordered(found) == unordered(expected)
 
 
 def test_null_ids_and_empty_tables(spark, model_path):

@@ -20,7 +20,8 @@ def base_figures(text):
     lines = [line for line in text.split("\n") if WORD.search(line)]
     windows = [tuple(words[i : i + 5]) for i in range(len(words) - 4)]
     seen = Counter(windows)
-    repeated = len({i + k for i, window in enumerate(windows) if seen[window] > 1 for k in range(5)})
+    starts = [i for i, window in enumerate(windows) if seen[window] > 1]
+    repeated = len({start + step for start in starts for step in range(5)})
     symbols, duplicates = len(re.findall("[#*$%&|<>]", text)), len(lines) - len(set(lines))
     failed = len(words) < 10 or 100 * repeated > 20 * len(words)
     return len(words), sum(map(len, words)), symbols, duplicates, repeated, failed

@@ -18,7 +18,8 @@ from wavetally.llm.suffix_array import sort_suffixes
 
 def brute_force(docs, size):
     docs = [(doc_id, (text or "").encode()) for doc_id, text in docs]
-    seen = Counter(hash(data[i : i + size]) for _, data in docs for i in range(len(data) - size + 1))
+    windows = (data[i : i + size] for _, data in docs for i in range(len(data) - size + 1))
+    seen = Counter(map(hash, windows))
     for doc_id, data in docs:
         gone = bytearray(len(data))
         for i in range(len(data) - size + 1):
@@ -46,7 +47,8 @@ def test_sample_documents(spark, data_dir, sample_texts):
 def test_odd_rows(spark):
     a, b, c = (prose(seed)[:200] for seed in range(3))
     long_text = prose(9, 40_000)
-    texts = [None, "", "z" * 200, "y" * 201, f"é{a}é", f"©{a}è", b[:199], b[:199], c[:100], c[100:], c]
+    texts = [None, "", "z" * 200, "y" * 201, f"é{a}é", f"©{a}è"]
+    texts += [b[:199], b[:199], c[:100], c[100:], c]
     texts += [long_text, long_text[65_000:140_000], "ab" * 50_000]
     twice = (20, prose(4))
     assert_as_brute_force(spark, [*enumerate(texts), twice, twice, (20, prose(5)), (None, a)], 200)

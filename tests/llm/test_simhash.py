@@ -29,7 +29,10 @@ def groups_of(nodes, links):
 
 def close_pairs(fingerprints, distance):
     return [
-        (a, b) for a in fingerprints for b in fingerprints if ((a ^ b) % 2**64).bit_count() <= distance
+        (a, b)
+        for a in fingerprints
+        for b in fingerprints
+        if ((a ^ b) % 2**64).bit_count() <= distance
     ]
 
 
@@ -43,7 +46,8 @@ def brute_force(docs):
 
 
 def test_sample_documents(spark, data_dir, sample_texts):
-    expected = [(i, f"{value:016x}", first) for i, value, first in brute_force(sample_texts.items())]
+    groups = brute_force(sample_texts.items())
+    expected = [(doc_id, f"{value:016x}", first) for doc_id, value, first in groups]
     assert unordered(jobs.simhash_groups(spark, data_dir).collect()) == unordered(expected)
 
 
@@ -69,7 +73,8 @@ def test_a_dense_group_yields_few_of_its_pairs(spark):
 
 def test_a_hot_segment_is_not_compared_pair_by_pair(spark):
     rng, size = random.Random(0), 20_000
-    table = spark.createDataFrame([(v,) for v in rng.sample(range(2**32), size)], "fingerprint bigint")
+    values = [(value,) for value in rng.sample(range(2**32), size)]
+    table = spark.createDataFrame(values, "fingerprint bigint")
     members = simhash._cut_crowds(simhash._candidates(table, 2), 3)
     sizes = members.groupBy("mask", "value", "bit").count()
     largest, compared = sizes.selectExpr("max(count)", "sum(count * count)").first()
@@ -80,9 +85,11 @@ def test_a_hot_segment_is_not_compared_pair_by_pair(spark):
 def test_odd_rows(spark):
     long_text = prose(0, 100_000)
     docs = [(9, None), (8, ""), (7, " \n"), (6, "One"), (5, "oNE"), (5, "oNE"), (None, "one")]
-    docs += [(5, "a b c d"), (None, "no id"), (None, "no id"), (2, long_text), (1, long_text + " x")]
+    docs += [(5, "a b c d"), (None, "no id"), (None, "no id")]
+    docs += [(2, long_text), (1, long_text + " x")]
     rows = with_clashes(documents(spark, docs))
-    result = [(i, value % 2**64, first) for i, value, first in near_duplicate_groups(rows).collect()]
+    groups = near_duplicate_groups(rows).collect()
+    result = [(doc_id, value % 2**64, first) for doc_id, value, first in groups]
     assert unordered(result) == unordered(brute_force(docs))
 
     kept = drop_near_duplicates(rows)

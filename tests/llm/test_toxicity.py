@@ -41,7 +41,8 @@ def test_four_grades_on_held_out_rows(spark):
 
 
 def test_flags_of_held_out_sample_documents(spark, data_root):
-    docs, flags = (jobs.read_text_table(spark, f"{data_root}/sf0.1", n) for n in ("documents", "labels"))
+    folder = f"{data_root}/sf0.1"
+    docs, flags = (jobs.read_text_table(spark, folder, name) for name in ("documents", "labels"))
     flags = flags.selectExpr("doc_id", "toxic as grade")
     model = fit_severity_model(docs, flags.where("doc_id % 4 > 0"), flag_levels=3)
     assert model.grades == (0, 1, 2, 3)

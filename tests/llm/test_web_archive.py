@@ -35,7 +35,8 @@ def brute_force(rows):
         ids = [i for i, _, other in rows if (other or "") == (source or "") and i is not None]
         digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
         last = max(ids, default=None)
-        yield page_id, len(payload), digest, *(("response", None) if page_id == last else ("revisit", last))
+        role = ("response", None) if page_id == last else ("revisit", last)
+        yield page_id, len(payload), digest, *role
 
 
 def records_of(rows):
@@ -44,7 +45,8 @@ def records_of(rows):
 
 def test_sample_pages(spark, data_dir):
     rows = [tuple(row.values()) for row in pq.read_table(f"{data_dir}/pages.parquet").to_pylist()]
-    assert unordered(jobs.archive_round_trip(spark, data_dir).collect()) == unordered(brute_force(rows))
+    result = jobs.archive_round_trip(spark, data_dir).collect()
+    assert unordered(result) == unordered(brute_force(rows))
 
 
 def test_odd_rows_store_each_payload_once(spark, tmp_path, as_if_large):
@@ -71,7 +73,8 @@ def test_revisits_name_their_response_and_small_payloads_have_none(spark, tmp_pa
     rows = [(1, "u", "abc"), (2, "u", "abc"), (3, "u", "abcd"), (4, "v", "abcd")]
     archive.write_pages(pages(spark, rows), min_revisit_bytes=4)
     names = ["X-Page-Id", "WARC-Type", "WARC-Record-ID", "WARC-Refers-To"]
-    found = sorted(archive.read().select(*(header_field(F.col("head"), n) for n in names)).collect())
+    fields = (header_field(F.col("head"), name) for name in names)
+    found = sorted(archive.read().select(*fields).collect())
     assert [row[1] for row in found] == ["response", "response", "revisit", "response"]
     assert [row[3] for row in found] == [None, None, found[3][2], None]
     with pytest.raises(FileExistsError):

@@ -69,7 +69,9 @@ class _Runs:
         self._seen_until[later] = self._ends[earlier]
         self._seen_again[earlier] = self._starts[later]
 
-    def extend_backwards(self, firsts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def extend_backwards(
+        self, firsts: np.ndarray, ends: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
         """For disjoint intervals, one interval for each symbol that precedes any of their rows."""
         first_runs = self._run_of[firsts]
         counts = self._run_of[ends - 1] - first_runs + 1
@@ -78,7 +80,8 @@ class _Runs:
         # A symbol's first run in an interval opens its new interval, and its last run closes it.
         opening = np.flatnonzero(self._seen_until[runs] <= firsts)
         closing = np.flatnonzero(self._seen_again[runs] >= ends)
-        firsts = np.maximum(firsts[opening], self._starts[runs[opening]]) + self._shift[runs[opening]]
+        firsts = np.maximum(firsts[opening], self._starts[runs[opening]])
+        firsts += self._shift[runs[opening]]
         ends = np.minimum(ends[closing], self._ends[runs[closing]]) + self._shift[runs[closing]]
         # The new intervals are disjoint too, so sorting pairs up their two ends.
         return np.sort(firsts.astype(np.int32)), np.sort(ends.astype(np.int32))

@@ -65,7 +65,8 @@ def find_contamination(
         for search in searches
     ]
     if later:
-        more = reduce(DataFrame.union, later).groupBy("key").agg(F.collect_list("block").alias("more"))
+        hits = reduce(DataFrame.union, later)
+        more = hits.groupBy("key").agg(F.collect_list("block").alias("more"))
         blocks = F.concat("blocks", F.coalesce("more", F.array()))
         found = found.join(more, "key", "left").withColumn("blocks", blocks)
 

@@ -38,7 +38,8 @@ _TOP_DOMAINS = "com|org|net|edu|gov|info|biz|io|co|eu|us|uk|ca|au|de|fr|es|it|nl
 _DIGIT_NAME = f"(?:{'|'.join(_DIGITS)})"
 _BRACKETED = r" {{0,3}}[\[({{<] ?(?:{}) ?[\])}}>] {{0,3}}"
 _BRACKETED_AT = _BRACKETED.format(f"{_AT_NAMES}|@")
-_DISGUISED_DOT = "(?:{}| (?:{}|\\.) |_dot_)".format(_BRACKETED.format(f"{_DOT_NAMES}|\\."), _DOT_NAMES)
+_BRACKETED_DOT = _BRACKETED.format(rf"{_DOT_NAMES}|\.")
+_DISGUISED_DOT = rf"(?:{_BRACKETED_DOT}| (?:{_DOT_NAMES}|\.) |_dot_)"
 # A label of a domain has at most 63 characters, which keeps every look-ahead short.
 _LABELS = rf"(?:[a-z0-9-]{{1,63}}+(?:\.|{_DISGUISED_DOT}))"
 _DOMAIN = rf"{_LABELS}{{1,8}}(?:{_TOP_DOMAINS})\b"

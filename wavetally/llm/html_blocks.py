@@ -31,10 +31,12 @@ _ENDS = {
 
 # Elements, ARIA roles and words of class names that mark what surrounds an article.
 _FURNITURE_TAGS = frozenset(
-    "aside audio button canvas dialog footer label menu nav object select svg template video".split()
+    """aside audio button canvas dialog footer label menu nav object select svg template
+    video""".split()
 )
 _FURNITURE_ROLES = frozenset(
-    "alert alertdialog banner complementary contentinfo dialog menu menubar navigation search".split()
+    """alert alertdialog banner complementary contentinfo dialog menu menubar navigation
+    search""".split()
 )
 _COMMENT_WORDS = frozenset("comment commentlist comments disqus replies reply respond".split())
 _FURNITURE_WORDS = frozenset(

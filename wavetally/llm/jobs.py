@@ -26,7 +26,9 @@ from wavetally.storage.scratch import scratch_path
 PIECE_MODEL = "piece_bpe_32k.model"
 
 
-def piece_round_trip(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+def piece_round_trip(
+    spark: SparkSession, data_dir: str, model_path: str | None = None
+) -> DataFrame:
     """Encode and decode each document with a SentencePiece BPE model."""
     docs = read_text_table(spark, data_dir, "documents")
     return encode_and_decode(docs, model_path or default_model()).select("doc_id", *token_digests())
@@ -69,7 +71,8 @@ def unigram_token_counts(
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document quotes the benchmark, and its longest quotation."""
-    docs, benchmark = (read_text_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    docs = read_text_table(spark, data_dir, "documents")
+    benchmark = read_text_table(spark, data_dir, "benchmark")
     return find_contamination(docs, benchmark).select(
         "doc_id",
         "n_words",

@@ -141,7 +141,7 @@ class Page:
         """The blocks from a headline beside the container up to the container's own."""
         beside = {container.parent, *container.parent.children.values()}
         earlier = list(takewhile(lambda block: block.path not in inside, self._blocks))
-        starts = [i for i, block in enumerate(earlier) if block.is_headline and block.path in beside]
+        starts = [i for i, each in enumerate(earlier) if each.is_headline and each.path in beside]
         return earlier[starts[-1] :] if starts else []
 
     def _suspects_to_drop(self) -> list[Path]:

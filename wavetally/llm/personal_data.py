@@ -41,11 +41,11 @@ Span = tuple[str, int, int, bool]
 def find_personal_data(docs: DataFrame) -> DataFrame:
     """Add ``spans``: the ``kind``, ``start`` and ``end`` of each identifier in the whole ``text``.
 
-    Offsets count code points, and ends are exclusive. Parts of an IP address are at most 255, a card
-    has 12 to 19 digits and passes the Luhn test, and a phone number has a ``+`` and 9 to 15 digits.
-    A span is marked ``disguised`` if it shows only once homoglyphs, invisible characters, spelled
-    digits and words for ``@`` and ``.`` are undone. Plain spans always stay, so spans may overlap.
-    They are ordered by start, then as in ``KINDS``, then by end.
+    Offsets count code points, and ends are exclusive. Parts of an IP address are at most 255, a
+    card has 12 to 19 digits and passes the Luhn test, and a phone number has a ``+`` and 9 to 15
+    digits. A span is marked ``disguised`` if it shows only once homoglyphs, invisible characters,
+    spelled digits and words for ``@`` and ``.`` are undone. Plain spans always stay, so spans may
+    overlap. They are ordered by start, then as in ``KINDS``, then by end.
 
     A null or empty text has no spans. Rows are searched one by one, in time linear in their length
     and without a shuffle, so repeated rows stay. Other columns pass through; one named ``spans`` is
@@ -81,7 +81,8 @@ def _findings(redact: bool) -> Column:
 
     def search(texts: pa.Array) -> pa.Array:
         spans, redacted = [[]] * len(texts), [None] * len(texts)
-        plain, disguised = (pc.match_substring_regex(texts, c) for c in (_PLAIN_CLUES, DISGUISE_CLUES))
+        plain = pc.match_substring_regex(texts, _PLAIN_CLUES)
+        disguised = pc.match_substring_regex(texts, DISGUISE_CLUES)
         for index in pc.indices_nonzero(pc.or_(plain, disguised)).to_pylist():
             text = texts[index].as_py()
             spans[index] = spans_of(text, transducers if disguised[index].as_py() else ())

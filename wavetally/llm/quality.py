@@ -85,7 +85,7 @@ def _verdicts(docs: DataFrame, rules: QualityRules, **carried: Column) -> DataFr
     extras = (column.alias(name) for name, column in carried.items())
     texts = docs.select("doc_id", language, whole_text().alias("text"), *extras)
     common = written(_common_words(texts, rules))
-    profiles = written(_profiles(join_many_to_one(texts, common, ["lang"], "doc_id", "left"), rules))
+    profiles = written(_profiles(_by_language(texts, common), rules))
     references = written(_references(profiles, rules))
 
     def distance(histogram: str, applies: Column) -> Column:
@@ -106,8 +106,12 @@ def _verdicts(docs: DataFrame, rules: QualityRules, **carried: Column) -> DataFr
     odd_characters = too_far("char_distance", rules.max_char_distance, 3 * _CLASS_COUNT)
     odd_words = too_far("word_distance", rules.max_word_distance, rules.common_words + 1)
     kept = ~(F.col("base_failed") | odd_characters | odd_words)
-    judged = join_many_to_one(profiles, references, ["lang"], "doc_id", "left").withColumns(distances)
-    return judged.select("doc_id", *_COUNTS, "base_failed", kept.alias("kept"), *distances, *carried)
+    judged = _by_language(profiles, references).withColumns(distances).withColumn("kept", kept)
+    return judged.select("doc_id", *_COUNTS, "base_failed", "kept", *distances, *carried)
+
+
+def _by_language(rows: DataFrame, languages: DataFrame) -> DataFrame:
+    return join_many_to_one(rows, languages, ["lang"], "doc_id", "left")
 
 
 def _common_words(texts: DataFrame, rules: QualityRules) -> DataFrame:
@@ -209,7 +213,11 @@ def _references(profiles: DataFrame, rules: QualityRules) -> DataFrame:
     usual = (
         sound.distinct()
         .groupBy("lang")
-        .agg(F.count("*").alias("docs"), F.array(*chars).alias("chars"), F.array(*words).alias("words"))
+        .agg(
+            F.count("*").alias("docs"),
+            F.array(*chars).alias("chars"),
+            F.array(*words).alias("words"),
+        )
         .where(F.col("docs") >= rules.min_reference_docs)
     )
     scaled = F.transform("chars", lambda share: F.try_divide(share, _total(F.col("chars"))))

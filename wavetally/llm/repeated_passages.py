@@ -58,7 +58,8 @@ def remove_repeated_passages(docs: DataFrame, min_bytes: int = MIN_BYTES) -> Dat
     texts = docs.select(key, data.alias("data"))
     windows = _repeated_windows(texts, min_bytes, anchor_length=(min_bytes + 1) // 2)
     span = F.struct(F.col("first").alias("start"), (F.col("end") + min_bytes - 1).alias("end"))
-    spans = windows.groupBy("key").agg(let(F.sort_array(F.collect_set(span)), _merged).alias("spans"))
+    merged = let(F.sort_array(F.collect_set(span)), _merged)
+    spans = windows.groupBy("key").agg(merged.alias("spans"))
 
     rows = docs.select(key, F.struct("*").alias("row")).join(written(spans), "key", "left")
     removed = F.coalesce("spans", F.array())
@@ -102,7 +103,7 @@ def _repeated_windows(texts: DataFrame, window: int, anchor_length: int) -> Data
 
 
 def _pieces(texts: DataFrame, window: int, anchor_length: int) -> DataFrame:
-    """The ``data`` and ``route`` of each piece, with its text's ``key`` and its ``offset`` there."""
+    """Each piece's ``data`` and ``route``, with its text's ``key`` and its ``offset`` there."""
 
     def find_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -136,7 +137,7 @@ def _pieces(texts: DataFrame, window: int, anchor_length: int) -> DataFrame:
 
 
 def _cut_into_pieces(batch: pa.RecordBatch, window: int) -> pa.RecordBatch:
-    """Join adjoining runs with one route, and cut out their bytes. A window is in just one piece."""
+    """Join adjoining runs with one route, and cut out their bytes. No window is in two pieces."""
     text = np.repeat(np.arange(len(batch)), pc.list_value_length(batch["runs"]))
     firsts, ends, routes = (field.to_numpy() for field in batch["runs"].flatten().flatten())
     opens = run_starts(text) | run_starts(routes) | (firsts != np.roll(ends, 1))
@@ -165,7 +166,9 @@ def _search_shards(pieces: DataFrame, window: int) -> DataFrame:
     return routes.mapInArrow(search, "piece binary, first int, `end` int")
 
 
-def _search_shard(names: pa.Array, texts: pa.Array, copies: pa.Array, window: int) -> pa.RecordBatch:
+def _search_shard(
+    names: pa.Array, texts: pa.Array, copies: pa.Array, window: int
+) -> pa.RecordBatch:
     data, offsets = text_bytes(texts)
     # UTF-8 never has the byte 255, so adding 1 frees the 0 for the stops.
     repeated = repeated_starts(np.insert(data + 1, offsets[1:], STOP), window)

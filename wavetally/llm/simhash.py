@@ -65,7 +65,8 @@ def near_duplicate_groups(
     Documents are linked if their fingerprints differ in at most ``max_distance`` bits.
     ``component_id`` is the smallest id that links lead to, or null if they reach only null ids.
     Texts of any length count whole. Null and empty ones have the fingerprint 0 and link like any
-    other. Repeated rows each get their row, and sharing an id is no link. Other columns are ignored.
+    other. Repeated rows each get their row, and sharing an id is no link. Other columns are
+    ignored.
     """
     groups = _with_first_of_group(docs, shingle_words, max_distance)
     return groups.select("doc_id", "fingerprint", F.col("first.doc_id").alias("component_id"))
@@ -158,8 +159,8 @@ def _candidates(fingerprints: DataFrame, segments: int) -> DataFrame:
 def _cut_crowds(members: DataFrame, max_distance: int) -> DataFrame:
     """Replace crowded buckets by small ones that hold all their close pairs between them.
 
-    The bits that vary in a crowd are dealt into one more piece than a close pair can differ in. Such
-    a pair agrees on some piece, so each piece in turn joins the mask.
+    The bits that vary in a crowd are dealt into one more piece than a close pair can differ in.
+    Such a pair agrees on some piece, so each piece in turn joins the mask.
     """
     # So many fingerprints vary in enough bits to leave no piece empty.
     is_crowded = F.col("count") > max(BUCKET_FINGERPRINTS, 2 ** (max_distance + 1))
@@ -218,6 +219,7 @@ def _close_pairs(
     for rows in portions(left_sizes * right_sizes, COMPARED_AT_ONCE):
         partners = np.repeat(right_sizes[rows], left_sizes[rows])
         a = np.repeat(left.values.to_numpy()[ranges(left_starts[rows], left_sizes[rows])], partners)
-        b = right.values.to_numpy()[ranges(np.repeat(right_starts[rows], left_sizes[rows]), partners)]
+        first_partners = np.repeat(right_starts[rows], left_sizes[rows])
+        b = right.values.to_numpy()[ranges(first_partners, partners)]
         close = np.bitwise_count((a ^ b).view(np.uint64)) <= max_distance
         yield a[close], b[close]

@@ -6,6 +6,7 @@ that small matrix runs in NumPy. Scoring is a built-in expression over every doc
 
 from dataclasses import dataclass
 from itertools import pairwise
+from operator import mul
 
 import numpy as np
 import pyarrow as pa
@@ -48,14 +49,15 @@ class SeverityModel:
             return F.array(F.lit(1.0), *chances, F.lit(0.0))
 
         # at_least[k] is the chance of the k-th grade or a higher one.
-        rows = docs.select(F.struct("*").alias("row"), let(self._sum(), exceeding).alias("at_least"))
+        cumulative = let(self._sum(), exceeding).alias("at_least")
+        rows = docs.select(F.struct("*").alias("row"), cumulative)
         at_least = [F.col("at_least")[k] for k in range(len(self.grades) + 1)]
         chances = [this - higher for this, higher in pairwise(at_least)]
         passed = F.size(F.filter("at_least", lambda chance: chance > 0.5))
         toxic = at_least[sum(grade <= 0 for grade in self.grades)]
         row = (
             F.col("row")
-            .withField("expected_severity", sum(p * grade for p, grade in zip(chances, self.grades)))
+            .withField("expected_severity", sum(map(mul, chances, self.grades)))
             .withField("severity", F.element_at(F.lit(list(self.grades)), passed))
             .withField("toxic_probability", toxic)
             .withField("toxic", toxic > self.cutoff)
@@ -121,7 +123,8 @@ def fit_severity_model(
     if flag_levels > 1 and grades.tolist() == [0, 1]:
         scores = examples.scores(weights)
         borders = np.quantile(scores[ranks == 1], np.arange(1, flag_levels) / flag_levels)
-        grades, ranks = np.unique(ranks * (1 + np.searchsorted(borders, scores)), return_inverse=True)
+        levels = ranks * (1 + np.searchsorted(borders, scores))
+        grades, ranks = np.unique(levels, return_inverse=True)
         weights, thresholds = fit_cumulative_link(examples, ranks, ridge)
     return SeverityModel(
         grades=tuple(grades.tolist()),

@@ -1,8 +1,8 @@
 """A content-addressed archive of WARC records.
 
-``payloads`` has each payload once, under its SHA-256, and ``heads`` has the exact bytes that precede
-the payload in each record. A join puts the records together again. The payloads are bucketed by
-digest, so that join moves only the heads and the payloads that several records share.
+``payloads`` has each payload once, under its SHA-256, and ``heads`` has the exact bytes that
+precede the payload in each record. A join puts the records together again. The payloads are
+bucketed by digest, so that join moves only the heads and the payloads that several records share.
 """
 
 import json
@@ -108,7 +108,8 @@ class WebArchive:
             return rows.where(F.col("shared") == shared).drop("shared")
 
         single = part(heads, False).join(part(payloads, False), "sha256", "left")
-        copies = join_many_to_one(part(heads, True), part(payloads, True), ["sha256"], "head", "left")
+        sharing, shared = part(heads, True), part(payloads, True)
+        copies = join_many_to_one(sharing, shared, ["sha256"], "head", "left")
         payload = _checked(F.col("payload"), _address(F.col("payload")) == F.col("sha256"), "Lost")
         rows = single.unionByName(copies).withColumn("payload", payload)
         body = F.when(F.col("has_payload"), F.col("payload")).otherwise(F.lit(b""))
@@ -136,7 +137,7 @@ class WebArchive:
 
     @contextmanager
     def _table_name(self) -> Iterator[str]:
-        """Spark knows buckets only through its catalog. Dropping an external table keeps its files."""
+        """Spark knows buckets only through its catalog. An external table's files outlast it."""
         name = f"wavetally_payloads_{uuid.uuid4().hex}"
         try:
             yield name
