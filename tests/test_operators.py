@@ -141,7 +141,8 @@ def test_salted_join_keeps_every_row_when_key_types_differ(spark, how, many_type
     on = ["a", "b"][: len(many_types)]
 
     def keyed(rows, value, types, *others):
-        return rows.selectExpr(*(f"{kind}({value}) as {key}" for key, kind in zip(on, types)), *others)
+        keys = (f"{kind}({value}) as {key}" for key, kind in zip(on, types))
+        return rows.selectExpr(*keys, *others)
 
     many = keyed(spark.range(600), "if(id < 400, 7, nullif(id % 50, 0))", many_types, "id")
     one = keyed(spark.range(30), "id", one_types, "-id as partner")

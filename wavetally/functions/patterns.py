@@ -32,7 +32,9 @@ def variants(pattern: Column) -> Column:
     def extend(starts: Column, choices: Column) -> Column:
         endings = F.when(F.size(starts) * F.size(choices) <= MAX_VARIANTS, choices)
         endings = F.coalesce(endings, F.array(F.lit("_")))
-        grown = F.transform(starts, lambda start: F.transform(endings, lambda e: F.concat(start, e)))
+        grown = F.transform(
+            starts, lambda start: F.transform(endings, lambda ending: F.concat(start, ending))
+        )
         return F.flatten(grown)
 
     spelled = F.aggregate(F.transform(_tokens(pattern), _choices), F.array(F.lit("")), extend)

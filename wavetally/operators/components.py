@@ -51,7 +51,7 @@ def relabel(rows: DataFrame, column: str, labels: DataFrame, spread_by: str) ->
 
 
 def in_memory_solver() -> Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]:
-    """A function from the two ends of some edges to their nodes and each one's smallest relative."""
+    """A function from the ends of some edges to their nodes and each one's smallest relative."""
 
     # Defined here so that it travels with the job; executors needn't have this package.
     def solve(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -33,8 +33,8 @@ def join_many_to_one(
 
     If either side is within the session's broadcast limit, a plain join is safe. Otherwise a sample
     of ``many`` reveals its hot keys, unless ``key_counts`` already has the ``count`` of each key.
-    Their rows are spread over the shuffle partitions by the value of ``spread_by``, and their single
-    partner is copied to each. Counts decide only where rows meet, never which rows come out.
+    Their rows are spread over the shuffle partitions by the value of ``spread_by``, and their
+    single partner is copied to each. Counts decide only where rows meet, never which rows come out.
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
@@ -78,7 +78,7 @@ def likely_in(table: DataFrame, batch: DataFrame, on: Sequence[str]) -> DataFram
     key_hash = _key_hash(table, batch, on)
     word = F.pmod(key_hash, F.lit(BLOOM_WORDS))
     # A shift uses only the lowest six bits of its distance.
-    distances = (F.shiftrightunsigned(key_hash, skipped).cast("int") for skipped in (40, 46, 52, 58))
+    distances = (F.shiftrightunsigned(key_hash, low).cast("int") for low in (40, 46, 52, 58))
     ones = (F.call_function("shiftleft", F.lit(1).cast("bigint"), bit) for bit in distances)
     bits = reduce(lambda some, more: some.bitwiseOR(more), ones)
     bloom = batch.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
@@ -93,7 +93,7 @@ def _key_hash(many: DataFrame, one: DataFrame, on: Sequence[str]) -> Column:
 
 
 def _hot_keys(rows: DataFrame, key_counts: DataFrame | None, key_hash: Column) -> list[dict]:
-    """The ``_hash`` of each key that could overload a partition, and the ``_salts`` it calls for."""
+    """The ``_hash`` of each key that could overload a partition, and its number of ``_salts``."""
     if key_counts is None:
         sample = rows.select(key_hash.alias("hash")).sample(SAMPLE_FRACTION, seed=0)
         sizes = sample.groupBy("hash").agg((F.count("*") / SAMPLE_FRACTION).alias("count"))

@@ -160,7 +160,8 @@ def _pieces(variant: Column, runs: Column) -> Column:
     )
     # A long first or last run may be rare only in the part that its edge piece leaves out.
     long_ends = F.filter(F.array(first, last), lambda run: F.length(run) > max(MIDDLE_LENGTHS))
-    inner = F.flatten(F.transform(F.concat(F.slice(runs, 2, F.size(runs) - 2), long_ends), covering))
+    searched = F.concat(F.slice(runs, 2, F.size(runs) - 2), long_ends)
+    inner = F.flatten(F.transform(searched, covering))
     # The start stays even if it is empty, so that a pattern without literal text has an anchor.
     useful = F.filter(F.concat(outer, inner), lambda piece, i: (i == 0) | (piece["text"] != ""))
     whole = F.array(_piece(1, _WHOLE_LENGTH, first))

@@ -80,7 +80,8 @@ def _link(
     # A parent arrives only once, so a child that has met it never matches again and needn't go.
     children = named_by(new_parents, waiting).withColumn("is_new", F.lit(False))
     children = materialize(children.unionByName(new_children.withColumn("is_new", F.lit(True))))
-    parents = named_by(new_children, known).unionByName(new_parents).withColumn("found", F.lit(True))
+    parents = named_by(new_children, known).unionByName(new_parents)
+    parents = parents.withColumn("found", F.lit(True))
     matched = materialize(join_many_to_one(children, parents, [link], waiting.key, "left"))
     change.append(known, new_parents.sortWithinPartitions(link))
     change.append(waiting, matched.where("is_new and found is null").sortWithinPartitions(link))
