@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.llm.support import documents, prose, sha256, unordered, with_clashes
-from wavetally.llm import decontamination, jobs
+from wavetally.llm import decontamination, jobs, suffix_array
 from wavetally.llm.decontamination import find_contamination, remove_contaminated
 from wavetally.llm.suffix_array import SuffixArray
 
@@ -82,6 +82,12 @@ def test_longest_match_of_a_very_long_item(spark):
     assert tuple(found.first().longest_match) == (39_900, 22, "7", 100)
 
 
+def test_endless_repetition_on_both_sides(spark):
+    docs, items = documents(spark, ["la " * 500_000]), benchmark(spark, [(7, "la " * 3_000)])
+    found = find_contamination(docs, items).selectExpr("size(hit_words)", "longest_match.*")
+    assert tuple(found.first()) == (500_000, 3_000, 497_000, "7", 0)
+
+
 def test_empty_tables(spark):
     assert find_contamination(documents(spark, []), benchmark(spark, [(1, "a")])).collect() == []
     unhit = find_contamination(documents(spark, ["a b"]), benchmark(spark, []))
@@ -97,3 +103,13 @@ def test_suffix_array_finds_the_longest_match_of_every_suffix():
     for start, length, position in zip(starts, lengths, positions):
         shared = [len(os.path.commonprefix([ours[i:], theirs[start:]])) for i in range(len(ours))]
         assert length == max(shared) == shared[position]
+
+
+@pytest.mark.parametrize("stride", [2, 5])
+def test_skipping_sorted_suffixes_changes_no_match(monkeypatch, stride):
+    monkeypatch.setattr(suffix_array, "STRIDE", stride)
+    rng = np.random.default_rng(stride)
+    text, query = (np.append(rng.choice(3, n, p=[0.02, 0.9, 0.08]), 0) for n in (100, 3000))
+    index, starts = SuffixArray(text), SuffixArray(query).suffixes
+    skipping = index.longest_matches(query, starts, in_order=True)
+    assert np.array_equal(skipping, index.longest_matches(query, starts))

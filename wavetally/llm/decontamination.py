@@ -137,10 +137,11 @@ class BenchmarkBlock:
         items_of = [set() for _ in lengths]
         for window, item in zip(window_of.tolist(), self._items[quoted].tolist()):
             items_of[window].add(self._item_ids[item])
-        positions = shard.suffixes[ranges(first, end - first)]
-        order = np.argsort(positions)
-        positions, windows = positions[order], np.repeat(np.arange(len(first)), end - first)[order]
-        reach, sources = self._index.longest_matches(text, positions)
+        located = ranges(first, end - first)
+        order = np.argsort(shard.suffixes[located])
+        located, windows = located[order], np.repeat(np.arange(len(first)), end - first)[order]
+        positions = shard.suffixes[located]
+        reach, sources = self._full_matches(shard, located)
 
         hit_words, item_ids, matches = [[]] * len(texts), [[]] * len(texts), [None] * len(texts)
         for doc, (low, high) in enumerate(pairwise(np.searchsorted(positions, offsets))):
@@ -161,9 +162,15 @@ class BenchmarkBlock:
             ["n_words", "hit_words", "item_ids", "longest_match"],
         )
 
+    def _full_matches(self, shard: SuffixArray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """How far the match at each of a shard's rows goes on, and where it stands in the block."""
+        rows, which = np.unique(rows, return_inverse=True)
+        starts = shard.suffixes[rows]
+        reach, sources = self._index.longest_matches(shard.text, starts, in_order=True)
+        return reach[which], sources[which]
+
     @cached_property
     def _index(self) -> SuffixArray:
-        """The block's own suffix array, which tells how far each located match goes on."""
         return SuffixArray(self._text)
 
     def _place(self, position: int) -> tuple[str | None, int]:

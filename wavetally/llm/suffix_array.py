@@ -13,6 +13,8 @@ from wavetally.llm.arrays import run_starts
 STOP = 0
 # How many pairs of symbols one step of a comparison may hold in memory.
 COMPARED_AT_ONCE = 2**20
+# Of many sorted suffixes, one in so many is searched first.
+STRIDE = 64
 
 
 def sort_suffixes(text: np.ndarray, depth: float = math.inf) -> np.ndarray:
@@ -55,10 +57,13 @@ class SuffixArray:
         self.text, self.suffixes = text, sort_suffixes(text)
 
     def longest_matches(
-        self, query: np.ndarray, starts: np.ndarray
+        self, query: np.ndarray, starts: np.ndarray, in_order: bool = False
     ) -> tuple[np.ndarray, np.ndarray]:
-        """For each start, the length of the longest match in the text, and one of its positions."""
-        row, below, above = self._search(query, starts, np.full(len(starts), len(query)), False)
+        """For each start, the length of the longest match in the text, and one of its positions.
+
+        With starts ``in_order`` of their suffixes, a repetitive query takes far fewer searches.
+        """
+        row, below, above = self._places(query, starts, in_order)
         return np.maximum(below, above), self.suffixes.take(row - (below > above), mode="clip")
 
     def rows_of(
@@ -68,6 +73,17 @@ class SuffixArray:
         first, end = (self._search(query, starts, lengths, past)[0] for past in (False, True))
         return first, end
 
+    def _places(self, query: np.ndarray, starts: np.ndarray, in_order: bool) -> np.ndarray:
+        """``_search`` for whole suffixes. Those sorted between two with one result have it too."""
+        if not in_order or len(starts) <= STRIDE**2:
+            return np.stack(self._search(query, starts, np.full(len(starts), len(query)), False))
+        sampled = self._places(query, np.append(starts[::STRIDE], starts[-1]), in_order=True)
+        stretch = np.arange(len(starts)) // STRIDE
+        places = sampled[:, stretch]
+        unsettled = (places != sampled[:, stretch + 1]).any(axis=0)
+        places[:, unsettled] = self._places(query, starts[unsettled], in_order=False)
+        return places
+
     def _search(
         self, query: np.ndarray, starts: np.ndarray, limits: np.ndarray, past_matches: bool
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
