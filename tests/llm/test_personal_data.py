@@ -32,12 +32,15 @@ DISGUISED = [
     ("card", "４１１１ １１１１ １１１１ １１１１"),
     ("card", "four one one one 1111 1111 111 one"),
     ("phone", "plus one two zero two five five five zero one four three"),
+    ("phone", "+1 two oh two five five five oh one four three"),
+    ("phone", "+1 2O2 555 Ol43"),
     ("phone", "+49 drei null fünf fünf fünf 0143"),
 ]
 CLEAN = [
     "Sold at example.com and at the dot on the map.",
     "We met at noon. It was one of two or three points.",
     "Version 1.2.3 of 2024, page 300.400.500.600, order 4111111111111112.",
+    "Oh, I sold 10l of oil at 7 o'clock.",
     "Le point de vue: un point de plus. Это просто текст.",
 ]
 
@@ -71,7 +74,7 @@ def test_random_fragments_keep_their_plain_spans_and_no_clue_is_missed(spark):
     rng, transducers = random.Random(5), standard_transducers()
     plain = "a|@|@b.c|.|1|1.2|.25|0|-| |+1|(|4111|555-01|é".split("|")
     spelled = "a| at | dot |com|.|[at]|one |un|_at_|plus | . |x.y".split("|")
-    subtle = "a|a.b| |@|b.com| at |-at-|plus|+|55501|4111|one|.".split("|")
+    subtle = "a|a.b| |@|b.com| at |-at-|plus|+|55501|4111|one|.|O|l".split("|")
     texts = ["".join(rng.choices(parts, k=14)) for parts in (plain, spelled) for _ in range(4000)]
     texts += ["".join(rng.choices(subtle, k=7)) for _ in range(8000)]
     for row in find_personal_data(documents(spark, texts)).collect():
@@ -90,7 +93,7 @@ def test_disguised_spans_cover_exactly_their_source(spark):
 
 
 def test_redaction_of_odd_rows(spark):
-    parts = ("a", "7", "one ", "a.", " at b", "a dot ", " ", "-at-a")
+    parts = ("a", "7", "one ", "a.", " at b", "a dot ", " ", "-at-a", " Ol")
     endless = " ".join(part * 50_000 for part in parts)
     cases = [
         (1, None, None),

@@ -17,6 +17,8 @@ _LOOK_ALIKES = {
     "αικνορυ": "aikvopu",
     "‐‑‒–−。｡": "-----..",
 }
+# ASCII letters that pass for digits within a number.
+_DIGIT_LOOK_ALIKES = {"O": "0", "o": "0", "I": "1", "l": "1"}
 # Soft hyphen, zero-width characters, direction marks, word joiner and byte order mark.
 _INVISIBLE = "\u00ad\u200b-\u200f\u2060\ufeff"
 # ASCII and accented Latin letters are never disguises.
@@ -30,11 +32,13 @@ _DIGIT_NAMES = (
     "cero uno dos tres cuatro cinco seis siete ocho nueve",
 )
 _DIGITS = {name: str(n) for names in _DIGIT_NAMES for n, name in enumerate(names.split())}
+_DIGITS["oh"] = "0"
 # The names of "@" and ".", and the top-level domains that make a bare "at" believable.
 _AT_NAMES = "at|arobase|arroba"
 _DOT_NAMES = "dot|punkt|point|punto"
 _TOP_DOMAINS = "com|org|net|edu|gov|info|biz|io|co|eu|us|uk|ca|au|de|fr|es|it|nl|ch|ru|jp|example"
 
+_FALSE_DIGIT = f"[{''.join(_DIGIT_LOOK_ALIKES)}]"
 _DIGIT_NAME = f"(?:{'|'.join(_DIGITS)})"
 _BRACKETED = r" {{0,3}}[\[({{<] ?(?:{}) ?[\])}}>] {{0,3}}"
 _BRACKETED_AT = _BRACKETED.format(f"{_AT_NAMES}|@")
@@ -51,6 +55,7 @@ DISGUISE_CLUES = "{}|(?i:{})".format(
     "|".join(
         [
             f"{_DIGIT_NAME}{_NUMBER_GAP}(?:{_DIGIT_NAME}|[0-9])|[0-9]{_NUMBER_GAP}{_DIGIT_NAME}",
+            rf"[0-9]{_FALSE_DIGIT}|\b{_FALSE_DIGIT}+[0-9]",
             r"(?:plus ?|\+ )[0-9]",
             rf"(?: @|@ |[ _-](?:{_AT_NAMES})[ _-])[a-z0-9.-]*\.(?:{_TOP_DOMAINS})",
             _BRACKETED_AT,
@@ -105,6 +110,7 @@ def standard_transducers() -> list[Transducer]:
     return [
         _replacing(f"([{_INVISIBLE}]+)", ""),
         _homoglyphs(),
+        _false_digits(),
         _spelled_digits(),
         _replacing(r"(\bplus ?|(?<![0-9] )\+ )(?=[0-9])", "+"),
         _replacing(f"({_BRACKETED_AT})", "@"),
@@ -140,6 +146,17 @@ def _homoglyphs() -> Transducer:
     )
 
 
+def _false_digits() -> Transducer:
+    """Letters become digits in a word that has a true digit and nothing but look-alikes besides."""
+    number = re.compile(rf"\b{_FALSE_DIGIT}*+[0-9](?:[0-9]|{_FALSE_DIGIT})*+\b")
+    letter = re.compile(_FALSE_DIGIT)
+    return lambda text: (
+        (*match.span(), _DIGIT_LOOK_ALIKES[match[0]])
+        for word in number.finditer(text)
+        for match in letter.finditer(text, *word.span())
+    )
+
+
 def _spelled_digits() -> Transducer:
     """Digit names within a longer number become digits, and neighbouring ones close ranks."""
     part = rf"(?:{_DIGIT_NAME}|[0-9]++)\b"
