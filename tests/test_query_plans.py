@@ -6,10 +6,13 @@ import pytest
 
 from wavetally.analytics.reports import report
 from wavetally.ingest.cleaning import clean_records
-from wavetally.ingest.loading import check_lines, check_records
+from wavetally.ingest.loading import check_lines, check_records, load_whole_files
 from wavetally.plans.inputs import catalog_lines, catalog_records, stored_catalog
 from wavetally.plans.registry import jobs
+from wavetally.schema import LINKED_TABLES
 from wavetally.session import session_settings
+from wavetally.sources.catalog_files import archived_data_lines
+from wavetally.storage.store import Change
 
 # HotSpot leaves longer methods to its interpreter.
 JIT_METHOD_BYTES = 8000
@@ -102,3 +105,21 @@ def test_period_reaches_the_scan(spark, data_dir, explain, name):
 def test_large_tables_are_neither_broadcast_nor_paired(spark, data_dir, explain, as_if_large, name):
     steps = operators(explain(jobs()[name](spark, data_dir)))
     assert not {"BroadcastExchange", "CartesianProduct"} & set(steps)
+
+
+def test_preambles_are_dropped_without_shuffling_the_lines(spark, data_dir, explain, as_if_large):
+    assert "Exchange" not in operators(explain(archived_data_lines(catalog_lines(spark, data_dir))))
+
+
+def test_a_load_is_numbered_once_for_its_three_tables(spark, data_dir, store, explain, monkeypatch):
+    steps, append = {}, Change.append
+
+    def recording(change, table, rows):
+        steps[table.name] = set(operators(explain(rows)))
+        append(change, table, rows)
+
+    monkeypatch.setattr(Change, "append", recording)
+    with store.change() as change:
+        load_whole_files(change, check_records(catalog_records(spark, data_dir)))
+    for table in LINKED_TABLES:
+        assert steps[table.name] == {"Scan", "ColumnarToRow", "Project"}
