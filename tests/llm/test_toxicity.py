@@ -71,6 +71,18 @@ def test_odd_rows(spark):
         assert sum(row.grade_probabilities) == pytest.approx(1)
 
 
+def test_the_faintest_of_thousands_of_telling_words_still_counts(spark):
+    tirade = " ".join(f"jibe{number}" for number in range(3_000))
+    insults = 20 * [tirade] + 4 * ["𝔴indbag"] + 200 * [""]
+    docs = documents(spark, [f"note{number} {insult}" for number, insult in enumerate(insults)])
+    graded = [(number, int(bool(insult))) for number, insult in enumerate(insults)]
+    model = fit_severity_model(docs, labels(spark, graded))
+    assert len(model.weights) == 3_001
+    scored = model.score(documents(spark, ["you 𝔴indbag", "you there"]))
+    assert {row.doc_id: row.toxic for row in scored.collect()} == {0: True, 1: False}
+    assert "from_json" not in scored._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_a_tie_goes_to_the_lower_grade(spark):
     row = SeverityModel((0, 2), (1.0,), {"x": 1.0}).score(documents(spark, ["x x"])).first()
     assert (row.severity, row.toxic, row.expected_severity) == (0, False, 1.0)

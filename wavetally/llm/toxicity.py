@@ -4,12 +4,14 @@ Spark picks the telling words and reduces a bounded sample of graded documents t
 that small matrix runs in NumPy. Scoring is a built-in expression over every document.
 """
 
+import json
+import zlib
+from collections.abc import Mapping
 from dataclasses import dataclass
 from itertools import pairwise
 from operator import mul
 
 import numpy as np
-import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -66,12 +68,8 @@ class SeverityModel:
         return rows.select(row.alias("row")).select("row.*")
 
     def _sum(self) -> Column:
-        if not self.weights:
-            return F.lit(0.0)
-        entries = ",".join(f"{term}:{weight!r}" for term, weight in self.weights.items())
-        weights = F.str_to_map(F.lit(entries)).cast("map<string, double>")
-        present = _among(_words(), list(self.weights))
-        return F.aggregate(present, F.lit(0.0), lambda total, term: total + weights[term])
+        weights = _looked_up(_words(), self.weights, "double")
+        return F.aggregate(weights, F.lit(0.0), lambda total, weight: total + weight)
 
 
 def fit_severity_model(
@@ -79,7 +77,6 @@ def fit_severity_model(
     labels: DataFrame,
     flag_levels: int = 1,
     max_examples: int = 50_000,
-    max_terms: int = 2_000,
     ridge: float = 0.1,
 ) -> SeverityModel:
     """Learn from ``docs`` (``doc_id``, ``text``) and ``labels`` (``doc_id``, ``grade``).
@@ -89,10 +86,10 @@ def fit_severity_model(
     evidence, and equal shares of them become the grades from 1 up. The model's cutoff is the toxic
     share of the examples, so that a rare class isn't overlooked.
 
-    At most ``max_examples`` labelled rows, chosen by a hash of their id, and ``max_terms`` words
-    take part, which bounds what is broadcast and collected. Equally telling words rank by code
-    point. Labels with a null are ignored; an id or a text that comes several times counts once,
-    with its highest grade. Without any example, the model gives every text the grade 0.
+    At most ``max_examples`` labelled rows, chosen by a hash of their id, take part. Only their ids
+    and their telling words are broadcast or collected, and every such word gets a weight. Labels
+    with a null are ignored; an id or a text that comes several times counts once, with its highest
+    grade. Without any example, the model gives every text the grade 0.
     """
     graded = labels.select("doc_id", F.col("grade").cast("int")).dropna()
     graded = graded.groupBy("doc_id").agg(F.max("grade").alias("grade"))
@@ -111,11 +108,12 @@ def fit_severity_model(
     if not deviation:
         return SeverityModel((round(mean or 0),), (), {})
 
-    terms = _telling_terms(sample, mean, deviation, max_terms)
-    reduced = sample.withColumn("terms", _among(F.col("terms"), terms)).toArrow().sort_by("doc_id")
+    terms = _telling_terms(sample, mean, deviation)
+    features = _looked_up(F.col("terms"), {term: i for i, term in enumerate(terms)}, "int")
+    reduced = sample.withColumn("terms", features).toArrow().sort_by("doc_id")
     examples = Examples(
         rows=pc.list_parent_indices(reduced["terms"].combine_chunks()).to_numpy(),
-        features=pc.index_in(pc.list_flatten(reduced["terms"]), pa.array(terms, "str")).to_numpy(),
+        features=pc.list_flatten(reduced["terms"]).to_numpy(),
         shape=(count, len(terms)),
     )
     grades, ranks = np.unique(reduced["grade"].to_numpy(), return_inverse=True)
@@ -134,12 +132,12 @@ def fit_severity_model(
     )
 
 
-def _telling_terms(sample: DataFrame, mean: float, deviation: float, limit: int) -> list[str]:
+def _telling_terms(sample: DataFrame, mean: float, deviation: float) -> list[str]:
     usage = sample.select("grade", F.explode("terms").alias("term")).groupBy("term")
     evidence = F.abs(F.avg("grade") - mean) * F.sqrt(F.count("*")) / deviation
     tested = usage.agg(F.count("*").alias("docs"), F.round(evidence, 6).alias("evidence"))
     telling = tested.where(f"docs >= {MIN_TERM_DOCS} and evidence >= {MIN_TERM_EVIDENCE}")
-    return [row.term for row in telling.orderBy(F.desc("evidence"), "term").take(limit)]
+    return sorted(row.term for row in telling.select("term").collect())
 
 
 def _words() -> Column:
@@ -148,5 +146,14 @@ def _words() -> Column:
     return F.array_distinct(F.regexp_extract_all(F.lower(whole_text()), word, 0))
 
 
-def _among(words: Column, terms: list[str]) -> Column:
-    return F.filter(words, lambda word: word.isin(terms))
+def _looked_up(words: Column, values: Mapping[str, float], value_type: str) -> Column:
+    """The values of the words that have one.
+
+    Spark searches a map entry by entry, so the values go into a constant array of tiny maps.
+    """
+    slots = [{} for _ in range(2 * len(values) + 1)]
+    for term, value in values.items():
+        slots[zlib.crc32(term.encode()) % len(slots)][term] = value
+    table = F.from_json(F.lit(json.dumps(slots)), f"array<map<string, {value_type}>>")
+    found = F.transform(words, lambda word: table[(F.crc32(word) % len(slots)).cast("int")][word])
+    return F.array_compact(found)
