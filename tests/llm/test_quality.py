@@ -10,7 +10,12 @@ from pyspark.sql import functions as F
 from tests.llm.support import documents, prose, unordered, with_clashes
 from wavetally.llm import jobs, quality
 from wavetally.llm.frames import written
-from wavetally.llm.quality import assess_quality, jensen_shannon_distance, keep_good_documents
+from wavetally.llm.quality import (
+    QualityRules,
+    assess_quality,
+    jensen_shannon_distance,
+    keep_good_documents,
+)
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -50,6 +55,22 @@ def test_odd_rows(spark):
     assert all(row.kept != row.base_failed for row in result)
 
 
+def test_windows_with_equal_hashes_but_other_words_are_no_repeats(spark):
+    words = spark.range(500_000).select(F.md5(F.col("id").cast("string")).alias("word"))
+    alike = words.groupBy(F.hash("word")).agg(F.min("word").alias("a"), F.max("word").alias("b"))
+    _, one, other = alike.where("a <> b").first()
+    texts = [f"a b {one} c d a b {twin} c d" for twin in (other, one)]
+    result = assess_quality(documents(spark, texts)).collect()
+    assert {row.doc_id: row.n_repeat_words for row in result} == {0: 0, 1: 10}
+
+
+def test_common_words_count_side_by_side_and_never_inside_others(spark):
+    texts = ["à of longer lengthy", "à\tà\vof\fof\r\nvoilà! often! of-course offshore"]
+    rules = QualityRules(min_words=1, min_histogram_words=1, min_reference_docs=1)
+    result = assess_quality(documents(spark, texts), rules).collect()
+    assert [row.word_distance for row in result] == pytest.approx([0, 0])
+
+
 def test_junk_goes_even_if_its_copies_are_most_rows(spark, as_if_large, monkeypatch):
     plans = []
 

@@ -6,6 +6,7 @@ the whole corpus. Everything is built-in Spark, and no text is shuffled.
 """
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -117,7 +118,7 @@ def _by_language(rows: DataFrame, languages: DataFrame) -> DataFrame:
 def _common_words(texts: DataFrame, rules: QualityRules) -> DataFrame:
     """The list of ``common`` words of each language."""
     usage = (
-        texts.select("lang", F.explode(F.array_distinct(_words())).alias("word"))
+        texts.select("lang", F.explode(F.array_distinct(_between_spaces())).alias("word"))
         .where(F.length("word") <= rules.common_word_chars)
         .groupBy("lang", "word")
         .agg(F.count("*").alias("count"))
@@ -133,34 +134,34 @@ def _common_words(texts: DataFrame, rules: QualityRules) -> DataFrame:
 def _profiles(texts: DataFrame, rules: QualityRules) -> DataFrame:
     """Replace each ``text`` and its ``common`` words by its counts and its two histograms."""
     others = texts.drop("text", "common").columns
-    text, words, width = F.col("text"), F.col("words"), rules.repeat_window
-    # Spark interprets lambdas, so work on every word is spelled with whole-array functions.
-    window_count = F.greatest(F.size(words) - width + 1, F.lit(0))
-    shifted = (F.slice(words, start + 1, window_count) for start in range(width))
+    text, words, space = F.col("text"), F.col("words"), F.lit(" ")
     cut = texts.withColumns(
         {
-            "words": _words(),
+            "words": F.array_remove(_between_spaces(), ""),
             "lines": F.filter(F.split(text, "\n"), lambda line: line.rlike(f"[^{_SPACE}]")),
             # Little is left of prose without these, so the other classes are cheap to count.
             "marks": F.regexp_replace(text, f"(?:[a-z ]++|[{_SPACE}{_PLAIN_LETTERS}])++", ""),
         }
-    ).withColumn("windows", F.arrays_zip(*shifted).cast("array<string>"))
+    )
+    # With its own space on each side, a word is counted in bytes, far faster than in the array.
+    cut = cut.withColumn("padded", F.concat(space, F.concat_ws("  ", words), space))
 
     def marks(characters: str) -> Column:
         return F.length(F.regexp_replace("marks", f"[^{characters}]+", "")).cast("bigint")
 
     def uses(index: int) -> Column:
-        word = F.coalesce(F.get("common", index), F.lit(""))
-        return F.size(words) - F.size(F.array_remove(words, word))
+        word = F.concat(space, F.get("common", index), space)
+        removed = F.octet_length("padded") - F.octet_length(F.replace("padded", word))
+        return F.coalesce(removed / F.octet_length(word), F.lit(0))
 
     counted = cut.select(
         *others,
         F.length(text).alias("n_chars"),
         F.size(words).cast("bigint").alias("n_words"),
-        F.length(F.array_join(words, "")).cast("bigint").alias("word_chars"),
+        F.length(F.concat_ws("", words)).cast("bigint").alias("word_chars"),
         marks(_SYMBOLS).alias("n_symbols"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("bigint").alias("n_dup_lines"),
-        _repeated_words(F.col("windows"), width).cast("bigint").alias("n_repeat_words"),
+        _repeated_words(words, rules.repeat_window).cast("bigint").alias("n_repeat_words"),
         F.length("marks").alias("n_marks"),
         F.array(*map(marks, _MARKED_CLASSES)).alias("mark_counts"),
         F.array(*map(uses, range(rules.common_words))).alias("word_counts"),
@@ -178,27 +179,57 @@ def _profiles(texts: DataFrame, rules: QualityRules) -> DataFrame:
     )
 
 
-def _words() -> Column:
-    return F.array_remove(F.split(F.regexp_replace("text", r"[\x09-\x0D]", " "), " "), "")
+def _between_spaces() -> Column:
+    """The words of ``text``, with an empty string wherever white space is doubled or outermost."""
+    text = F.col("text")
+    for blank in "\t\n\v\f\r":
+        text = F.replace(text, F.lit(blank), F.lit(" "))
+    return F.split(text, " ")
 
 
-def _repeated_words(windows: Column, width: int) -> Column:
-    """How many words lie in one of a text's ``windows`` that occurs twice or more."""
+def _repeated_words(words: Column, width: int) -> Column:
+    """How many of the ``words`` lie in a window that occurs twice or more.
 
-    def with_twin(ordered: Column) -> Column:
-        def equals(entry: Column, index: Column) -> Column:
-            return entry["window"] == F.get(ordered, index)["window"]
+    Hashes rule out nearly all windows. The others are compared by their words.
+    """
 
-        return F.filter(ordered, lambda entry, i: equals(entry, i - 1) | equals(entry, i + 1))
+    def window(items: Column, start: Column) -> list[Column]:
+        return [F.get(items, start + step) for step in range(width)]
+
+    def window_hashes(hashes: Column) -> Column:
+        firsts = F.slice(hashes, 1, F.greatest(F.size(hashes) - width + 1, F.lit(0)))
+        return F.transform(firsts, lambda _, start: F.hash(*window(hashes, start)))
+
+    def spelled(entry: Column) -> Column:
+        start = F.pmod(entry, F.lit(2**32)).cast("int")
+        text = F.concat_ws(" ", *window(words, start))
+        return F.struct(text.alias("text"), start.alias("start"))
 
     def covered(starts: Column) -> Column:
         steps = F.transform(starts, lambda at, i: F.least(at - F.get(starts, i - 1), F.lit(width)))
         return _total(steps)
 
-    numbers = F.sequence(F.lit(1), F.size(windows)).alias("start")
-    ordered = F.sort_array(F.arrays_zip(windows.alias("window"), numbers))
-    repeated = let(F.sort_array(let(ordered, with_twin)["start"]), covered)
-    return F.when(F.size(F.array_distinct(windows)) < F.size(windows), repeated).otherwise(0)
+    def count(hashes: Column) -> Column:
+        # A hash and its window's start share one number, which sorts faster than a pair.
+        entries = F.transform(hashes, lambda hashed, start: hashed.cast("bigint") * 2**32 + start)
+        suspects = _with_twin(entries, lambda entry: F.shiftright(entry, 32))
+        repeated = _with_twin(F.transform(suspects, spelled), lambda entry: entry["text"])
+        has_twins = F.size(F.array_distinct(hashes)) < F.size(hashes)
+        return F.when(has_twins, let(F.sort_array(repeated["start"]), covered)).otherwise(0)
+
+    return let(let(F.transform(words, lambda word: F.hash(word)), window_hashes), count)
+
+
+def _with_twin(entries: Column, key: Callable[[Column], Column]) -> Column:
+    """The entries that share their ``key`` with another. Entries must sort by that key first."""
+
+    def among(ordered: Column) -> Column:
+        def equals(entry: Column, index: Column) -> Column:
+            return key(entry) == key(F.get(ordered, index))
+
+        return F.filter(ordered, lambda entry, i: equals(entry, i - 1) | equals(entry, i + 1))
+
+    return let(F.sort_array(entries), among)
 
 
 def _references(profiles: DataFrame, rules: QualityRules) -> DataFrame:
