@@ -20,7 +20,7 @@ _ARROW_TYPES = {
     "string": pa.string(),
     "timestamp_ntz": pa.timestamp("us"),
 }
-_SPARK_TYPES = {"INTEGER": "int", "VARCHAR": "string"}
+_SPARK_TYPES = {"INTEGER": "int", "VARCHAR": "string", "TIMESTAMP": "timestamp_ntz"}
 
 
 def arrow_table(table, rows):

@@ -15,6 +15,14 @@ from wavetally.storage.scratch import materialize
 BLOCK_BITS = 16
 
 
+def cut_into_ranges(rows: DataFrame, order_by: Sequence[str | Column]) -> DataFrame:
+    """Add the ``_range`` of each row, one per shuffle partition, that ascends with ``order_by``."""
+    # Range bounds come from a sample, so they are fixed on disk before anything relies on them.
+    return materialize(
+        rows.repartitionByRange(*order_by).withColumn("_range", F.spark_partition_id())
+    )
+
+
 def running_total(
     rows: DataFrame, order_by: Sequence[str | Column], amount: Column, name: str
 ) -> DataFrame:
@@ -23,10 +31,7 @@ def running_total(
     ``order_by`` must leave no ties. The table is cut into sorted ranges; each range sums its own
     rows and starts from the total of the ranges before it. ``rows`` is read twice.
     """
-    # Range bounds come from a sample, so they are fixed on disk before anything relies on them.
-    ranged = materialize(
-        rows.repartitionByRange(*order_by).withColumn("_range", F.spark_partition_id())
-    )
+    ranged = cut_into_ranges(rows, order_by)
     # One row per shuffle partition.
     sizes = ranged.groupBy("_range").agg(F.sum(amount).alias("_size"))
     starts = sizes.withColumn("_start", _total_before("_size", Window.orderBy("_range")))
@@ -75,6 +80,34 @@ def number_within(rows: DataFrame, group: str, position: str, name: str) -> Data
     return _number_from(blocked, block_starts(blocked, *block, "_start"), block, position, name)
 
 
+def with_neighbours(
+    ranged: DataFrame, group: str, order_by: Sequence[str], value: Column
+) -> DataFrame:
+    """Add each row's ``place`` in its group, and the ``previous`` and ``next`` row's ``value``.
+
+    ``ranged`` holds rows of ``cut_into_ranges`` by the group and then ``order_by``, which must
+    leave no ties. ``value`` is never null. A group of any size is sorted one range at a time.
+    """
+    piece, order = [group, "_range"], F.struct(*order_by)
+    ends = F.min_by(value, order).alias("_first"), F.max_by(value, order).alias("_last")
+    pieces = ranged.groupBy(*piece).agg(F.count("*").alias("_rows"), *ends)
+    across = Window.partitionBy(group).orderBy("_range")
+    # Only the first and last group of a range can reach beyond it: two rows per range at most.
+    seams = pieces.select(
+        *piece,
+        _total_before("_rows", across).alias("_start"),
+        F.lag("_last").over(across).alias("_before"),
+        F.lead("_first").over(across).alias("_after"),
+    ).where("_before is not null or _after is not null")
+    within = Window.partitionBy(*piece).orderBy(*order_by)
+    return ranged.join(F.broadcast(seams), piece, "left").select(
+        *ranged.columns,
+        (F.zeroifnull("_start") + F.row_number().over(within)).alias("place"),
+        F.coalesce(F.lag(value).over(within), "_before").alias("previous"),
+        F.coalesce(F.lead(value).over(within), "_after").alias("next"),
+    )
+
+
 def block_starts(rows: DataFrame, group: str, block: str, name: str) -> DataFrame:
     """For each block of each group, how many of the group's rows lie in earlier blocks."""
     before = _total_before("count", Window.partitionBy(group).orderBy(block))

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wavetally.analytics import breakdowns, estimates, saved_totals
+from wavetally.analytics import breakdowns, estimates, history, saved_totals
 from wavetally.analytics.catalog import damage_chain, tsunamis_with_events
 from wavetally.plans.inputs import catalog_records, new_store, stored_catalog, stored_table
 from wavetally.schema import EVENT, EVENT_COLUMNS, TSUNAMI_COLUMNS
@@ -82,6 +82,28 @@ def wave_height_exceedance(
     return breakdowns.height_exceedance(catalog, first_year, last_year, heights)
 
 
+def yearly_trends_by_country(
+    spark: SparkSession,
+    data_dir: str,
+    first_year: int = 1900,
+    last_year: int = 2025,
+    span: int = 10,
+) -> DataFrame:
+    """Give each country a yearly series without gaps, with a moving mean and deaths to date."""
+    return history.yearly_trends(stored_catalog(spark, data_dir), first_year, last_year, span)
+
+
+def impact_revision_history(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
+    """Store each version of every event's impact figures with its period, and read them back."""
+    store = new_store(spark, data_dir, work_dir)
+    versions = history.impact_versions(catalog_records(spark, data_dir))
+    with store.change() as change:
+        change.replace(history.IMPACT_HISTORY, versions)
+    return store.read(history.IMPACT_HISTORY)
+
+
 def approx_places_per_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how many different places the raw records name, per country and overall."""
     return estimates.distinct_places(catalog_records(spark, data_dir))
