@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wavetally.functions.csv_dialect import ends_inside_quotes, split_records
+from wavetally.functions.csv_dialect import BYTEWISE, ends_inside_quotes, line_end, split_records
 from wavetally.session import session_settings
 from wavetally.sources.large_csv import cut_into_records
 from wavetally.storage.files import listing_settings
@@ -21,18 +21,19 @@ SMALL_FILE_BYTES = 8 * 1024 * 1024
 
 # The endings by which Spark's text reader knows a compressed file.
 _COMPRESSED = r"(?i)\.(bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)\z"
-# The encoding in which any bytes are text, and come back unchanged.
-_BYTEWISE = "ISO-8859-1"
 # Opening a file takes as long as cleaning about this much of it. Spark's far higher guess would
 # pack all the largest files of a load into the same few tasks.
 _EVEN_TASKS = {"spark.sql.files.openCostInBytes": "64k"}
 
 
-def read_csv_records(spark: SparkSession, paths: Sequence[str], **per_file: Column) -> DataFrame:
+def read_csv_records(
+    spark: SparkSession, paths: Sequence[str], any_line_end: bool = False, **per_file: Column
+) -> DataFrame:
     """Every record of the files, folders or globs given: ``path``, ``line_no`` and ``line``.
 
     ``line_no`` counts a file's records from 1, blank ones included. ``line`` is the untouched text,
-    valid UTF-8 or not, without its line feed and without the byte order mark that may open a file.
+    valid UTF-8 or not, without its line end and without the byte order mark that may open a file.
+    Outside quotes, LF ends a record; with ``any_line_end``, so do CRLF and CR, in any mix.
     A quote that is still open at the end of a file makes no record. Instead, each line from the
     start of that record on comes by itself, marked as ``unclosed``.
 
@@ -47,11 +48,11 @@ def read_csv_records(spark: SparkSession, paths: Sequence[str], **per_file: Colu
     is_large = F.col("_metadata.file_size") > SMALL_FILE_BYTES
     by_line = is_large | F.col("_metadata.file_name").rlike(_COMPRESSED)
     files = scan("binaryFile")
-    records = _cut_whole_files(files.where(~by_line), per_file)
+    records = _cut_whole_files(files.where(~by_line), any_line_end, per_file)
     if files.where(by_line).isEmpty():
         return records
     text = scan("text", lineSep="\n").where(by_line)
-    return records.unionByName(cut_into_records(text).withColumns(per_file))
+    return records.unionByName(cut_into_records(text, any_line_end).withColumns(per_file))
 
 
 def read_once(rows: DataFrame) -> DataFrame:
@@ -60,26 +61,29 @@ def read_once(rows: DataFrame) -> DataFrame:
         return materialize(rows)
 
 
-def _cut_whole_files(files: DataFrame, per_file: dict[str, Column]) -> DataFrame:
+def _cut_whole_files(
+    files: DataFrame, any_line_end: bool, per_file: dict[str, Column]
+) -> DataFrame:
     content, mark = F.col("content"), codecs.BOM_UTF8
     has_mark = F.substring(content, 1, len(mark)) == F.lit(mark)
     content = F.when(has_mark, F.substr(content, F.lit(len(mark) + 1))).otherwise(content)
     is_utf8 = F.is_valid_utf8(F.col("content").cast("string")).alias("is_utf8")
     named = files.select(F.col("_metadata.file_path").alias("path"), is_utf8, "content")
 
-    text = F.when(F.col("is_utf8"), content.cast("string")).otherwise(F.decode(content, _BYTEWISE))
-    split = named.withColumns({**per_file, "records": split_records(text)})
+    text = F.when(F.col("is_utf8"), content.cast("string")).otherwise(F.decode(content, BYTEWISE))
+    split = named.withColumns({**per_file, "records": split_records(text, any_line_end)})
     carried = ["path", "is_utf8", *per_file]
     counted = split.select(*carried, "records", F.size("records").alias("count"))
     records = counted.select(*carried, "count", F.posexplode("records").alias("index", "record"))
 
     record, is_last = F.col("record"), F.col("index") + 1 == F.col("count")
     judged = records.withColumn("unclosed", is_last & ends_inside_quotes(record, False))
-    its_lines = F.split(F.regexp_replace(record, r"\n\z", ""), "\n")
+    ending = line_end(any_line_end)
+    its_lines = F.split(F.regexp_replace(record, rf"{ending}\z", ""), ending)
     pieces = F.when(F.col("unclosed"), its_lines).otherwise(F.array(record))
     lines = judged.select(*carried, "index", "unclosed", F.posexplode(pieces).alias("step", "line"))
 
     line_no = (F.col("index") + F.col("step") + 1).cast("bigint").alias("line_no")
-    as_read = F.encode("line", _BYTEWISE).cast("string")
+    as_read = F.encode("line", BYTEWISE).cast("string")
     line = F.when(F.col("is_utf8"), F.col("line")).otherwise(as_read).alias("line")
     return lines.select("path", line_no, line, "unclosed", *per_file)
