@@ -34,6 +34,9 @@ class Files:
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 
+    def size(self, path: str) -> int:
+        return self._fs.getFileStatus(self._path(path)).getLen()
+
     def qualified(self, path: str) -> str:
         """The absolute form of a path, with its file system's scheme."""
         return self._fs.makeQualified(self._path(path)).toString()
