@@ -1,9 +1,12 @@
 """The JDBC store, on the embedded database that comes with Spark."""
 
 import pytest
+from py4j.protocol import Py4JJavaError
 
-from tests.support import frame, tuples
-from wavetally.schema import DAMAGE, LOCATION
+from tests.support import csv_line, frame, tuples, write_catalog
+from wavetally import cli
+from wavetally.ingest.loading import FILE_LOG, QUARANTINE
+from wavetally.schema import DAMAGE, EVENT, LOCATION, TSUNAMI
 from wavetally.session import session_settings
 from wavetally.sources.database import SETTINGS_PREFIX, Database
 
@@ -22,6 +25,35 @@ def test_replacing_a_table_keeps_every_value_and_adds_no_rows(spark, shared_fold
     assert database.read(LOCATION).count() == 1
 
 
+def test_files_are_appended_whole_after_each_table_s_own_last_id(spark, shared_folder):
+    database = Database.from_session(spark, or_embedded=True)
+    database.replace(EVENT, frame(spark, EVENT, [{"id": 7, "country": "Peru"}]))
+    database.replace(TSUNAMI, frame(spark, TSUNAMI, [{"id": 20}]))
+    inbox, results = shared_folder / "inbox", shared_folder / "results"
+    write_catalog(inbox / "a.csv", csv_line(country="fiji"), csv_line(total_deaths="many"))
+    write_catalog(inbox / "b.csv", *[csv_line(country="O'Neil", total_deaths=2**31 - 1)] * 2)
+
+    with session_settings(spark, {f"{SETTINGS_PREFIX}url": database.url}):
+        assert cli.main(["database-load", str(inbox)]) == cli.FAULTY_RECORDS
+        assert cli.main(["database-report", "5", "--output", str(results)]) == 0
+    events = [(7, "Peru"), (8, "o'neil"), (9, "o'neil")]
+    assert tuples(database.read(EVENT), "id", "country") == events
+    assert tuples(database.read(TSUNAMI), "id", "event_id") == [(20, None), (21, 8), (22, 9)]
+    assert tuples(database.read(DAMAGE), "id", "tsunami_id") == [(1, 21), (2, 22)]
+    assert tuples(database.read(QUARANTINE), "faults") == [("total_deaths:not_a_number",)]
+    assert tuples(database.read(FILE_LOG), "status") == [("loaded",), ("rejected",)]
+    assert (results / "query_5.csv").read_text() == "country,total_deaths\no'neil,4294967294\n"
+
+
+def test_append_that_fails_in_its_last_table_adds_nothing(spark, shared_folder):
+    database = Database.from_session(spark, or_embedded=True)
+    database.append_all((table, frame(spark, table, [{"id": 1}])) for table in (EVENT, DAMAGE))
+    with pytest.raises(Py4JJavaError, match="duplicate key"), database.change() as change:
+        change.append(EVENT, frame(spark, EVENT, [{"id": 2}]))
+        change.append(DAMAGE, frame(spark, DAMAGE, [{"id": 1}]))
+    assert tuples(database.read(EVENT), "id") == tuples(database.read(DAMAGE), "id") == [(1,)]
+
+
 def test_address_and_credentials_come_from_the_session_and_are_never_shown(spark):
     # The address and credentials are made up, and nothing connects to them.
     given = {"url": "jdbc:postgresql://db.invalid/x", "password": "made-up", "connections": "3"}

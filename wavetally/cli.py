@@ -10,7 +10,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from wavetally.analytics.reports import REPORTS
-from wavetally.application import ACTIONS, Application, LoadSummary
+from wavetally.application import ACTIONS, Application, DatabaseApplication, LoadSummary
 from wavetally.plans.registry import jobs
 from wavetally.session import create_session
 from wavetally.sources.catalog_files import PREAMBLE_RECORDS
@@ -36,7 +36,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("wavetally").setLevel(logging.INFO)
     spark = create_session(arguments.master, dict(arguments.conf))
     try:
-        outcome = (_run_job if arguments.command == "run" else _act)(spark, arguments)
+        outcome = arguments.handler(spark, arguments)
     except (ValueError, AnalysisException, ConcurrentChangeError) as error:
         print(f"wavetally: {error}", file=sys.stderr)
         return REFUSED
@@ -60,6 +60,10 @@ def _act(spark: SparkSession, arguments: Namespace) -> object:
             return application.report(*arguments.numbers, folder=arguments.output)
         case "export":
             return application.export(arguments.table, arguments.output)
+        case "export-catalog":
+            return application.export_catalog(arguments.output)
+        case "receipts":
+            return application.receipts(arguments.output)
         case "publish":
             return application.publish(Database.from_session(spark))
         case "withdraw":
@@ -68,6 +72,13 @@ def _act(spark: SparkSession, arguments: Namespace) -> object:
             return application.run(command.replace("-", "_"))
 
 
+def _act_on_database(spark: SparkSession, arguments: Namespace) -> object:
+    application = DatabaseApplication(Database.from_session(spark))
+    if arguments.command == "database-load":
+        return application.load(*arguments.paths)
+    return application.report(*arguments.numbers, folder=arguments.output)
+
+
 def _run_job(spark: SparkSession, arguments: Namespace) -> None:
     job = jobs()[arguments.job]
     writes = "work_dir" in inspect.signature(job).parameters
@@ -84,22 +95,32 @@ def _parser() -> ArgumentParser:
     parser.add_argument("--conf", action="append", default=[], type=_setting, metavar="KEY=VALUE")
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
 
-    def on_store(name: str, described_by: Callable) -> ArgumentParser:
+    def add_command(name: str, described_by: Callable, handler: Callable) -> ArgumentParser:
         summary = _summary(described_by)
         command = commands.add_parser(name.replace("_", "-"), help=summary, description=summary)
+        command.set_defaults(handler=handler)
+        return command
+
+    def on_store(name: str, described_by: Callable) -> ArgumentParser:
+        command = add_command(name, described_by, _act)
         command.add_argument("store", help="folder of the store")
         return command
 
+    def on_database(name: str) -> ArgumentParser:
+        return add_command(f"database-{name}", getattr(DatabaseApplication, name), _act_on_database)
+
     actions = {name: on_store(name, getattr(Application, name)) for name in ACTIONS}
-    load, report, export = actions["load"], actions["report"], actions["export"]
-    load.add_argument("paths", nargs="+", help="files, folders or globs")
+    load, reports = actions["load"], (actions["report"], on_database("report"))
+    for command in (load, on_database("load")):
+        command.add_argument("paths", nargs="+", help="files, folders or globs")
     load.add_argument("--sound-records", action="store_true", help="reject records, not files")
     load.add_argument("--preamble", type=int, default=PREAMBLE_RECORDS, help="records to skip")
     load.add_argument("--keep-hour", action="store_true", help="store the hour instead of null")
-    report.add_argument("numbers", nargs="*", type=int, choices=REPORTS, help="default: all")
-    report.add_argument("--output", required=True, help="folder for the files")
-    export.add_argument("table")
-    export.add_argument("--output", required=True, help="folder for the files")
+    for command in reports:
+        command.add_argument("numbers", nargs="*", type=int, choices=REPORTS, help="default: all")
+    actions["export"].add_argument("table")
+    for command in (*reports, actions["export"], actions["export_catalog"], actions["receipts"]):
+        command.add_argument("--output", required=True, help="folder for the files")
     actions["withdraw"].add_argument("file_ids", nargs="+")
 
     watch = on_store("watch", watch_catalog_folder)
@@ -109,6 +130,7 @@ def _parser() -> ArgumentParser:
 
     commands.add_parser("jobs", help="List the ready-made jobs.")
     run = commands.add_parser("run", help="Run a ready-made job.")
+    run.set_defaults(handler=_run_job)
     run.add_argument("job", choices=jobs(), metavar="job")
     run.add_argument("data_dir", help="a data folder or, if the job changes no table, a store")
     run.add_argument("--work-dir", help="where the job keeps the tables and files that it writes")

@@ -25,7 +25,12 @@ _SHARED = (
 
 def statement(job: str) -> str:
     """The SQL for a job, with the shared queries that it needs."""
-    query = f"SELECT * FROM (\n{_read(job)})"
+    return with_shared(_read(job))
+
+
+def with_shared(text: str) -> str:
+    """A query, preceded by the shared queries that it names."""
+    query = f"SELECT * FROM (\n{text})"
     definitions: list[str] = []
     for name in reversed(_SHARED):
         if any(re.search(rf"\b{name}\b", text) for text in (query, *definitions)):

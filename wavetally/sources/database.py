@@ -6,6 +6,7 @@ Rows travel as bound parameters on several connections at once; data is never pa
 from __future__ import annotations
 
 import tempfile
+import uuid
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import closing, contextmanager, suppress
 from dataclasses import dataclass, field
@@ -71,53 +72,118 @@ class Database:
         run_together(self.spark, lambda content: self.replace(*content), contents)
 
     def replace(self, table: Table, rows: DataFrame) -> None:
-        """Drop and recreate a table, fill it with ``rows``, and index it by id.
+        """Drop and recreate a table, fill it with ``rows``, and index it by id."""
+        self._fill(table, rows)
+        self._index(table)
+
+    @contextmanager
+    def change(self) -> Iterator[DatabaseChange]:
+        """Gather a block's appends, and carry them out together if it ends without an error."""
+        change = DatabaseChange(self)
+        yield change
+        self.append_all(change.additions)
+
+    def append_all(self, additions: Iterable[tuple[Table, DataFrame]]) -> None:
+        """Add rows to several tables, or to none if anything fails. Missing tables are created.
+
+        Executors can't share a transaction, so they fill staging tables, which the database then
+        copies in a single one. The indexes refuse it if another writer has taken the same ids.
+        """
+        staged = [
+            (table, Table(f"{table.name}_{uuid.uuid4().hex[:12]}", table.columns), rows)
+            for table, rows in additions
+        ]
+        try:
+            run_together(self.spark, lambda entry: self._fill(*entry[1:]), staged)
+            for table, _, _ in staged:
+                if not self._exists(table):
+                    self._create(table)
+                    self._index(table)
+            self._execute(*(self._copying(staging, table) for table, staging, _ in staged))
+        finally:
+            for _, staging, _ in staged:
+                self._drop(staging)
+
+    def last_id(self, table: Table) -> int:
+        """A table's largest id, or 0 if it is empty or missing."""
+        if not self._exists(table):
+            return 0
+        return self._scalar(f"SELECT MAX({self._quote('id')}) FROM {table.name}")
+
+    def read(self, table: Table) -> DataFrame:
+        """A table's rows, fetched in parallel by ranges of its id or other first bigint."""
+        key = next(name for name, kind in table.columns.items() if kind == "bigint")
+        lowest, highest = (
+            self._scalar(f"SELECT {end}({self._quote(key)}) FROM {table.name}")
+            for end in ("MIN", "MAX")
+        )
+        reader = self.spark.read.options(customSchema=ddl(table.columns), fetchsize=10_000)
+        return reader.jdbc(
+            self.url, table.name, key, lowest, highest, self.connections, None, dict(self.options)
+        )
+
+    def _fill(self, table: Table, rows: DataFrame) -> None:
+        """Drop and recreate a table, and write ``rows`` to it.
 
         A task that is lost just after its own commit runs again and doubles its rows. The count
         reveals that, and the table is then written afresh. A label that is too long is refused
         before anything is dropped; some databases get wider columns and wouldn't object.
         """
-        rows = rows.select(*table.columns)
+        rows = rows.select(*(F.col(name).cast(kind) for name, kind in table.columns.items()))
         longest = (F.max(F.length(name)) for name in table.columns if name in LABELS)
         expected, *lengths = rows.agg(F.count("*"), *longest).first()
         if any(length and length > MAX_LABEL_LENGTH for length in lengths):
             raise ValueError(f"{table.name} has a label of over {MAX_LABEL_LENGTH} characters.")
         for _ in range(WRITE_ATTEMPTS):
-            self._recreate(table)
+            self._drop(table)
+            self._create(table)
             writer = rows.write.options(numPartitions=self.connections, batchsize=10_000)
             writer.jdbc(self.url, table.name, "append", dict(self.options))
             if self._scalar(f"SELECT COUNT(*) FROM {table.name}") == expected:
-                key = self._quote("id")
-                self._execute(f"CREATE UNIQUE INDEX {table.name}_id ON {table.name} ({key})")
                 return
         raise RuntimeError(f"{table.name} doesn't hold the {expected} rows written to it.")
 
-    def read(self, table: Table) -> DataFrame:
-        """A table's rows, fetched in parallel by ranges of ids. Filters run in the database."""
-        lowest, highest = (
-            self._scalar(f"SELECT {end}({self._quote('id')}) FROM {table.name}")
-            for end in ("MIN", "MAX")
-        )
-        reader = self.spark.read.options(customSchema=ddl(table.columns), fetchsize=10_000)
-        return reader.jdbc(
-            self.url, table.name, "id", lowest, highest, self.connections, None, dict(self.options)
-        )
-
-    def _recreate(self, table: Table) -> None:
+    def _create(self, table: Table) -> None:
         label, description = _TEXT_TYPES.get(self.url.split(":")[1], _DEFAULT_TEXT_TYPES)
         types = _NUMBER_TYPES | {"string": description}
         columns = (
             f"{self._quote(name)} {label if name in LABELS else types[kind]}"
             for name, kind in table.columns.items()
         )
+        self._execute(f"CREATE TABLE {table.name} ({', '.join(columns)})")
+
+    def _drop(self, table: Table) -> None:
         # Not every database knows IF EXISTS. Should the table survive, creating it fails loudly.
         with suppress(Py4JJavaError):
             self._execute(f"DROP TABLE {table.name}")
-        self._execute(f"CREATE TABLE {table.name} ({', '.join(columns)})")
 
-    def _execute(self, sql: str) -> None:
+    def _index(self, table: Table) -> None:
+        if "id" in table.columns:
+            key = self._quote("id")
+            self._execute(f"CREATE UNIQUE INDEX {table.name}_id ON {table.name} ({key})")
+
+    def _exists(self, table: Table) -> bool:
+        with self._statement() as statement, suppress(Py4JJavaError):
+            statement.executeQuery(self._dialect().getTableExistsQuery(table.name))
+            return True
+        return False
+
+    def _copying(self, source: Table, target: Table) -> str:
+        columns = ", ".join(map(self._quote, target.columns))
+        return f"INSERT INTO {target.name} ({columns}) SELECT {columns} FROM {source.name}"
+
+    def _execute(self, *commands: str) -> None:
+        """Run SQL commands as one transaction."""
         with self._statement() as statement:
-            statement.execute(sql)
+            connection = statement.getConnection()
+            connection.setAutoCommit(False)
+            try:
+                for command in commands:
+                    statement.execute(command)
+                connection.commit()
+            except BaseException:
+                connection.rollback()
+                raise
 
     def _scalar(self, sql: str) -> int:
         with self._statement() as statement:
@@ -143,3 +209,14 @@ class Database:
 
     def _dialect(self) -> JavaObject:
         return getattr(self.spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects").get(self.url)
+
+
+@dataclass(frozen=True)
+class DatabaseChange:
+    """Rows that wait to be appended to a database. Loaders treat it like a change to a store."""
+
+    base: Database
+    additions: list[tuple[Table, DataFrame]] = field(default_factory=list)
+
+    def append(self, table: Table, rows: DataFrame) -> None:
+        self.additions.append((table, rows))
