@@ -77,6 +77,17 @@ def test_hot_key_is_joined_in_many_tasks(spark):
     assert max(tasks.values()) < 500
 
 
+@pytest.mark.parametrize("key", ["id", "array(7, null, -1, id)[int(id % 4)]"])
+@pytest.mark.parametrize("how", ["inner", "left_anti"])
+def test_join_fills_the_partitions_asked_for_evenly(spark, how, key):
+    many, one = spark.range(3000).selectExpr("id", f"{key} as k"), spark.range(1500).toDF("k")
+    joined = join_many_to_one(many, one, ["k"], "id", how, partitions=13)
+    assert tuples(joined) == tuples(many.join(one, "k", how))
+    tasks = Counter(row[0] for row in joined.select(F.spark_partition_id()).collect())
+    assert len(tasks) == 13
+    assert max(tasks.values()) < 250
+
+
 def test_only_a_small_batch_narrows_a_large_table(spark):
     table = spark.range(1000)
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1k"}):

@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wavetally.operators.sizing import fits_broadcast
+from wavetally.operators.sizing import fits_broadcast, in_partitions
 from wavetally.session import shuffle_partitions
 
 SAMPLE_FRACTION = 0.001
@@ -28,6 +28,7 @@ def join_many_to_one(
     spread_by: str,
     how: str = "inner",
     key_counts: DataFrame | None = None,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Join rows to a table that has at most one row per key.
 
@@ -36,14 +37,18 @@ def join_many_to_one(
     Their rows are spread over the shuffle partitions by the value of ``spread_by``, and their
     single partner is copied to each. Counts decide only where rows meet, never which rows come out.
 
-    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. With ``partitions``, a ``one``
+    too large to broadcast is dealt into that many, which stay unmerged; ``many`` follows it.
     """
-    if fits_broadcast(one) or fits_broadcast(many):
+    if fits_broadcast(one):
         return many.join(one, list(on), how)
+    unsalted = many.join(in_partitions(one, partitions, *on), list(on), how)
+    if fits_broadcast(many):
+        return unsalted
     key_hash = _key_hash(many, one, on)
-    hot_keys = _hot_keys(many, key_counts, key_hash)
+    hot_keys = _hot_keys(many, key_counts, key_hash, partitions)
     if not hot_keys:
-        return many.join(one, list(on), how)
+        return unsalted
 
     listed = F.from_json(F.lit(json.dumps(hot_keys)), "array<struct<_hash bigint, _salts int>>")
     salts = F.broadcast(many.sparkSession.tvf.inline(listed))
@@ -55,7 +60,8 @@ def join_many_to_one(
 
     spread = salted(many, F.pmod(F.hash(spread_by), count))
     copied = salted(one, F.explode(F.sequence(F.lit(0), count - 1)))
-    return spread.join(copied, [*on, "_salt"], how).drop("_salt")
+    keys = [*on, "_salt"]
+    return spread.join(in_partitions(copied, partitions, *keys), keys, how).drop("_salt")
 
 
 def relevant_to(table: DataFrame, batch: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -92,14 +98,16 @@ def _key_hash(many: DataFrame, one: DataFrame, on: Sequence[str]) -> Column:
     return F.xxhash64(*(F.col(name).cast(field.dataType) for name, field in zip(on, common)))
 
 
-def _hot_keys(rows: DataFrame, key_counts: DataFrame | None, key_hash: Column) -> list[dict]:
+def _hot_keys(
+    rows: DataFrame, key_counts: DataFrame | None, key_hash: Column, partitions: int | None
+) -> list[dict]:
     """The ``_hash`` of each key that could overload a partition, and its number of ``_salts``."""
     if key_counts is None:
         sample = rows.select(key_hash.alias("hash")).sample(SAMPLE_FRACTION, seed=0)
         sizes = sample.groupBy("hash").agg((F.count("*") / SAMPLE_FRACTION).alias("count"))
     else:
         sizes = key_counts.groupBy(key_hash.alias("hash")).agg(F.sum("count").alias("count"))
-    partitions = shuffle_partitions(rows.sparkSession)
+    partitions = partitions or shuffle_partitions(rows.sparkSession)
     large = sizes.where(F.col("count") >= HOT_KEY_ROWS).orderBy(F.desc("count"))
     hot = large.take(HOT_KEYS_PER_PARTITION * partitions)
     shares = {key: min(math.ceil(count / HOT_KEY_ROWS), partitions) for key, count in hot}

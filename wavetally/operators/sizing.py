@@ -1,13 +1,17 @@
-"""Choices that depend on how large a table is, by the optimizer's estimate."""
+"""Choices that depend on how large a table is, by the optimizer's estimate or by its rows."""
+
+import math
 
 from pyspark.sql import DataFrame
 
-from wavetally.session import core_count
+from wavetally.session import core_count, shuffle_partitions
 
 # Parquet can't be split within a row group, which usually has up to this size.
 ROW_GROUP_BYTES = 128 * 1024 * 1024
 # Less input than this isn't worth a task of its own.
 MIN_TASK_BYTES = 256 * 1024
+# A task sorts this many rows of an id or two in about 100 MB.
+ID_ROWS_PER_TASK = 1_000_000
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -29,3 +33,18 @@ def spread_if_small(rows: DataFrame, key: str) -> DataFrame:
     size = estimated_bytes(rows)
     tasks = min(size // MIN_TASK_BYTES, core_count(rows.sparkSession))
     return rows.repartition(tasks, key) if tasks > 1 and size <= ROW_GROUP_BYTES else rows
+
+
+def partitions_for_ids(*tables: DataFrame) -> int | None:
+    """How many partitions a join of these tables' ids needs, or None if any number will do.
+
+    Spark merges shuffle partitions by their compressed size. Ids shrink to a few bytes there but
+    take about a hundred in a task, so that rule can hand one task over ten million of them.
+    """
+    tasks = math.ceil(sum(table.count() for table in tables) / ID_ROWS_PER_TASK)
+    return max(tasks, shuffle_partitions(tables[0].sparkSession)) if tasks > 1 else None
+
+
+def in_partitions(rows: DataFrame, partitions: int | None, *keys: str) -> DataFrame:
+    """Deal rows by ``keys`` into partitions that Spark won't merge. None leaves it to Spark."""
+    return rows.repartition(partitions, *keys) if partitions else rows

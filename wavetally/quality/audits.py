@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from wavetally.analytics.catalog import Catalog
 from wavetally.ingest.loading import check_lines
 from wavetally.operators.joins import join_many_to_one
+from wavetally.operators.sizing import in_partitions, partitions_for_ids
 from wavetally.schema import DAMAGE, EVENT, TSUNAMI, Table
 from wavetally.sources.catalog_files import preamble_lines
 
@@ -29,11 +30,13 @@ def broken_links(catalog: Catalog) -> DataFrame:
     ``children`` tells how many.
     """
     events, tsunamis, damages = catalog
+    event_partitions = partitions_for_ids(events, tsunamis)
+    tsunami_partitions = partitions_for_ids(tsunamis, damages)
     findings = (
-        _parent_problems(EVENT, events, tsunamis, "event_id"),
-        _child_problems(TSUNAMI, tsunamis, events, "event_id"),
-        _parent_problems(TSUNAMI, tsunamis, damages, "tsunami_id"),
-        _child_problems(DAMAGE, damages, tsunamis, "tsunami_id"),
+        _parent_problems(EVENT, events, tsunamis, "event_id", event_partitions),
+        _child_problems(TSUNAMI, tsunamis, events, "event_id", event_partitions),
+        _parent_problems(TSUNAMI, tsunamis, damages, "tsunami_id", tsunami_partitions),
+        _child_problems(DAMAGE, damages, tsunamis, "tsunami_id", tsunami_partitions),
     )
     return reduce(DataFrame.union, findings).toDF("table_name", "id", "problem", "children")
 
@@ -56,16 +59,21 @@ def data_in_preambles(lines: DataFrame) -> DataFrame:
     return lost.select("file_id", line_no, "year", "country", "location", "total_deaths")
 
 
-def _parent_problems(table: Table, parents: DataFrame, children: DataFrame, link: str) -> DataFrame:
+def _parent_problems(
+    table: Table, parents: DataFrame, children: DataFrame, link: str, partitions: int | None
+) -> DataFrame:
     counts = children.groupBy(F.col(link).alias("id")).agg(F.count("*").alias("children"))
-    counted = parents.select("id").join(counts, "id", "left").fillna(0, ["children"])
+    ids, counts = (in_partitions(side, partitions, "id") for side in (parents.select("id"), counts))
+    counted = ids.join(counts, "id", "left").fillna(0, ["children"])
     problem = F.when(F.col("children") == 0, "no_child").otherwise("many_children")
     return counted.where("children <> 1").select(F.lit(table.name), "id", problem, "children")
 
 
-def _child_problems(table: Table, children: DataFrame, parents: DataFrame, link: str) -> DataFrame:
-    parent_ids = parents.select(F.col("id").alias(link))
-    orphans = join_many_to_one(children.select("id", link), parent_ids, [link], "id", "left_anti")
+def _child_problems(
+    table: Table, children: DataFrame, parents: DataFrame, link: str, partitions: int | None
+) -> DataFrame:
+    links, parent_ids = children.select("id", link), parents.select(F.col("id").alias(link))
+    orphans = join_many_to_one(links, parent_ids, [link], "id", "left_anti", partitions=partitions)
     problem = F.when(F.col(link).isNull(), "null_link").otherwise("dangling_link")
     return orphans.select(F.lit(table.name), "id", problem, F.lit(None))
 
