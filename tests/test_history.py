@@ -68,3 +68,25 @@ def test_event_that_spans_many_ranges_gets_the_versions_of_one_pass(spark, as_if
     expected = [(1, n, run[0][0], len(run), n == len(runs)) for n, run in enumerate(runs, 1)]
     columns = ("event_key", "version", "record_id", "reports", "is_current")
     assert tuples(impact_versions(raw_records(spark, *reports)), *columns) == expected
+
+
+def test_hot_and_usual_events_treat_copies_and_empty_records_alike(spark, as_if_large):
+    def reported_twice(first_id, run, **event):
+        steps = [(day(2), "1"), (day(1), None), (None, "1")]
+        reports = [{"reported_at": at, "total_deaths": n} for at, n in steps for _ in range(run)]
+        return [event | report | {"record_id": n} for n, report in enumerate(reports, first_id)] * 2
+
+    records = raw_records(spark, *reported_twice(100, 30), *reported_twice(1, 2, country="peru"))
+    versions = impact_versions(records)
+    assert tuples(versions, *versions.columns[:8]) == [
+        (1, 1, 5, None, day(1), False, 4, 1),
+        (1, 2, 3, day(1), day(2), False, 4, None),
+        (1, 3, 1, day(2), None, True, 4, 1),
+        (100, 1, 160, None, day(1), False, 60, 1),
+        (100, 2, 130, day(1), day(2), False, 60, None),
+        (100, 3, 100, day(2), None, True, 60, 1),
+    ]
+
+
+def test_faulty_records_alone_leave_no_history(spark):
+    assert tuples(impact_versions(raw_records(spark, {"total_deaths": "many"}))) == []

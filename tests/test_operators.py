@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.support import in_order, tuples
 from wavetally.operators import components, numbering, proximity
 from wavetally.operators.joins import join_many_to_one, likely_in, relevant_to
-from wavetally.operators.numbering import number_rows, number_within, running_total
+from wavetally.operators.numbering import cut_hot_groups, number_rows, number_within, running_total
 from wavetally.operators.thinning import thin_out_copies
 from wavetally.session import session_settings
 
@@ -61,6 +61,15 @@ def test_running_total_crosses_ranges(spark, positions):
     assert [row[2] for row in tuples(totals)] == list(accumulate(file for file, _ in positions))
 
 
+@pytest.mark.parametrize("hot", ["-1", "null"])
+def test_only_hot_groups_are_cut_into_ranges(spark, hot):
+    rows = spark.range(900).selectExpr(f"if(id % 3 = 0, {hot}, id div 9) as k", "id")
+    ranged, cut = cut_hot_groups(rows, "k", ["id"])
+    assert tuples(ranged, "k", "id") == tuples(rows)
+    assert tuples(cut, "k", "id") == tuples(rows.where("id % 3 = 0"))
+    assert max(Counter(tuples(ranged, "k", "_range")).values()) < 60
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salted_join_equals_a_plain_one(spark, how):
     many = spark.range(300).selectExpr("id", "array(7, null, 99, id)[int(id % 4)] as k")

@@ -2,10 +2,12 @@
 
 import re
 
+import pyarrow.parquet as pq
 import pytest
 
+from wavetally.analytics.history import impact_versions
 from wavetally.analytics.reports import report
-from wavetally.ingest.cleaning import clean_records
+from wavetally.ingest.cleaning import clean_records, sound_records
 from wavetally.ingest.loading import check_lines, check_records, load_whole_files
 from wavetally.plans.inputs import catalog_lines, catalog_records, stored_catalog
 from wavetally.plans.registry import jobs
@@ -107,6 +109,16 @@ def test_large_tables_are_neither_broadcast_nor_paired(spark, data_dir, explain,
     assert not {"BroadcastExchange", "CartesianProduct"} & set(steps)
 
 
+def test_history_stores_usual_reports_once_and_orders_them_in_one_scan(
+    spark, data_dir, shared_folder, explain
+):
+    records = catalog_records(spark, data_dir)
+    scans = columns_read(explain(impact_versions(records)))
+    stored = sum(pq.read_metadata(part).num_rows for part in shared_folder.rglob("*.parquet"))
+    assert stored == sound_records(records).count()
+    assert sum("impact" in columns and "_range" not in columns for columns in scans) == 1
+
+
 def test_preambles_are_dropped_without_shuffling_the_lines(spark, data_dir, explain, as_if_large):
     assert "Exchange" not in operators(explain(archived_data_lines(catalog_lines(spark, data_dir))))
 

Stop rescanning every report in impact_revision_history

Symptom: impact_revision_history read 9,642,290 rows to build the history of 901,841 records.
Evidence: Every event was cut into ranges, so reports were stored four times and scanned again for each search for seams, each window and the event totals; 917 MB were shuffled in all.
Fix: Cut only events large enough to overload a task, and take seams and totals from those alone; all reports then share one shuffle and sort for both windows.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1298 -> 537 s, shuffle 7.52 -> 0.81 GB, spill 0.00 -> 0.00 GB, read 3.28 -> 1.09 GB, longest task 23 -> 24 s, peak JVM execution memory of a task 252 -> 218 MB; at 6 GB of input CPU 5286 -> 2008 s, shuffle 45.31 -> 4.88 GB, spill 0.00 -> 0.00 GB, read 19.88 -> 6.66 GB, longest task 52 -> 41 s, peak JVM execution memory of a task 839 -> 185 MB; with hot keys, at 1 GB of input CPU 1190 -> 599 s, shuffle 7.59 -> 0.81 GB, spill 0.00 -> 0.00 GB, read 3.26 -> 1.08 GB, longest task 22 -> 27 s, peak JVM execution memory of a task 252 -> 218 MB.

@@ -7,7 +7,7 @@ from wavetally.analytics.catalog import Catalog
 from wavetally.analytics.figures import event_figures, roll_up
 from wavetally.ingest.cleaning import sound_records
 from wavetally.operators.joins import join_many_to_one
-from wavetally.operators.numbering import cut_into_ranges, with_neighbours
+from wavetally.operators.numbering import cut_hot_groups, range_window, with_neighbours
 from wavetally.operators.sizing import spread_if_small
 from wavetally.schema import DAMAGE_COLUMNS, DESCRIPTIONS, EVENT_KEY, Table
 from wavetally.storage.scratch import materialize
@@ -69,19 +69,19 @@ def impact_versions(records: DataFrame) -> DataFrame:
     event, impact = F.struct(*EVENT_KEY).alias("event"), F.struct(*_IMPACT).alias("impact")
     sound = sound_records(spread_if_small(records, "record_id"))
     reports = materialize(sound.select(event, impact, *_REPORT_ORDER))
-    reports = cut_into_ranges(reports, ["event", *_REPORT_ORDER])
+    reports, cut = cut_hot_groups(reports, "event", _REPORT_ORDER)
 
-    compared = with_neighbours(reports, "event", _REPORT_ORDER, F.col("impact"))
-    changed = compared.where(~F.col("impact").eqNullSafe(F.col("previous")))
-    openers = materialize(changed.select(*reports.columns, F.col("place").alias("report_no")))
+    openers, cut_openers = _openers(reports, cut), _openers(cut, cut)
     opening = F.struct("report_no", "reported_at")
-    versions = with_neighbours(openers, "event", _REPORT_ORDER, opening)
+    versions = with_neighbours(openers, cut_openers, "event", _REPORT_ORDER, opening)
 
+    # An event that wasn't cut already has its totals: they are those of its only range.
     totals = F.min("record_id").alias("event_key"), F.count("*").alias("count")
-    events = materialize(reports.groupBy("event").agg(*totals))
-    end = F.coalesce("next.report_no", F.col("count") + 1)
-    return join_many_to_one(versions, events, ["event"], "record_id", key_counts=events).select(
-        "event_key",
+    events = materialize(cut.groupBy("event").agg(*totals))
+    versions = join_many_to_one(versions, events, ["event"], "record_id", "left", key_counts=events)
+    end = F.coalesce("next.report_no", F.coalesce("count", "range_count") + 1)
+    return versions.select(
+        F.coalesce("event_key", "range_key").alias("event_key"),
         F.col("place").cast("int").alias("version"),
         "record_id",
         F.col("reported_at").alias("valid_from"),
@@ -90,3 +90,17 @@ def impact_versions(records: DataFrame) -> DataFrame:
         (end - F.col("report_no")).alias("reports"),
         "impact.*",
     )
+
+
+def _openers(reports: DataFrame, cut: DataFrame) -> DataFrame:
+    """The reports that open a version, with their number and their event's totals in the range."""
+    compared = with_neighbours(reports, cut, "event", _REPORT_ORDER, F.col("impact"))
+    in_range = range_window("event", _REPORT_ORDER).rowsBetween(
+        Window.unboundedPreceding, Window.unboundedFollowing
+    )
+    totals = {
+        "range_key": F.min("record_id").over(in_range),
+        "range_count": F.count("*").over(in_range),
+    }
+    changed = compared.withColumns(totals).where(~F.col("impact").eqNullSafe(F.col("previous")))
+    return changed.select(*reports.columns, *totals, F.col("place").alias("report_no"))

@@ -64,6 +64,15 @@ def join_many_to_one(
     return spread.join(in_partitions(copied, partitions, *keys), keys, how).drop("_salt")
 
 
+def has_hot_key(rows: DataFrame, on: Sequence[str]) -> Column:
+    """Whether a row's key could overload a partition, going by a sample of ``rows``.
+
+    Rows with equal keys always get the same answer, and it is never null.
+    """
+    key_hash = F.xxhash64(*on)
+    return key_hash.isin([key["_hash"] for key in _hot_keys(rows, None, key_hash, None)])
+
+
 def relevant_to(table: DataFrame, batch: DataFrame, on: Sequence[str]) -> DataFrame:
     """A part of ``table`` that holds every row whose key is in ``batch``.
 

@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from wavetally.operators.joins import has_hot_key
 from wavetally.operators.sizing import fits_broadcast
 from wavetally.storage.scratch import materialize
 
@@ -23,6 +24,19 @@ def cut_into_ranges(rows: DataFrame, order_by: Sequence[str | Column]) -> DataFr
     )
 
 
+def cut_hot_groups(
+    rows: DataFrame, group: str, order_by: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """All rows with a ``_range``, and those among them whose group may span several ranges.
+
+    Only groups that could overload a task are cut, by ``order_by``; the others stay whole and
+    aren't shuffled. ``rows`` is read more than once, so it should be cheap to compute.
+    """
+    is_hot = has_hot_key(rows, [group])
+    cut = cut_into_ranges(rows.where(is_hot), [group, *order_by])
+    return rows.where(~is_hot).withColumn("_range", F.lit(0)).unionByName(cut), cut
+
+
 def running_total(
     rows: DataFrame, order_by: Sequence[str | Column], amount: Column, name: str
 ) -> DataFrame:
@@ -81,16 +95,17 @@ def number_within(rows: DataFrame, group: str, position: str, name: str) -> Data
 
 
 def with_neighbours(
-    ranged: DataFrame, group: str, order_by: Sequence[str], value: Column
+    ranged: DataFrame, cut: DataFrame, group: str, order_by: Sequence[str], value: Column
 ) -> DataFrame:
     """Add each row's ``place`` in its group, and the ``previous`` and ``next`` row's ``value``.
 
-    ``ranged`` holds rows of ``cut_into_ranges`` by the group and then ``order_by``, which must
-    leave no ties. ``value`` is never null. A group of any size is sorted one range at a time.
+    ``ranged`` and ``cut`` are the results of ``cut_hot_groups``, or the same selection from both.
+    ``order_by`` must leave no ties, and ``value`` is never null. A group of any size is sorted one
+    range at a time, and only ``cut`` is searched for the seams between ranges.
     """
     piece, order = [group, "_range"], F.struct(*order_by)
     ends = F.min_by(value, order).alias("_first"), F.max_by(value, order).alias("_last")
-    pieces = ranged.groupBy(*piece).agg(F.count("*").alias("_rows"), *ends)
+    pieces = cut.groupBy(*piece).agg(F.count("*").alias("_rows"), *ends)
     across = Window.partitionBy(group).orderBy("_range")
     # Only the first and last group of a range can reach beyond it: two rows per range at most.
     seams = pieces.select(
@@ -99,7 +114,7 @@ def with_neighbours(
         F.lag("_last").over(across).alias("_before"),
         F.lead("_first").over(across).alias("_after"),
     ).where("_before is not null or _after is not null")
-    within = Window.partitionBy(*piece).orderBy(*order_by)
+    within = range_window(group, order_by)
     return ranged.join(F.broadcast(seams), piece, "left").select(
         *ranged.columns,
         (F.zeroifnull("_start") + F.row_number().over(within)).alias("place"),
@@ -108,6 +123,11 @@ def with_neighbours(
     )
 
 
+def range_window(group: str, order_by: Sequence[str]) -> WindowSpec:
+    """A group's rows within one range, in order. Steps that use it share one shuffle and sort."""
+    return Window.partitionBy(group, "_range").orderBy(*order_by)
+
+
 def block_starts(rows: DataFrame, group: str, block: str, name: str) -> DataFrame:
     """For each block of each group, how many of the group's rows lie in earlier blocks."""
     before = _total_before("count", Window.partitionBy(group).orderBy(block))
