@@ -6,8 +6,11 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from wavetally.operators.joins import join_many_to_one
+from wavetally.operators.joins import join_many_to_one, sampled_counts
+from wavetally.operators.sizing import estimated_bytes, fits_broadcast
 from wavetally.schema import CLEAN_COLUMNS, LINKED_TABLES
+from wavetally.session import shuffle_partitions
+from wavetally.storage.scratch import materialize
 from wavetally.storage.store import Snapshot
 
 
@@ -23,16 +26,43 @@ class Catalog(NamedTuple):
         return cls(*map(snapshot.read, LINKED_TABLES))
 
 
-def tsunamis_with_events(catalog: Catalog) -> DataFrame:
-    """Each tsunami beside its event. A null or dangling link drops the row."""
+def tsunamis_with_events(
+    catalog: Catalog, spread_by: str = "tsunami_id", key_counts: DataFrame | None = None
+) -> DataFrame:
+    """Each tsunami beside its event. A null or dangling link drops the row.
+
+    ``spread_by`` and ``key_counts`` are those of ``join_many_to_one``, for the key ``event_id``.
+    """
     tsunamis = catalog.tsunamis.withColumnRenamed("id", "tsunami_id")
     events = catalog.events.withColumnRenamed("id", "event_id")
-    return join_many_to_one(tsunamis, events, ["event_id"], "tsunami_id")
+    return join_many_to_one(tsunamis, events, ["event_id"], spread_by, key_counts=key_counts)
 
 
 def damage_chain(catalog: Catalog) -> DataFrame:
-    """Each damage row beside its tsunami and event. A null or dangling link drops the row."""
+    """Each damage row beside its tsunami and event. A null or dangling link drops the row.
+
+    Unless a table can be broadcast, the one that meets the tsunamis first is shuffled twice. So
+    the larger of Event and Damage is joined last.
+    """
     damages = catalog.damages.withColumnRenamed("id", "damage_id")
-    chain = join_many_to_one(damages, tsunamis_with_events(catalog), ["tsunami_id"], "damage_id")
+    all_large = not any(map(fits_broadcast, catalog))
+    if all_large and estimated_bytes(catalog.events) > estimated_bytes(damages):
+        chain = _join_events_last(damages, catalog)
+    else:
+        tsunamis = tsunamis_with_events(catalog)
+        chain = join_many_to_one(damages, tsunamis, ["tsunami_id"], "damage_id")
     leading = ["damage_id", "tsunami_id", "event_id", *CLEAN_COLUMNS]
     return chain.select(*leading, *(name for name in chain.columns if name not in leading))
+
+
+def _join_events_last(damages: DataFrame, catalog: Catalog) -> DataFrame:
+    tsunamis, link = catalog.tsunamis.withColumnRenamed("id", "tsunami_id"), ["tsunami_id"]
+    # One sample names the hot keys of both joins. Sampling the first join would run it twice.
+    by_tsunami = materialize(sampled_counts(damages, link))
+    by_event = by_tsunami.join(tsunamis.select(*link, "event_id"), link)
+    # These rows compress so well that merging partitions by size would overfill the tasks.
+    partitions = shuffle_partitions(damages.sparkSession)
+    harmed = join_many_to_one(
+        damages, tsunamis, link, "damage_id", key_counts=by_tsunami, partitions=partitions
+    )
+    return tsunamis_with_events(catalog._replace(tsunamis=harmed), "damage_id", by_event)

@@ -64,6 +64,12 @@ def join_many_to_one(
     return spread.join(in_partitions(copied, partitions, *keys), keys, how).drop("_salt")
 
 
+def sampled_counts(rows: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The estimated ``count`` of each key in a sample of ``rows``, to serve as ``key_counts``."""
+    sample = rows.select(*on).sample(SAMPLE_FRACTION, seed=0)
+    return sample.groupBy(*on).agg((F.count("*") / SAMPLE_FRACTION).alias("count"))
+
+
 def has_hot_key(rows: DataFrame, on: Sequence[str]) -> Column:
     """Whether a row's key could overload a partition, going by a sample of ``rows``.
 
